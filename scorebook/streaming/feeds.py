@@ -1,0 +1,36 @@
+"""Per-consumer feeds over the raw table and inline checks for streamed writes.
+
+Each consumer reads the raw table's file-sink output as a stream with its own
+checkpoint, so its position advances only when its own write commits, and
+consumers never affect one another.
+"""
+
+from __future__ import annotations
+
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from scorebook.schemas import RAW_SCHEMA
+
+CONSUMERS = ("match", "player", "delivery")
+
+
+def raw_feed(spark: SparkSession, raw_path: str) -> DataFrame:
+    """Raw rows appended to the raw table, as a stream."""
+    return spark.readStream.schema(RAW_SCHEMA).parquet(raw_path)
+
+
+def require_not_null(df: DataFrame, columns: list[str], table: str) -> DataFrame:
+    """Fail the micro-batch when a required column is NULL (before anything is committed).
+
+    A stream cannot run a separate check ahead of its write, so the check is a
+    filter that raises; the failed batch leaves the consumer's position where
+    it was, and the next run retries it.
+    """
+    missing = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in columns])
+    message = F.concat(F.lit(f"NULL in a required column of {table}: "), F.concat_ws(",", *[
+        F.when(F.col(c).isNull(), F.lit(c)) for c in columns
+    ]))
+    return df.where(F.when(missing, F.raise_error(message)).otherwise(F.lit(True)))

@@ -1,0 +1,75 @@
+"""Streaming load of newly staged files into the raw table, with a rejects stream.
+
+The stage is read as a file stream, so each staged file is processed once per
+checkpoint; files already recorded in the prior load history with their
+current content are skipped by a stream-static anti join. Raw rows go to a
+Parquet file sink (exactly-once through its commit log) and rejects to their
+own sink with their own checkpoint.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from scorebook.schemas import STAGE_SCHEMA
+from scorebook.sources import stage as stage_source
+
+# The schedule of the continuous load.
+DEFAULT_INTERVAL = "3 minutes"
+
+
+def stage_table_stream(spark: SparkSession, folder: str, file_pattern: str,
+                       max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stage rows arriving as Parquet files named like ``file_pattern`` in ``folder``."""
+    reader = spark.readStream.schema(STAGE_SCHEMA).option("pathGlobFilter", file_pattern)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(folder)
+
+
+def stage_directory_stream(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Staged files arriving as real files under ``root`` (paths relative to it)."""
+    reader = spark.readStream.format("binaryFile").option("recursiveFileLookup", "true")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    listing = reader.load(root)
+    base = root.split("://", 1)[-1].removeprefix("file:").rstrip("/") + "/"
+    return listing.select(
+        F.expr("parse_url(path, 'PATH')").alias("_p"), "modificationTime", "length", "content",
+    ).select(
+        F.expr(f"substring(_p, {len(base) + 1})").alias("path"),
+        F.col("modificationTime").cast("timestamp_ntz").alias("modified_ts"), "length", "content",
+    )
+
+
+def new_files(files: DataFrame, history: DataFrame, prefix: str = stage_source.MATCH_PREFIX) -> DataFrame:
+    """Match files of the stream that the prior load history lacks with their current content."""
+    return stage_source.files_to_load(stage_source.match_files(files, prefix), history)
+
+
+def raw_rows(files: DataFrame, history: DataFrame) -> DataFrame:
+    return stage_source.loaded_records(new_files(files, history))
+
+
+def reject_rows(files: DataFrame, history: DataFrame) -> DataFrame:
+    return stage_source.load_rejects(new_files(files, history))
+
+
+def start_parquet_sink(df: DataFrame, path: str, checkpoint: str, available_now: bool = True,
+                       interval: str = DEFAULT_INTERVAL, name: str | None = None) -> StreamingQuery:
+    """Append ``df`` to the Parquet table at ``path``; once over what is there, or on a schedule."""
+    writer = df.writeStream.format("parquet").option("path", path).option("checkpointLocation", checkpoint)
+    if name:
+        writer = writer.queryName(name)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
+    return writer.start()
+
+
+def run_to_completion(query: StreamingQuery) -> None:
+    """Wait for an ``availableNow`` query and surface its failure, if any."""
+    query.awaitTermination()
+    error = query.exception()
+    if error is not None:
+        raise error
