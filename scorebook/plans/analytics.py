@@ -7,16 +7,30 @@ to a single reduce task. Per-innings windows are bounded by one innings.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scorebook.functions.text import variant_text
 from scorebook.schemas import DOC_KEY
 
-_ball = (F.col("extra_pos") == 0) & (F.col("wicket_pos") == 0)
-_wicket = (F.col("extra_pos") == 0) & F.col("player_out").isNotNull()
-_runs = F.col("runs").cast("bigint")
-_total = F.col("total").cast("bigint")
+
+
+def _ball() -> Column:
+    """The one row of each delivery (no extras entry or wicket beyond the first)."""
+    return (F.col("extra_pos") == 0) & (F.col("wicket_pos") == 0)
+
+
+def _wicket() -> Column:
+    """Each wicket entry once."""
+    return (F.col("extra_pos") == 0) & F.col("player_out").isNotNull()
+
+
+def _runs() -> Column:
+    return F.col("runs").cast("bigint")
+
+
+def _total() -> Column:
+    return F.col("total").cast("bigint")
 
 # Relative accuracy of the approximate aggregates (rsd for distinct counts,
 # 1/accuracy for percentiles): well inside the 5% and 1% tolerances promised.
@@ -64,7 +78,7 @@ def player_appearances(players: DataFrame) -> DataFrame:
 
 
 def dismissal_kind_counts(positions: DataFrame) -> DataFrame:
-    return positions.where(_wicket).groupBy("player_out_kind").agg(
+    return positions.where(_wicket()).groupBy("player_out_kind").agg(
         F.count(F.lit(1)).alias("wickets"), F.count_distinct("match_type_number").alias("matches"),
     )
 
@@ -77,13 +91,13 @@ def extras_by_type(positions: DataFrame) -> DataFrame:
 
 
 def batter_match_runs(positions: DataFrame) -> DataFrame:
-    innings = positions.where(_ball).groupBy("match_type_number", F.col("country").alias("team"), "batter").agg(
-        F.sum(_runs).cast("bigint").alias("runs"),
+    innings = positions.where(_ball()).groupBy("match_type_number", F.col("country").alias("team"), "batter").agg(
+        F.sum(_runs()).cast("bigint").alias("runs"),
         F.count(F.lit(1)).alias("deliveries"),
-        F.count_if(_runs == 4).alias("fours"),
-        F.count_if(_runs == 6).alias("sixes"),
+        F.count_if(_runs() == 4).alias("fours"),
+        F.count_if(_runs() == 6).alias("sixes"),
     )
-    outs = positions.where(_wicket).select(
+    outs = positions.where(_wicket()).select(
         "match_type_number", F.col("country").alias("team"), F.col("player_out").alias("batter"),
     ).distinct().withColumn("dismissed", F.lit(True))
     return innings.join(outs, ["match_type_number", "team", "batter"], "left").select(
@@ -94,9 +108,9 @@ def batter_match_runs(positions: DataFrame) -> DataFrame:
 
 def bowler_match_figures(positions: DataFrame) -> DataFrame:
     return positions.groupBy("match_type_number", "bowler").agg(
-        F.count_if(_ball).alias("deliveries"),
-        F.coalesce(F.sum(F.when(_ball, _total)), F.lit(0)).cast("bigint").alias("runs_conceded"),
-        F.count_if(_wicket).alias("wickets"),
+        F.count_if(_ball()).alias("deliveries"),
+        F.coalesce(F.sum(F.when(_ball(), _total())), F.lit(0)).cast("bigint").alias("runs_conceded"),
+        F.count_if(_wicket()).alias("wickets"),
     )
 
 
@@ -119,8 +133,8 @@ def team_head_to_head(matches: DataFrame) -> DataFrame:
 def over_run_progression(positions: DataFrame) -> DataFrame:
     overs = positions.groupBy("match_type_number", "innings_no", "over").agg(
         F.max("country").alias("team"),
-        F.coalesce(F.sum(F.when(_ball, _total)), F.lit(0)).cast("bigint").alias("runs"),
-        F.count_if(_wicket).alias("wickets"),
+        F.coalesce(F.sum(F.when(_ball(), _total())), F.lit(0)).cast("bigint").alias("runs"),
+        F.count_if(_wicket()).alias("wickets"),
     )
     through = Window.partitionBy("match_type_number", "innings_no").orderBy("over") \
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -141,7 +155,7 @@ def innings_totals(records: DataFrame, positions: DataFrame) -> DataFrame:
         variant_text("i", "$.team").alias("team"),
         F.coalesce(F.try_variant_get("i", "$.super_over", "boolean"), F.lit(False)).alias("super_over"),
     ).where(~F.col("super_over"))
-    sums = positions.where(_ball).groupBy(*DOC_KEY, "innings_no").agg(F.sum(_total).alias("_sum"))
+    sums = positions.where(_ball()).groupBy(*DOC_KEY, "innings_no").agg(F.sum(_total()).alias("_sum"))
     return innings.join(sums, [*DOC_KEY, "innings_no"], "left").select(
         "match_type_number", "innings_no", "team", F.coalesce("_sum", F.lit(0)).cast("bigint").alias("total"),
     )
@@ -174,7 +188,7 @@ def team_total_quantiles(innings: DataFrame) -> DataFrame:
 
 
 def approx_distinct_batters_per_season(positions_with_season: DataFrame) -> DataFrame:
-    balls = positions_with_season.where(_ball)
+    balls = positions_with_season.where(_ball())
     return balls.groupBy("season").agg(
         F.approx_count_distinct("batter", DISTINCT_RSD).alias("batters"),
         F.count(F.lit(1)).alias("deliveries"),
@@ -192,13 +206,13 @@ def team_match_scores(records: DataFrame, positions: DataFrame) -> DataFrame:
         variant_text("i", "$.team").alias("team"),
     )
     per_innings = positions.groupBy(*DOC_KEY, "innings_no").agg(
-        F.sum(F.when(_ball, _total)).alias("_runs"),
-        F.count_if(_wicket).alias("_wickets"),
-        F.count_if(_ball).alias("_deliveries"),
+        F.sum(F.when(_ball(), _total())).alias("_runs()"),
+        F.count_if(_wicket()).alias("_wickets"),
+        F.count_if(_ball()).alias("_deliveries"),
     )
     joined = innings.join(per_innings, [*DOC_KEY, "innings_no"], "left")
     return joined.groupBy("match_type_number", "team").agg(
-        F.coalesce(F.sum("_runs"), F.lit(0)).cast("bigint").alias("runs"),
+        F.coalesce(F.sum("_runs()"), F.lit(0)).cast("bigint").alias("runs"),
         F.coalesce(F.sum("_wickets"), F.lit(0)).cast("bigint").alias("wickets"),
         F.coalesce(F.sum("_deliveries"), F.lit(0)).cast("bigint").alias("deliveries"),
     )

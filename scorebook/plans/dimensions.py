@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from scorebook.functions.calendar import calendar_columns
 from scorebook.operators.keys import bucketed_ids, max_id, new_members, ordered_ids
 
-_VENUE_ORDER = [F.col("venue_name").asc(), F.col("city").asc_nulls_last()]
+def _venue_order() -> list:
+    return [F.col("venue_name").asc(), F.col("city").asc_nulls_last()]
 
 
 def venue_members(matches: DataFrame) -> DataFrame:
@@ -29,7 +30,7 @@ def venue_members(matches: DataFrame) -> DataFrame:
 
 def venue_dim(matches: DataFrame) -> DataFrame:
     """Venues numbered 1..n by venue name, then city, NULL city last."""
-    return ordered_ids(venue_members(matches), _VENUE_ORDER, "venue_id")
+    return ordered_ids(venue_members(matches), _venue_order(), "venue_id")
 
 
 def team_members(players: DataFrame) -> DataFrame:

@@ -26,9 +26,14 @@ NOMINAL_OVERS = 50
 BALLS_PER_OVER = 6
 NONE_TEXT = "None"
 
-_runs = F.col("runs").cast("bigint")
-_extras = F.col("extras").cast("bigint")
-_total = F.col("total").cast("bigint")
+
+
+def _runs() -> Column:
+    return F.col("runs").cast("bigint")
+
+
+def _extras() -> Column:
+    return F.col("extras").cast("bigint")
 
 
 def _ids(dim: DataFrame, id_col: str, key_col: str, id_alias: str, key_alias: str) -> DataFrame:
@@ -77,11 +82,11 @@ def match_fact(matches: DataFrame, deliveries: DataFrame, teams: DataFrame, venu
     sides = _per_side(deliveries, {
         "rows": F.count(F.lit(1)),
         "max_over": F.max("over"),
-        "sum_extras": F.sum(_extras),
-        "extras_rows": F.count_if(_extras != 0),
-        "fours": F.count_if(_runs == 4),
-        "sixes": F.count_if(_runs == 6),
-        "sum_runs": F.sum(_runs),
+        "sum_extras": F.sum(_extras()),
+        "extras_rows": F.count_if(_extras() != 0),
+        "fours": F.count_if(_runs() == 4),
+        "sixes": F.count_if(_runs() == 6),
+        "sum_runs": F.sum(_runs()),
         "sum_extra_runs": F.sum("extra_runs"),
         "wickets": F.count_if(F.col("player_out").isNotNull()),
     })
@@ -120,11 +125,11 @@ def match_fact_corrected(matches: DataFrame, positions: DataFrame, teams: DataFr
     sides = _per_side(positions, {
         "max_over": F.max("over"),
         "balls": F.count_if(ball),
-        "extra_balls": F.count_if(ball & (_extras != 0)),
+        "extra_balls": F.count_if(ball & (_extras() != 0)),
         "extra_runs": F.sum(F.when(F.col("wicket_pos") == 0, F.col("extra_runs"))),
-        "fours": F.count_if(ball & (_runs == 4)),
-        "sixes": F.count_if(ball & (_runs == 6)),
-        "bat_runs": F.sum(F.when(ball, _runs)),
+        "fours": F.count_if(ball & (_runs() == 4)),
+        "sixes": F.count_if(ball & (_runs() == 6)),
+        "bat_runs": F.sum(F.when(ball, _runs())),
         "wickets": F.count_if((F.col("extra_pos") == 0) & F.col("player_out").isNotNull()),
     })
     has_rows = sides.select(*DOC_KEY).distinct()
@@ -181,7 +186,7 @@ def delivery_fact(deliveries: DataFrame, fact: DataFrame, teams: DataFrame, play
         d = d.join(_ids(players, "player_id", "player_name", f"{role}_id", role), role)
     return d.select(
         F.col("match_type_number").alias("match_id"), "team_id", "bowler_id", "batter_id", "non_striker_id",
-        "over", _runs.alias("runs"), _fill("extra_runs", 0).cast("bigint").alias("extra_runs"),
+        "over", _runs().alias("runs"), _fill("extra_runs", 0).cast("bigint").alias("extra_runs"),
         _fill("extra_type", NONE_TEXT).alias("extra_type"), _fill("player_out", NONE_TEXT).alias("player_out"),
         _fill("player_out_kind", NONE_TEXT).alias("player_out_kind"),
     ).select(*DELIVERY_FACT_COLUMNS)
@@ -213,7 +218,7 @@ def delivery_fact_corrected(positions: DataFrame, matches: DataFrame, fact: Data
     keep_wicket = F.col("extra_pos") == 0
     return d.select(
         F.col("match_type_number").alias("match_id"), "team_id", "bowler_id", "batter_id", "non_striker_id", "over",
-        F.coalesce(F.when(ball, _runs), F.lit(0)).cast("bigint").alias("runs"),
+        F.coalesce(F.when(ball, _runs()), F.lit(0)).cast("bigint").alias("runs"),
         F.coalesce(F.when(keep_extra, F.col("extra_runs")), F.lit(0)).cast("bigint").alias("extra_runs"),
         F.coalesce(F.when(keep_extra, F.col("extra_type")), F.lit(NONE_TEXT)).alias("extra_type"),
         F.coalesce(F.when(keep_wicket, F.col("player_out")), F.lit(NONE_TEXT)).alias("player_out"),
