@@ -22,6 +22,11 @@ from scorebook.streaming import feeds, ingest
 from scorebook.streaming.refresh import IncrementalRefresh
 
 
+def _shared(spark: SparkSession, root: str) -> Model:
+    """A model whose records are parsed once, for jobs joining several layers."""
+    return Model(spark, root, reuse_raw=True)
+
+
 # Stage, scanning and lineage.
 
 def stage_file_inventory(spark: SparkSession, root: str) -> DataFrame:
@@ -96,7 +101,7 @@ def canonical_match_documents(spark: SparkSession, root: str) -> DataFrame:
 
 
 def match_lookup(spark: SparkSession, root: str, match_number: int | None = None) -> DataFrame:
-    model = Model(spark, root)
+    model = _shared(spark, root)
     number = F.lit(match_number) if match_number is not None else \
         model.matches.agg(F.min("match_type_number")).scalar()
     return profiling.match_lookup(model.deliveries, number)
@@ -113,11 +118,11 @@ def info_field_completeness(spark: SparkSession, root: str) -> DataFrame:
 
 def multi_row_deliveries(spark: SparkSession, root: str) -> DataFrame:
     from scorebook.plans.curated import balls
-    return profiling.multi_row_deliveries(balls(Model(spark, root).canonical_raw))
+    return profiling.multi_row_deliveries(balls(_shared(spark, root).canonical_raw))
 
 
 def dismissal_fielders(spark: SparkSession, root: str) -> DataFrame:
-    return profiling.dismissal_fielders(Model(spark, root).canonical_positions)
+    return profiling.dismissal_fielders(_shared(spark, root).canonical_positions)
 
 
 # Dimensions.
@@ -131,7 +136,7 @@ def team_dim(spark: SparkSession, root: str) -> DataFrame:
 
 
 def player_dim(spark: SparkSession, root: str) -> DataFrame:
-    return Model(spark, root).player_dim
+    return _shared(spark, root).player_dim
 
 
 def match_type_dim(spark: SparkSession, root: str) -> DataFrame:
@@ -157,11 +162,6 @@ def unmatched_player_names(spark: SparkSession, root: str) -> DataFrame:
 
 # Facts.
 
-def _shared(spark: SparkSession, root: str) -> Model:
-    """A model whose records are parsed once, for jobs joining several layers."""
-    return Model(spark, root, reuse_raw=True)
-
-
 def match_fact(spark: SparkSession, root: str) -> DataFrame:
     return _shared(spark, root).match_fact
 
@@ -189,7 +189,7 @@ def fact_dropped_matches(spark: SparkSession, root: str) -> DataFrame:
 
 
 def team_match_scores(spark: SparkSession, root: str) -> DataFrame:
-    m = Model(spark, root)
+    m = _shared(spark, root)
     return analytics.team_match_scores(m.canonical_raw, m.canonical_positions)
 
 
@@ -225,43 +225,43 @@ def quality_type_bounds(spark: SparkSession, root: str) -> DataFrame:
 # Analytics over canonical matches.
 
 def team_results_by_season(spark: SparkSession, root: str) -> DataFrame:
-    return analytics.team_results_by_season(Model(spark, root).canonical_matches)
+    return analytics.team_results_by_season(_shared(spark, root).canonical_matches)
 
 
 def venue_match_counts(spark: SparkSession, root: str) -> DataFrame:
-    return analytics.venue_match_counts(Model(spark, root).canonical_matches)
+    return analytics.venue_match_counts(_shared(spark, root).canonical_matches)
 
 
 def toss_decision_outcomes(spark: SparkSession, root: str) -> DataFrame:
-    return analytics.toss_decision_outcomes(Model(spark, root).canonical_matches)
+    return analytics.toss_decision_outcomes(_shared(spark, root).canonical_matches)
 
 
 def player_appearances(spark: SparkSession, root: str) -> DataFrame:
-    return analytics.player_appearances(Model(spark, root).canonical_players)
+    return analytics.player_appearances(_shared(spark, root).canonical_players)
 
 
 def dismissal_kind_counts(spark: SparkSession, root: str) -> DataFrame:
-    return analytics.dismissal_kind_counts(Model(spark, root).canonical_positions)
+    return analytics.dismissal_kind_counts(_shared(spark, root).canonical_positions)
 
 
 def extras_by_type(spark: SparkSession, root: str) -> DataFrame:
-    return analytics.extras_by_type(Model(spark, root).canonical_positions)
+    return analytics.extras_by_type(_shared(spark, root).canonical_positions)
 
 
 def batter_match_runs(spark: SparkSession, root: str) -> DataFrame:
-    return analytics.batter_match_runs(Model(spark, root).canonical_positions)
+    return analytics.batter_match_runs(_shared(spark, root).canonical_positions)
 
 
 def bowler_match_figures(spark: SparkSession, root: str) -> DataFrame:
-    return analytics.bowler_match_figures(Model(spark, root).canonical_positions)
+    return analytics.bowler_match_figures(_shared(spark, root).canonical_positions)
 
 
 def team_head_to_head(spark: SparkSession, root: str) -> DataFrame:
-    return analytics.team_head_to_head(Model(spark, root).canonical_matches)
+    return analytics.team_head_to_head(_shared(spark, root).canonical_matches)
 
 
 def over_run_progression(spark: SparkSession, root: str) -> DataFrame:
-    return analytics.over_run_progression(Model(spark, root).canonical_positions)
+    return analytics.over_run_progression(_shared(spark, root).canonical_positions)
 
 
 def _innings_totals(m: Model) -> DataFrame:
@@ -269,17 +269,17 @@ def _innings_totals(m: Model) -> DataFrame:
 
 
 def top_team_totals(spark: SparkSession, root: str) -> DataFrame:
-    return analytics.top_team_totals(_innings_totals(Model(spark, root)))
+    return analytics.top_team_totals(_innings_totals(_shared(spark, root)))
 
 
 def team_total_quantiles(spark: SparkSession, root: str) -> DataFrame:
-    return analytics.team_total_quantiles(_innings_totals(Model(spark, root)))
+    return analytics.team_total_quantiles(_innings_totals(_shared(spark, root)))
 
 
 def approx_distinct_batters_per_season(spark: SparkSession, root: str) -> DataFrame:
     from scorebook.functions.text import variant_text
     from scorebook.plans.curated import deliveries
-    m = Model(spark, root)
+    m = _shared(spark, root)
     with_season = m.canonical_raw.withColumn("season", variant_text("info", "$.season"))
     return analytics.approx_distinct_batters_per_season(deliveries(with_season, True, carry=("season",)))
 
@@ -287,12 +287,12 @@ def approx_distinct_batters_per_season(spark: SparkSession, root: str) -> DataFr
 # Copies, corrections and arrival order.
 
 def late_corrections(spark: SparkSession, root: str) -> DataFrame:
-    m = Model(spark, root)
+    m = _shared(spark, root)
     return profiling.late_corrections(m.matches, m.canonical)
 
 
 def backdated_matches(spark: SparkSession, root: str) -> DataFrame:
-    return profiling.backdated_matches(Model(spark, root).canonical_matches)
+    return profiling.backdated_matches(_shared(spark, root).canonical_matches)
 
 
 # Loads and refreshes that write; each run writes under a fresh folder.

@@ -141,24 +141,25 @@ def classify_records(files: DataFrame) -> DataFrame:
         "path", "modified_ts", "content_key", "is_json",
         F.posexplode(_record_array(scanned)).alias("pos", "doc"),
     )
-    parts = F.try_variant_get("doc", "$", _PARTS)
+    # Casting to a one-field struct tests for an object without copying it.
+    is_object = F.try_variant_get("doc", "$", _OBJECT_PROBE).isNotNull()
     rows = rows.select(
         "path", "modified_ts", "content_key", "is_json",
         F.when(F.col("is_json"), F.col("pos") + 1).cast("bigint").alias("record_number"),
-        parts.alias("parts"),
+        is_object.alias("is_object"),
+        F.try_variant_get("doc", "$.meta", "variant").alias("meta"),
+        F.try_variant_get("doc", "$.info", "variant").alias("info"),
+        F.try_variant_get("doc", "$.innings", "array<variant>").alias("innings"),
     )
-    meta, info = F.col("parts.meta"), F.col("parts.info")
-    innings = F.try_variant_get(F.col("parts.innings"), "$", "array<variant>")
     reason = (
         F.when(~F.col("is_json"), F.lit(REASON_NOT_JSON))
-        .when(F.col("parts").isNull(), F.lit(REASON_NOT_OBJECT))
-        .when(F.try_variant_get(meta, "$", _OBJECT_PROBE).isNull(), F.lit(REASON_NO_META))
-        .when(F.try_variant_get(info, "$", _OBJECT_PROBE).isNull(), F.lit(REASON_NO_INFO))
-        .when(innings.isNull(), F.lit(REASON_NO_INNINGS))
+        .when(~F.col("is_object"), F.lit(REASON_NOT_OBJECT))
+        .when(F.try_variant_get("meta", "$", _OBJECT_PROBE).isNull(), F.lit(REASON_NO_META))
+        .when(F.try_variant_get("info", "$", _OBJECT_PROBE).isNull(), F.lit(REASON_NO_INFO))
+        .when(F.col("innings").isNull(), F.lit(REASON_NO_INNINGS))
     )
     return rows.select(
-        "path", "modified_ts", "content_key", "record_number",
-        meta.alias("meta"), info.alias("info"), innings.alias("innings"), reason.alias("reason"),
+        "path", "modified_ts", "content_key", "record_number", "meta", "info", "innings", reason.alias("reason"),
     )
 
 
