@@ -40,7 +40,6 @@ APPENDED_TABLES = (
     "player_dim", "match_type_dim", "date_dim", "match_fact", "delivery_fact",
 )
 
-_EMPTY_RAW_FIELDS = RAW_SCHEMA
 
 
 def _schema_of(spark: SparkSession, build) -> T.StructType:
