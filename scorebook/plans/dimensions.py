@@ -30,7 +30,7 @@ def venue_members(matches: DataFrame) -> DataFrame:
 
 def venue_dim(matches: DataFrame) -> DataFrame:
     """Venues numbered 1..n by venue name, then city, NULL city last."""
-    return ordered_ids(venue_members(matches), _venue_order(), "venue_id")
+    return ordered_ids(venue_members(matches), _venue_order(), "venue_id", F.substring("venue_name", 1, 3))
 
 
 def team_members(players: DataFrame) -> DataFrame:
@@ -75,10 +75,9 @@ def with_calendar(dates: DataFrame) -> DataFrame:
 def date_dim(spine: DataFrame) -> DataFrame:
     """Spine dates with ids in date order (1 for the earliest) and calendar parts.
 
-    The spine holds one row per calendar day, so its size is bounded by the
-    span of match dates and the ordered numbering stays small.
+    The spine holds one row per calendar day; each month is numbered on its own.
     """
-    numbered = ordered_ids(spine.select(F.col("date").alias("full_dt")), [F.col("full_dt")], "date_id")
+    numbered = ordered_ids(spine.select(F.col("date").alias("full_dt")), [F.col("full_dt")], "date_id", F.trunc("full_dt", "month"))
     return with_calendar(numbered)
 
 
@@ -116,7 +115,7 @@ def extend_date_dim(existing: DataFrame, matches: DataFrame) -> DataFrame:
     fresh = date_spine(matches).select(F.col("date").alias("full_dt")).join(
         existing.select("full_dt"), "full_dt", "left_anti"
     )
-    numbered = ordered_ids(fresh, [F.col("full_dt")], "date_id", max_id(existing, "date_id"))
+    numbered = ordered_ids(fresh, [F.col("full_dt")], "date_id", F.trunc("full_dt", "month"), max_id(existing, "date_id"))
     return with_calendar(numbered)
 
 
