@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 
 _WHITE_SPACE = bytes([0x20, *range(0x09, 0x0E)])
 _BASE = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2**64
-_SLICE_BYTES = 4 << 20
+_SLICE_BYTES = 1 << 20
 
 
 def mixed(h: np.ndarray) -> np.ndarray:
@@ -134,7 +134,7 @@ def shingles_of(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def text_slices(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
-    """Cut batches so that each slice holds few megabytes of text, or one row."""
+    """Cut batches so that each slice holds about a megabyte of text, or one row."""
     for batch in batches:
         sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
         yield from (batch.slice(a, b - a) for a, b in _cuts(sizes))
