@@ -1,11 +1,16 @@
 """Strict parsing of whole files as single JSON values."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-# A JSON string appended after the file text, so that a parse that stops early
-# (trailing text, a second value, an unbalanced bracket) is detected.
-_END_MARK = "␞scorebook-end-of-file␞"
+# Long texts are valid JSON; the parser's own limit of 20 million characters isn't.
+_PARSER = {"maxStringLen": str(2**31 - 1)}
+_DUPLICATE_KEYS = "spark.sql.variant.allowDuplicateKeys"
+
+
+def accept_duplicate_keys(spark: SparkSession) -> None:
+    """Let variants keep the last value of a repeated key, as JSON readers commonly do."""
+    spark.conf.set(_DUPLICATE_KEYS, "true")
 
 
 def parse_single_json(text: Column) -> tuple[Column, Column]:
@@ -14,19 +19,15 @@ def parse_single_json(text: Column) -> tuple[Column, Column]:
     ``is_json`` is true when the text is valid UTF-8 holding exactly one complete
     JSON value with optional surrounding white space; ``value`` is that value as
     a variant (NULL otherwise). The text is wrapped as ``[text,"<mark>"]`` and
-    parsed once: the wrapped array must hold exactly the value and the mark.
-    Texts that themselves contain the mark fall back to a plain parse.
+    parsed once: the wrapped array must hold exactly the value and the mark, so
+    trailing text or a second value is noticed. The mark is the text's own digest,
+    which no text can contain on purpose.
     """
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
-    strict_ok = (
-        (F.try_variant_get(wrapped, "$[1]", "string") == F.lit(_END_MARK))
-        & F.try_variant_get(wrapped, "$[2]", "variant").isNull()
-    )
-    contains_mark = F.instr(text, _END_MARK) > 0
-    plain = F.try_parse_json(text)
-    ok = F.is_valid_utf8(text) & F.when(contains_mark, plain.isNotNull()).otherwise(F.coalesce(strict_ok, F.lit(False)))
-    value = F.when(ok, F.when(contains_mark, plain).otherwise(F.variant_get(wrapped, "$[0]", "variant")))
-    return ok, value
+    mark = F.md5(text.cast("binary"))
+    wrapped = F.from_json(F.concat(F.lit("["), text, F.lit(',"'), mark, F.lit('"]')), "variant", _PARSER)
+    complete = (F.try_variant_get(wrapped, "$[1]", "string") == mark) & F.try_variant_get(wrapped, "$[2]", "variant").isNull()
+    ok = F.is_valid_utf8(text) & F.coalesce(complete, F.lit(False))
+    return ok, F.when(ok, F.try_variant_get(wrapped, "$[0]", "variant"))
 
 
 def top_level_type(text: Column, is_json: Column) -> Column:

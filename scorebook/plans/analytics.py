@@ -206,13 +206,13 @@ def team_match_scores(records: DataFrame, positions: DataFrame) -> DataFrame:
         variant_text("i", "$.team").alias("team"),
     )
     per_innings = positions.groupBy(*DOC_KEY, "innings_no").agg(
-        F.sum(F.when(_ball(), _total())).alias("_runs()"),
+        F.sum(F.when(_ball(), _total())).alias("side_runs"),
         F.count_if(_wicket()).alias("_wickets"),
         F.count_if(_ball()).alias("_deliveries"),
     )
     joined = innings.join(per_innings, [*DOC_KEY, "innings_no"], "left")
     return joined.groupBy("match_type_number", "team").agg(
-        F.coalesce(F.sum("_runs()"), F.lit(0)).cast("bigint").alias("runs"),
+        F.coalesce(F.sum("side_runs"), F.lit(0)).cast("bigint").alias("runs"),
         F.coalesce(F.sum("_wickets"), F.lit(0)).cast("bigint").alias("wickets"),
         F.coalesce(F.sum("_deliveries"), F.lit(0)).cast("bigint").alias("deliveries"),
     )

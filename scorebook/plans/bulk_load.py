@@ -30,13 +30,14 @@ def bulk_load(stage: DataFrame, history: DataFrame, target: str, prefix: str = s
     # Parsed once and checkpointed: raw rows, rejects and history entries all read it.
     checkpoint_root(spark)
     classified = stage_source.classify_records(pending).checkpoint(eager=True)
-    raw = classified.where(F.col("reason").isNull()).select("meta", "info", "innings", *stage_source.lineage_columns())
-    rejects = classified.where(F.col("reason").isNotNull()).select("path", "record_number", "reason")
+    raw, rejects = stage_source.loadable(classified), stage_source.rejected(classified)
     loaded_at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    entries = classified.groupBy("path", "content_key").agg(
-        F.count_if(F.col("reason").isNull()).alias("row_count")
-    ).select(F.col("path").alias("file_name"), "content_key", "row_count",
-             F.lit(loaded_at).cast("timestamp_ntz").alias("loaded_ts"))
+    # Every pending file has an entry, also one without records, such as an empty array.
+    taken = classified.groupBy(F.col("path").alias("taken_path")).agg(F.count_if(F.col("reason").isNull()).alias("row_count"))
+    entries = (pending.select(F.col("path").alias("file_name"), F.md5("content").alias("content_key"))
+               .join(taken, F.col("file_name") == F.col("taken_path"), "left")
+               .select("file_name", "content_key", F.coalesce("row_count", F.lit(0)).alias("row_count"),
+                       F.lit(loaded_at).cast("timestamp_ntz").alias("loaded_ts")))
     appended = tables.append_atomically(raw, f"{target}/match_raw_table")
     tables.append_atomically(rejects, f"{target}/load_rejects")
     tables.append_atomically(entries, f"{target}/load_history")

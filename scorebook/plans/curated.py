@@ -201,11 +201,13 @@ def pick_canonical(keyed: DataFrame) -> DataFrame:
     )
 
 
+def canonical_rows(matches: DataFrame) -> DataFrame:
+    """The curated match row of each canonical document, in one aggregation over the narrow typed rows."""
+    order = F.struct("stg_modified_ts", "stg_file_name", "stg_file_row_number", "stg_file_hashkey")
+    row = F.min_by(F.struct(*matches.columns), order).alias("row")
+    return matches.where(F.col("match_type_number").isNotNull()).groupBy("match_type_number").agg(row).select("row.*")
+
+
 def canonical_only(rows: DataFrame, canonical: DataFrame) -> DataFrame:
     """Rows (raw or curated) that come from a canonical document."""
     return rows.join(canonical.select(*DOC_KEY), DOC_KEY, "left_semi")
-
-
-def canonical_records(raw: DataFrame) -> DataFrame:
-    """Raw records of canonical documents only."""
-    return canonical_only(raw, canonical_documents(raw))

@@ -16,6 +16,7 @@ from scorebook.plans import curated, dimensions, facts, quality_reports
 from scorebook.schemas import (
     DATE_DIM_LENGTHS, DELIVERY_FACT_LENGTHS, DOC_KEY, LINEAGE, MATCH_FACT_DIGITS, REQUIRED_COLUMNS,
 )
+from scorebook.session import checkpoint_root
 from scorebook.sources import stage as stage_source
 from scorebook.sources import tables, warehouse
 
@@ -56,10 +57,12 @@ def full_refresh(spark: SparkSession, warehouse_root: str, out_folder: str,
     counts: dict[str, int] = {}
     files = stage_source.spread(stage_source.match_files(warehouse.read_stage(spark, warehouse_root), prefix))
 
-    # Raw layer and rejects (history ignored: everything staged is loaded).
+    # Raw layer and rejects (history ignored: everything staged is loaded), from one parse.
+    checkpoint_root(spark)
+    records = stage_source.classify_records(files).checkpoint()
     counts["match_raw_table"] = tables.write_checked(
-        stage_source.loaded_records(files), path("match_raw_table"), _not_null("match_raw_table"))
-    counts["load_rejects"] = tables.write_checked(stage_source.load_rejects(files), path("load_rejects"))
+        stage_source.loadable(records), path("match_raw_table"), _not_null("match_raw_table"))
+    counts["load_rejects"] = tables.write_checked(stage_source.rejected(records), path("load_rejects"))
     raw = read("match_raw_table")
 
     # Curated layer.
@@ -99,7 +102,7 @@ def full_refresh(spark: SparkSession, warehouse_root: str, out_folder: str,
         "team_dim": teams, "player_dim": player_ids, "match_type_dim": types, "date_dim": dates,
         "match_fact": match_fact, "delivery_fact": read("delivery_fact"),
     }
-    tables.replace_table(quality_reports.primary_key_report(built), path("report_primary_keys"))
-    tables.replace_table(quality_reports.foreign_key_report(built), path("report_foreign_keys"))
+    tables.write_checked(quality_reports.primary_key_report(built), path("report_primary_keys"))
+    tables.write_checked(quality_reports.foreign_key_report(built), path("report_foreign_keys"))
 
     return spark.createDataFrame([(t, counts[t]) for t in WRITTEN_TABLES], "table_name string, row_count bigint")

@@ -74,11 +74,11 @@ class Model:
 
     @cached_property
     def canonical_matches(self) -> DataFrame:
-        return curated.match_detail(self.canonical_raw)
+        return curated.canonical_rows(self.matches)
 
     @cached_property
     def canonical_players(self) -> DataFrame:
-        return curated.players(self.canonical_raw)
+        return curated.canonical_only(self.players, self.canonical)
 
     @cached_property
     def canonical_deliveries(self) -> DataFrame:

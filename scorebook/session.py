@@ -2,8 +2,8 @@
 
 On a cluster ``spark.checkpoint.dir`` names a shared folder that every
 executor can reach; jobs write their materialised layers and streaming state
-under it. A session without one (a local test) gets a fresh folder under the
-system temporary directory.
+under it. Only a session on one machine may lack the setting; it gets a fresh
+folder under the system temporary directory.
 """
 
 from __future__ import annotations
@@ -24,6 +24,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         return current
     configured = sc.getConf().get(_CONF_KEY, None)
     if not configured:
+        if not sc.master.startswith("local"):
+            raise ValueError(f"set {_CONF_KEY} to a folder that all executors share")
         configured = tempfile.mkdtemp(prefix="scorebook-checkpoints-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir()

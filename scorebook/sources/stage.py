@@ -16,7 +16,7 @@ from urllib.parse import urlparse
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scorebook.functions.json import parse_single_json, top_level_type
+from scorebook.functions.json import accept_duplicate_keys, parse_single_json, top_level_type
 from scorebook.schemas import STAGE_SCHEMA
 
 # Path prefix of the match files within the stage.
@@ -79,6 +79,7 @@ def match_files(stage: DataFrame, prefix: str = MATCH_PREFIX) -> DataFrame:
 
 def scan_files(files: DataFrame) -> DataFrame:
     """Parse each file once: path, modified_ts, content_key, is_json, json_type, value."""
+    accept_duplicate_keys(files.sparkSession)
     text = F.col("content").cast("string")
     is_json, value = parse_single_json(text)
     parsed = files.select(
@@ -173,16 +174,22 @@ def lineage_columns() -> list[Column]:
     ]
 
 
+def loadable(records: DataFrame) -> DataFrame:
+    """The raw table rows among classified records: meta, info, innings and lineage."""
+    return records.where(F.col("reason").isNull()).select("meta", "info", "innings", *lineage_columns())
+
+
+def rejected(records: DataFrame) -> DataFrame:
+    """What a load skips among classified records: path, record_number (NULL for a file), reason."""
+    return records.where(F.col("reason").isNotNull()).select("path", "record_number", "reason")
+
+
 def loaded_records(files: DataFrame) -> DataFrame:
-    """The raw table rows of ``files``: meta, info, innings and lineage of loadable records."""
-    records = classify_records(files).where(F.col("reason").isNull())
-    return records.select("meta", "info", "innings", *lineage_columns())
+    return loadable(classify_records(files))
 
 
 def load_rejects(files: DataFrame) -> DataFrame:
-    """Files and records a load skips: path, record_number (NULL for a file), reason."""
-    records = classify_records(files).where(F.col("reason").isNotNull())
-    return records.select("path", "record_number", "reason")
+    return rejected(classify_records(files))
 
 
 def unloaded_files(files: DataFrame, history: DataFrame) -> DataFrame:

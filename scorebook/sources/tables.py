@@ -36,11 +36,6 @@ def _rename(spark: SparkSession, src: str, dst: str) -> None:
         raise OSError(f"could not publish {src} as {dst}")
 
 
-def replace_table(df: DataFrame, path: str) -> None:
-    """Write ``df`` as the whole content of the table at ``path``."""
-    df.write.mode("overwrite").parquet(path)
-
-
 def staging_folder(path: str) -> str:
     return f"{path.rstrip('/')}/_staging-{uuid.uuid4().hex}"
 
@@ -74,7 +69,9 @@ def write_checked(df: DataFrame, path: str, check=None) -> int:
 
     The rows are written once to a staging folder; ``check`` (which raises to
     refuse) reads them there, so the data is computed once, and the table
-    appears under ``path`` only after it passed. Returns the row count.
+    appears under ``path`` only after it passed. A table that is already there is
+    moved aside to ``<path>-replaced-<time>``, whole and readable, for its owner
+    to delete. Returns the row count.
     """
     spark = df.sparkSession
     staging = staging_folder(path.rstrip("/") + "-pending")
@@ -82,6 +79,8 @@ def write_checked(df: DataFrame, path: str, check=None) -> int:
     staged = spark.read.parquet(staging)
     if check is not None:
         check(staged)
+    if exists(spark, path):
+        _rename(spark, path, f"{path.rstrip('/')}-replaced-{time.time_ns():020d}")
     _rename(spark, staging, path)
     return spark.read.parquet(path).count()
 
@@ -94,7 +93,7 @@ def read_appended(spark: SparkSession, path: str, schema: T.StructType) -> DataF
 
 
 def read_table(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
-    """A table written by ``replace_table`` or by a streaming file sink."""
+    """A table written by ``write_checked`` or by a streaming file sink."""
     if schema is not None and not exists(spark, path):
         return spark.createDataFrame([], schema)
     reader = spark.read if schema is None else spark.read.schema(schema)

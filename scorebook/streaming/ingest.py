@@ -20,13 +20,17 @@ from scorebook.sources import stage as stage_source
 DEFAULT_INTERVAL = "3 minutes"
 
 
-def stage_table_stream(spark: SparkSession, folder: str, file_pattern: str,
+def stage_table_stream(spark: SparkSession, folder: str, pattern: str,
                        max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stage rows arriving as Parquet files named like ``file_pattern`` in ``folder``."""
-    reader = spark.readStream.schema(STAGE_SCHEMA).option("pathGlobFilter", file_pattern)
+    """Stage rows arriving in the tables of ``folder`` whose names match ``pattern``.
+
+    A table is one Parquet file or a folder of part files of any name; a new file
+    and a new part are new arrivals.
+    """
+    reader = spark.readStream.schema(STAGE_SCHEMA).option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{pattern}")
 
 
 def stage_directory_stream(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
