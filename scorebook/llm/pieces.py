@@ -17,7 +17,9 @@ import re
 from functools import lru_cache
 
 import ahocorasick
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -25,7 +27,8 @@ from pyspark.sql import functions as F
 from scorebook.llm.words import array_slices
 
 _SPACE = "▁"
-_REMEMBERED = 400_000
+_REMEMBERED = 300_000
+_LISTS = 200
 _NEVER = 1 << 60
 
 
@@ -58,7 +61,8 @@ class PrefixEncoder:
         automaton.make_automaton()
         self._pieces_ending = automaton.iter
         self._agreed: dict[tuple[str, str], bool] = {}
-        self._words: dict[str, list[int]] = {}
+        self._words: dict[str, tuple[int, ...]] = {}
+        self._older: dict[str, tuple[int, ...]] = {}
 
     def _last_merge(self, piece: str) -> tuple[str, str] | None:
         symbols = list(piece)
@@ -96,45 +100,60 @@ class PrefixEncoder:
                 a = before.pop()
             else:
                 b = after.pop()
-        if len(self._agreed) >= 4 * _REMEMBERED:
+        if len(self._agreed) >= _REMEMBERED:
             self._agreed.clear()
         self._agreed[left, right] = agreed
         return agreed
 
-    def _encode_word(self, word: str) -> list[int]:
-        direct = self.ids.get(word)
-        if direct is not None and word in self.parts:
-            return [direct]
-        last: list[str] = list(word)  # by position, the last piece of the text up to there
-        found: list[list[str]] = [[] for _ in word]
+    def _encode_word(self, word: str) -> tuple[int, ...]:
+        if word in self.parts:
+            return (self.ids[word],)
+        last = list(word)  # by position, the last piece of the text up to there
+        agreed = self._agreed
         for end, piece in self._pieces_ending(word):
-            found[end].append(piece)
-        for end, candidates in enumerate(found):
-            for piece in candidates:
-                start = end - len(piece)
-                if start < 0 or self._compatible(last[start], piece):
-                    last[end] = piece
-                    break
+            if len(last[end]) > 1:
+                continue
+            start = end - len(piece)
+            if start >= 0:
+                pair = (last[start], piece)
+                if not (agreed[pair] if pair in agreed else self._compatible(*pair)):
+                    continue
+            last[end] = piece
         out: list[int] = []
         at = len(word) - 1
         while at >= 0:
             piece = last[at]
             known = self.ids.get(piece)
-            out += [known] if known is not None else [self.bytes[b] for b in reversed(piece.encode())]
+            if known is None:
+                out += [self.bytes[b] for b in reversed(piece.encode())]
+            else:
+                out.append(known)
             at -= len(piece)
-        return out[::-1]
+        return tuple(reversed(out))
+
+    def _remember(self, key: str, word: str) -> tuple[int, ...]:
+        """The ids of a word that isn't among the newest ones; words in use outlive the change of generations."""
+        if len(self._words) >= _REMEMBERED:
+            self._older, self._words = self._words, {}
+        ids = self._older.get(key)
+        if ids is None:
+            ids = self._encode_word(word)
+        self._words[key] = ids
+        return ids
 
     def encode(self, text: str | None) -> list[int]:
         """The ids of a whole text and the end id; a null text counts as empty."""
         out: list[int] = []
-        words = self._words
-        for word in self._split.findall(self.library.normalize(text or "")):
-            ids = words.get(word)
-            if ids is None:
-                if len(words) >= _REMEMBERED:
-                    words.clear()
-                ids = words[word] = self._encode_word(word)
-            out += ids
+        normal = self.library.normalize(text or "")
+        if normal[:1] == _SPACE and _SPACE + _SPACE not in normal:
+            # Single spaces: words are remembered without theirs.
+            for word in normal[1:].split(_SPACE):
+                ids = self._words.get(word)
+                out += self._remember(word, _SPACE + word) if ids is None else ids
+        else:
+            for word in self._split.findall(normal):
+                ids = self._words.get(_SPACE + word)
+                out += self._remember(_SPACE + word, word) if ids is None else ids
         out.append(self.end)
         return out
 
@@ -164,5 +183,12 @@ def decode_pieces(ids: Column, model: bytes) -> Column:
     @F.arrow_udf("string")
     def decode(lists: pa.Array) -> pa.Array:
         library = _encoder(model).library
-        return pa.array([library.decode(x.as_py()) if x.is_valid else None for x in lists], pa.string())
+        out: list[str | None] = []
+        for start in range(0, len(lists), _LISTS):
+            part = lists.slice(start, _LISTS)
+            # Whole columns become Python numbers much faster than list by list.
+            numbers = part.flatten().to_numpy(zero_copy_only=False).tolist()
+            ends = np.cumsum(pc.fill_null(pc.list_value_length(part), 0).to_numpy(zero_copy_only=False)).tolist()
+            out += [library.decode(numbers[a:b]) if known else None for a, b, known in zip([0, *ends], ends, part.is_valid().to_pylist(), strict=False)]
+        return pa.array(out, pa.string())
     return decode(ids)
