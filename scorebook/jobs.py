@@ -11,11 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scorebook.functions.text import null_if_tokens
-from scorebook.plans import analytics, bulk_load, facts, full_build, profiling, quality_reports
+from scorebook.functions.text import null_if_tokens, variant_text
+from scorebook.plans import analytics, bulk_load, curated, facts, full_build, profiling, quality_reports
 from scorebook.plans.model import Model
 from scorebook.schemas import DOC_KEY, LINEAGE
-from scorebook.session import new_run_folder
+from scorebook.session import checkpoint_root, new_run_folder
 from scorebook.sources import stage as stage_source
 from scorebook.sources import tables, warehouse
 from scorebook.streaming import feeds, ingest
@@ -117,12 +117,12 @@ def info_field_completeness(spark: SparkSession, root: str) -> DataFrame:
 
 
 def multi_row_deliveries(spark: SparkSession, root: str) -> DataFrame:
-    from scorebook.plans.curated import balls
-    return profiling.multi_row_deliveries(balls(_shared(spark, root).canonical_raw))
+    m = Model(spark, root)
+    return profiling.multi_row_deliveries(curated.balls(m.raw), m.canonical)
 
 
 def dismissal_fielders(spark: SparkSession, root: str) -> DataFrame:
-    return profiling.dismissal_fielders(_shared(spark, root).canonical_positions)
+    return profiling.dismissal_fielders(Model(spark, root).canonical_positions)
 
 
 # Dimensions.
@@ -189,8 +189,7 @@ def fact_dropped_matches(spark: SparkSession, root: str) -> DataFrame:
 
 
 def team_match_scores(spark: SparkSession, root: str) -> DataFrame:
-    m = _shared(spark, root)
-    return analytics.team_match_scores(m.canonical_raw, m.canonical_positions)
+    return analytics.team_match_scores(_canonical_innings(Model(spark, root)))
 
 
 # Data quality.
@@ -237,23 +236,23 @@ def toss_decision_outcomes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def player_appearances(spark: SparkSession, root: str) -> DataFrame:
-    return analytics.player_appearances(_shared(spark, root).canonical_players)
+    return analytics.player_appearances(Model(spark, root).canonical_players)
 
 
 def dismissal_kind_counts(spark: SparkSession, root: str) -> DataFrame:
-    return analytics.dismissal_kind_counts(_shared(spark, root).canonical_positions)
+    return analytics.dismissal_kind_counts(Model(spark, root).canonical_positions)
 
 
 def extras_by_type(spark: SparkSession, root: str) -> DataFrame:
-    return analytics.extras_by_type(_shared(spark, root).canonical_positions)
+    return analytics.extras_by_type(Model(spark, root).canonical_positions)
 
 
 def batter_match_runs(spark: SparkSession, root: str) -> DataFrame:
-    return analytics.batter_match_runs(_shared(spark, root).canonical_positions)
+    return analytics.batter_match_runs(Model(spark, root).canonical_positions)
 
 
 def bowler_match_figures(spark: SparkSession, root: str) -> DataFrame:
-    return analytics.bowler_match_figures(_shared(spark, root).canonical_positions)
+    return analytics.bowler_match_figures(Model(spark, root).canonical_positions)
 
 
 def team_head_to_head(spark: SparkSession, root: str) -> DataFrame:
@@ -261,33 +260,54 @@ def team_head_to_head(spark: SparkSession, root: str) -> DataFrame:
 
 
 def over_run_progression(spark: SparkSession, root: str) -> DataFrame:
-    return analytics.over_run_progression(_shared(spark, root).canonical_positions)
+    return analytics.over_run_progression(Model(spark, root).canonical_positions)
+
+
+def _canonical_innings(m: Model) -> DataFrame:
+    return curated.canonical_only(curated.innings_scores(m.raw), m.canonical)
 
 
 def _innings_totals(m: Model) -> DataFrame:
-    return analytics.innings_totals(m.canonical_raw, m.canonical_positions)
+    return analytics.innings_totals(_canonical_innings(m))
 
 
 def top_team_totals(spark: SparkSession, root: str) -> DataFrame:
-    return analytics.top_team_totals(_innings_totals(_shared(spark, root)))
+    checkpoint_root(spark)
+    # A few numbers per innings, kept because they are read twice.
+    return analytics.top_team_totals(_innings_totals(Model(spark, root)).checkpoint())
 
 
 def team_total_quantiles(spark: SparkSession, root: str) -> DataFrame:
-    return analytics.team_total_quantiles(_innings_totals(_shared(spark, root)))
+    return analytics.team_total_quantiles(_innings_totals(Model(spark, root)))
+
+
+def _with_season(m: Model) -> DataFrame:
+    """Canonical deliveries with the season of their match."""
+    records = m.raw.withColumn("season", variant_text("info", "$.season"))
+    return curated.canonical_only(curated.deliveries(records, True, carry=("season",)), m.canonical)
 
 
 def approx_distinct_batters_per_season(spark: SparkSession, root: str) -> DataFrame:
-    from scorebook.functions.text import variant_text
-    from scorebook.plans.curated import deliveries
-    m = _shared(spark, root)
-    with_season = m.canonical_raw.withColumn("season", variant_text("info", "$.season"))
-    return analytics.approx_distinct_batters_per_season(deliveries(with_season, True, carry=("season",)))
+    return analytics.approx_distinct_batters_per_season(_with_season(Model(spark, root)))
+
+
+def season_batting_leaders(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.season_batting_leaders(_with_season(Model(spark, root)))
+
+
+def partnership_runs(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.partnership_runs(Model(spark, root).canonical_positions)
+
+
+def batter_bowler_matchups(spark: SparkSession, root: str) -> DataFrame:
+    m = Model(spark, root)
+    return analytics.batter_bowler_matchups(m.positions, m.canonical_matches)
 
 
 # Copies, corrections and arrival order.
 
 def late_corrections(spark: SparkSession, root: str) -> DataFrame:
-    m = _shared(spark, root)
+    m = Model(spark, root)
     return profiling.late_corrections(m.matches, m.canonical)
 
 
@@ -408,7 +428,3 @@ def refresh_after_stop(spark: SparkSession, root: str) -> DataFrame:
     interrupted.write.parquet(tables.staging_folder(r.table_path("match_fact")))
     r.run()
     return r.table_counts()
-
-
-__all__ = [n for n in dir() if not n.startswith("_") and callable(globals()[n]) and n not in (
-    "DataFrame", "SparkSession", "Model", "F", "null_if_tokens", "IncrementalRefresh", "new_run_folder")]

@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from scorebook.functions.text import variant_text
 from scorebook.schemas import DOC_KEY
 
 
@@ -37,6 +36,7 @@ def _total() -> Column:
 DISTINCT_RSD = 0.01
 PERCENTILE_ACCURACY = 10000
 TOP_INNINGS = 10
+LEADERS = 10
 
 
 def team_results_by_season(matches: DataFrame) -> DataFrame:
@@ -91,19 +91,18 @@ def extras_by_type(positions: DataFrame) -> DataFrame:
 
 
 def batter_match_runs(positions: DataFrame) -> DataFrame:
-    innings = positions.where(_ball()).groupBy("match_type_number", F.col("country").alias("team"), "batter").agg(
-        F.sum(_runs()).cast("bigint").alias("runs"),
-        F.count(F.lit(1)).alias("deliveries"),
-        F.count_if(_runs() == 4).alias("fours"),
-        F.count_if(_runs() == 6).alias("sixes"),
-    )
-    outs = positions.where(_wicket()).select(
-        "match_type_number", F.col("country").alias("team"), F.col("player_out").alias("batter"),
-    ).distinct().withColumn("dismissed", F.lit(True))
-    return innings.join(outs, ["match_type_number", "team", "batter"], "left").select(
-        "match_type_number", "team", "batter", "runs", "deliveries", "fours", "sixes",
-        F.coalesce("dismissed", F.lit(False)).alias("dismissed"),
-    )
+    """One grouping over two kinds of rows: a ball counts for its batter, a wicket for whoever is out."""
+    ball = F.struct(F.col("batter"), F.coalesce(_runs(), F.lit(0)).alias("runs"), F.lit(True).alias("faced"))
+    wicket = F.struct(F.col("player_out").alias("batter"), F.lit(0).cast("bigint").alias("runs"), F.lit(False).alias("faced"))
+    events = positions.select("match_type_number", F.col("country").alias("team"), F.explode(F.array_compact(F.array(
+        F.when(_ball(), ball), F.when(_wicket(), wicket)))).alias("e")).select("match_type_number", "team", "e.*")
+    return events.groupBy("match_type_number", "team", "batter").agg(
+        F.sum("runs").alias("runs"),
+        F.count_if("faced").alias("deliveries"),
+        F.count_if(F.col("runs") == 4).alias("fours"),
+        F.count_if(F.col("runs") == 6).alias("sixes"),
+        F.bool_or(~F.col("faced")).alias("dismissed"),
+    ).where("deliveries > 0")
 
 
 def bowler_match_figures(positions: DataFrame) -> DataFrame:
@@ -145,20 +144,9 @@ def over_run_progression(positions: DataFrame) -> DataFrame:
     )
 
 
-def innings_totals(records: DataFrame, positions: DataFrame) -> DataFrame:
+def innings_totals(innings: DataFrame) -> DataFrame:
     """Every innings that is not a super over, with the sum of its deliveries' totals (0 if none)."""
-    innings = records.select(
-        F.variant_get("info", "$.match_type_number", "bigint").alias("match_type_number"), *DOC_KEY,
-        F.posexplode("innings").alias("pos", "i"),
-    ).select(
-        "match_type_number", *DOC_KEY, (F.col("pos") + 1).cast("bigint").alias("innings_no"),
-        variant_text("i", "$.team").alias("team"),
-        F.coalesce(F.try_variant_get("i", "$.super_over", "boolean"), F.lit(False)).alias("super_over"),
-    ).where(~F.col("super_over"))
-    sums = positions.where(_ball()).groupBy(*DOC_KEY, "innings_no").agg(F.sum(_total()).alias("_sum"))
-    return innings.join(sums, [*DOC_KEY, "innings_no"], "left").select(
-        "match_type_number", "innings_no", "team", F.coalesce("_sum", F.lit(0)).cast("bigint").alias("total"),
-    )
+    return innings.where(~F.col("super_over")).select("match_type_number", "innings_no", "team", F.col("runs").alias("total"))
 
 
 def top_team_totals(innings: DataFrame, k: int = TOP_INNINGS) -> DataFrame:
@@ -196,23 +184,41 @@ def approx_distinct_batters_per_season(positions_with_season: DataFrame) -> Data
 
 
 
-def team_match_scores(records: DataFrame, positions: DataFrame) -> DataFrame:
+def team_match_scores(innings: DataFrame) -> DataFrame:
     """Runs, wickets and deliveries per batting side of each match, each delivery once."""
-    innings = records.select(
-        F.variant_get("info", "$.match_type_number", "bigint").alias("match_type_number"), *DOC_KEY,
-        F.posexplode("innings").alias("pos", "i"),
-    ).select(
-        "match_type_number", *DOC_KEY, (F.col("pos") + 1).cast("bigint").alias("innings_no"),
-        variant_text("i", "$.team").alias("team"),
-    )
-    per_innings = positions.groupBy(*DOC_KEY, "innings_no").agg(
-        F.sum(F.when(_ball(), _total())).alias("side_runs"),
-        F.count_if(_wicket()).alias("_wickets"),
-        F.count_if(_ball()).alias("_deliveries"),
-    )
-    joined = innings.join(per_innings, [*DOC_KEY, "innings_no"], "left")
-    return joined.groupBy("match_type_number", "team").agg(
-        F.coalesce(F.sum("side_runs"), F.lit(0)).cast("bigint").alias("runs"),
-        F.coalesce(F.sum("_wickets"), F.lit(0)).cast("bigint").alias("wickets"),
-        F.coalesce(F.sum("_deliveries"), F.lit(0)).cast("bigint").alias("deliveries"),
-    )
+    return innings.groupBy("match_type_number", "team").agg(*[F.sum(c).cast("bigint").alias(c) for c in ("runs", "wickets", "deliveries")])
+
+
+def season_batting_leaders(balls: DataFrame, k: int = LEADERS) -> DataFrame:
+    """The top ``k`` run scorers of each season, ties included, from deliveries with their season."""
+    scored = balls.where(_ball() & F.col("batter").isNotNull()).groupBy("season", F.col("country").alias("team"), "batter").agg(
+        F.coalesce(F.sum(_runs()), F.lit(0)).cast("bigint").alias("runs"))
+    by_runs = Window.partitionBy("season").orderBy(F.col("runs").desc())
+    return scored.withColumn("rank", F.rank().over(by_runs).cast("bigint")).where(F.col("rank") <= k)
+
+
+def partnership_runs(positions: DataFrame) -> DataFrame:
+    """Runs that each pair of batters added in each innings, whoever was on strike."""
+    first = F.least("batter", "non_striker")
+    both = F.col("batter").isNotNull() & F.col("non_striker").isNotNull()
+    pairs = positions.where(_ball()).select(
+        "match_type_number", "innings_no", first.alias("player_1"), F.when(both, F.greatest("batter", "non_striker")).alias("player_2"),
+        "country", _total().alias("runs"))
+    return pairs.groupBy("match_type_number", "innings_no", "player_1", "player_2").agg(
+        F.max("country").alias("team"), F.coalesce(F.sum("runs"), F.lit(0)).cast("bigint").alias("runs"), F.count("*").alias("deliveries"),
+    ).select("match_type_number", "innings_no", "player_1", "player_2", "team", "runs", "deliveries")
+
+
+def batter_bowler_matchups(positions: DataFrame, matches: DataFrame) -> DataFrame:
+    """Deliveries, runs and dismissals of every batter against every bowler, over all matches.
+
+    Deliveries are summed per document first, and only the sums meet the matches
+    that name the bowling side.
+    """
+    out = _wicket() & (F.col("player_out") == F.col("batter"))
+    met = positions.groupBy(*DOC_KEY, "country", "batter", "bowler").agg(
+        F.count_if(_ball()).alias("deliveries"), F.sum(F.when(_ball(), _runs())).alias("runs"), F.count_if(out).alias("dismissals"))
+    sides = matches.select(*DOC_KEY, "first_team", "second_team")
+    bowling = F.when(F.col("country") == F.col("first_team"), F.col("second_team")).otherwise(F.col("first_team"))
+    return met.join(sides, DOC_KEY).groupBy(F.col("country").alias("batting_team"), "batter", bowling.alias("bowling_team"), "bowler").agg(
+        F.sum("deliveries").alias("deliveries"), F.coalesce(F.sum("runs"), F.lit(0)).cast("bigint").alias("runs"), F.sum("dismissals").alias("dismissals"))

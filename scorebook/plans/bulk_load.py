@@ -26,7 +26,7 @@ def bulk_load(stage: DataFrame, history: DataFrame, target: str, prefix: str = s
     are appended to ``<target>/load_history``.
     """
     spark = stage.sparkSession
-    pending = stage_source.spread(stage_source.files_to_load(stage_source.match_files(stage, prefix), history))
+    pending = stage_source.files_to_load(stage_source.match_files(stage, prefix), history)
     # Parsed once and checkpointed: raw rows, rejects and history entries all read it.
     checkpoint_root(spark)
     classified = stage_source.classify_records(pending).checkpoint(eager=True)

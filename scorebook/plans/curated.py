@@ -92,6 +92,32 @@ INNINGS_TYPE = (
 )
 
 
+def innings_scores(raw: DataFrame) -> DataFrame:
+    """One row per innings: side, super over mark, and runs, wickets and deliveries, 0 if none.
+
+    Each innings is summed up within its own row, so only these few numbers
+    leave the scan.
+    """
+    innings = raw.select(
+        variant_long("info", "$.match_type_number").alias("match_type_number"), *LINEAGE, F.posexplode("innings").alias("pos", "i"),
+    ).select(
+        "match_type_number", *LINEAGE, (F.col("pos") + 1).cast("bigint").alias("innings_no"), variant_text("i", "$.team").alias("team"),
+        F.coalesce(F.try_variant_get("i", "$.super_over", "boolean"), F.lit(False)).alias("super_over"),
+        F.variant_get("i", "$", INNINGS_TYPE).alias("t"),
+    )
+    overs = F.filter(F.transform("t.overs", lambda o: o["deliveries"]), lambda d: d.isNotNull())
+    scored = innings.withColumn("balls", F.transform(F.flatten(overs), lambda d: F.struct(
+        F.coalesce(null_if_tokens(d["runs"]["total"]).cast("bigint"), F.lit(0)).alias("runs"),
+        F.coalesce(F.size(F.filter(d["wickets"], lambda w: variant_text(w, "$.player_out").isNotNull())), F.lit(0)).alias("wickets"),
+    )))
+
+    def total(field: str):
+        return F.coalesce(F.aggregate("balls", F.lit(0).cast("bigint"), lambda so_far, ball: so_far + ball[field]), F.lit(0)).alias(field)
+
+    return scored.select("match_type_number", *LINEAGE, "innings_no", "team", "super_over", total("runs"), total("wickets"),
+                         F.coalesce(F.array_size("balls"), F.lit(0)).cast("bigint").alias("deliveries"))
+
+
 def balls(raw: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """One row per delivery: positions, side, over, players, runs, extras map and wickets.
 

@@ -32,7 +32,7 @@ def _not_null(table: str):
     return check
 
 
-def _bounds(table: str, digits: dict | None = None, lengths: dict | None = None):
+def bounds_check(table: str, digits: dict | None = None, lengths: dict | None = None):
     def check(df: DataFrame) -> None:
         reports = []
         if digits:
@@ -55,7 +55,7 @@ def full_refresh(spark: SparkSession, warehouse_root: str, out_folder: str,
         return spark.read.parquet(path(name))
 
     counts: dict[str, int] = {}
-    files = stage_source.spread(stage_source.match_files(warehouse.read_stage(spark, warehouse_root), prefix))
+    files = stage_source.match_files(warehouse.read_stage(spark, warehouse_root), prefix)
 
     # Raw layer and rejects (history ignored: everything staged is loaded), from one parse.
     checkpoint_root(spark)
@@ -81,7 +81,7 @@ def full_refresh(spark: SparkSession, warehouse_root: str, out_folder: str,
     counts["match_type_dim"] = tables.write_checked(dimensions.match_type_dim(matches), path("match_type_dim"))
     counts["date_spine"] = tables.write_checked(dimensions.date_spine(matches), path("date_spine"))
     counts["date_dim"] = tables.write_checked(
-        dimensions.date_dim(read("date_spine")), path("date_dim"), _bounds("date_dim", lengths=DATE_DIM_LENGTHS))
+        dimensions.date_dim(read("date_spine")), path("date_dim"), bounds_check("date_dim", lengths=DATE_DIM_LENGTHS))
     venues, types, dates, player_ids = read("venue_dim"), read("match_type_dim"), read("date_dim"), read("player_dim")
 
     # Facts, from the canonical document of each match.
@@ -89,12 +89,12 @@ def full_refresh(spark: SparkSession, warehouse_root: str, out_folder: str,
     c_matches = matches.join(canonical, DOC_KEY, "left_semi")
     c_deliveries = deliveries.join(canonical, DOC_KEY, "left_semi")
     counts["match_fact"] = tables.write_checked(
-        facts.match_fact(c_matches, c_deliveries, teams, venues, types, dates), path("match_fact"),
-        _bounds("match_fact", digits=MATCH_FACT_DIGITS))
+        facts.match_fact(c_matches, deliveries, teams, venues, types, dates), path("match_fact"),
+        bounds_check("match_fact", digits=MATCH_FACT_DIGITS))
     match_fact = read("match_fact")
     counts["delivery_fact"] = tables.write_checked(
         facts.delivery_fact(c_deliveries, match_fact, teams, player_ids), path("delivery_fact"),
-        _bounds("delivery_fact", lengths=DELIVERY_FACT_LENGTHS))
+        bounds_check("delivery_fact", lengths=DELIVERY_FACT_LENGTHS))
 
     # Key reports: written, never blocking.
     built = {

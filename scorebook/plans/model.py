@@ -12,7 +12,8 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from scorebook.plans import curated, dimensions, facts
-from scorebook.session import checkpoint_root
+from scorebook.schemas import RAW_SCHEMA
+from scorebook.session import new_run_folder
 from scorebook.sources import stage as stage_source
 from scorebook.sources import warehouse
 
@@ -33,17 +34,19 @@ class Model:
 
     @cached_property
     def files(self) -> DataFrame:
-        """Stage files under the match prefix, spread over the cores for parsing."""
-        return stage_source.spread(stage_source.match_files(self.stage, self.prefix))
+        """Stage files under the match prefix."""
+        return stage_source.match_files(self.stage, self.prefix)
 
     @cached_property
     def raw(self) -> DataFrame:
-        """Loaded records. With ``reuse_raw`` the files are parsed once and the
-        records checkpointed, for jobs that read them along several branches."""
+        """Loaded records. With ``reuse_raw`` the files are parsed once into a raw table
+        of its own, for jobs that read it along many branches; each branch then
+        scans only the parts of the documents that it needs."""
         raw = stage_source.loaded_records(self.files)
         if self.reuse_raw:
-            checkpoint_root(self.spark)
-            raw = raw.checkpoint(eager=True)
+            folder = new_run_folder(self.spark, "raw-records")
+            raw.write.parquet(folder)
+            raw = self.spark.read.schema(RAW_SCHEMA).parquet(folder)
         return raw
 
     # Curated tables over every loaded document.
@@ -68,10 +71,6 @@ class Model:
     def canonical(self) -> DataFrame:
         return curated.canonical_documents(self.raw)
 
-    @cached_property
-    def canonical_raw(self) -> DataFrame:
-        return curated.canonical_only(self.raw, self.canonical)
-
     @cached_property
     def canonical_matches(self) -> DataFrame:
         return curated.canonical_rows(self.matches)
@@ -82,11 +81,11 @@ class Model:
 
     @cached_property
     def canonical_deliveries(self) -> DataFrame:
-        return curated.deliveries(self.canonical_raw)
+        return curated.canonical_only(self.deliveries, self.canonical)
 
     @cached_property
     def canonical_positions(self) -> DataFrame:
-        return curated.deliveries(self.canonical_raw, with_positions=True)
+        return curated.canonical_only(self.positions, self.canonical)
 
     # Dimensions.
     @cached_property
@@ -113,15 +112,16 @@ class Model:
     def date_dim(self) -> DataFrame:
         return dimensions.date_dim(self.date_spine)
 
-    # Facts.
+    # Facts. Deliveries are summed per document first; joining the sums to canonical
+    # matches leaves out those of other documents.
     @cached_property
     def match_fact(self) -> DataFrame:
-        return facts.match_fact(self.canonical_matches, self.canonical_deliveries, self.team_dim, self.venue_dim,
+        return facts.match_fact(self.canonical_matches, self.deliveries, self.team_dim, self.venue_dim,
                                 self.match_type_dim, self.date_dim)
 
     @cached_property
     def match_fact_corrected(self) -> DataFrame:
-        return facts.match_fact_corrected(self.canonical_matches, self.canonical_positions, self.team_dim,
+        return facts.match_fact_corrected(self.canonical_matches, self.positions, self.team_dim,
                                           self.venue_dim, self.match_type_dim, self.date_dim)
 
     @cached_property
@@ -130,5 +130,5 @@ class Model:
 
     @cached_property
     def delivery_fact_corrected(self) -> DataFrame:
-        return facts.delivery_fact_corrected(self.canonical_positions, self.canonical_matches,
+        return facts.delivery_fact_corrected(self.positions, self.canonical_matches,
                                              self.match_fact_corrected, self.team_dim, self.player_dim)

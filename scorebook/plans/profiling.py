@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from scorebook.functions.text import variant_text
 from scorebook.operators.quality import union_all
+from scorebook.plans.curated import canonical_only
+from scorebook.schemas import DOC_KEY
 
 # Info fields read by the curated match build, in the order they are reported.
 PROFILED_INFO_FIELDS = [
@@ -16,8 +18,7 @@ PROFILED_INFO_FIELDS = [
 ]
 
 BACKDATE_HOURS = 24
-_DATE_LEVELS = 24   # dyadic levels over day numbers; 2**24 days span any calendar
-_DAY_SHIFT = 1 << 22  # keeps day numbers positive for dates after about 9500 BC
+_DATE_LEVELS = 22  # dyadic levels over day numbers; 2**22 days span the calendar
 
 
 def info_field_completeness(raw: DataFrame) -> DataFrame:
@@ -31,16 +32,17 @@ def info_field_completeness(raw: DataFrame) -> DataFrame:
     ).select("field", "loaded_records", F.col("null_records").cast("bigint"))
 
 
-def multi_row_deliveries(ball_rows: DataFrame) -> DataFrame:
-    """Deliveries that the curated table splits into several rows."""
+def multi_row_deliveries(ball_rows: DataFrame, canonical: DataFrame) -> DataFrame:
+    """Deliveries of canonical documents that the curated table splits into several rows."""
     e = F.coalesce(F.size(F.map_keys("extras_map")), F.lit(0))
     w = F.coalesce(F.size("wickets"), F.lit(0))
     sized = ball_rows.select(
-        "match_type_number", "innings_no", "over", "ball_no",
+        *DOC_KEY, "match_type_number", "innings_no", "over", "ball_no",
         e.cast("bigint").alias("extras_entries"), w.cast("bigint").alias("wicket_entries"),
     )
     rows = F.greatest(F.col("extras_entries"), F.lit(1)) * F.greatest(F.col("wicket_entries"), F.lit(1))
-    return sized.withColumn("curated_rows", rows.cast("bigint")).where(F.col("curated_rows") > 1)
+    split = sized.withColumn("curated_rows", rows.cast("bigint")).where(F.col("curated_rows") > 1)
+    return canonical_only(split, canonical).drop(*DOC_KEY)
 
 
 def dismissal_fielders(positions: DataFrame) -> DataFrame:
@@ -100,35 +102,43 @@ def backdated_matches(matches: DataFrame, hours: int = BACKDATE_HOURS) -> DataFr
 
     Counting, for each match M, the matches N with a later event date and an
     arrival time more than ``hours`` before M's is a two-dimensional dominance
-    count. Day numbers are decomposed into dyadic ranges: each N is inserted
-    into the one range per level that holds its date, and each M queries the
-    ranges that exactly cover the dates after its own (at most one per level).
-    Within a range, a running count in arrival order answers the query, so the
-    work is O(n log days) rows and no pair of matches is ever formed.
+    count. Day numbers are decomposed into dyadic ranges: each M queries the
+    ranges that exactly cover the dates after its own (at most one per level, all
+    with odd numbers), and each N is inserted into the odd range of each level
+    that holds its date, if there is one. Within a range, a running count in
+    arrival order answers the query, so the work is O(n log days) rows and no
+    pair of matches is ever formed. Ranges are counted hour by hour, each hour on
+    top of those before it, so that a range with half of all matches is shared out.
     """
-    m = matches.where(F.col("event_date").isNotNull()).select(
-        "match_type_number", "event_date", "stg_modified_ts",
-        (F.datediff("event_date", F.lit("1970-01-01").cast("date")) + F.lit(_DAY_SHIFT)).cast("bigint").alias("_day"),
-    )
+    dated = matches.where(F.col("event_date").isNotNull()).select("match_type_number", "event_date", "stg_modified_ts")
+    span = dated.agg(F.min("event_date").alias("first"), F.max("event_date").alias("last"))
+    m = dated.crossJoin(F.broadcast(span)).select(  # one row
+        "match_type_number", "event_date", "stg_modified_ts", F.datediff("event_date", "first").cast("bigint").alias("_day"),
+        F.datediff("last", "first").cast("bigint").alias("_last"))
     levels = F.explode(F.sequence(F.lit(0), F.lit(_DATE_LEVELS - 1))).alias("_level")
     node_at = F.expr("shiftright(_day, _level)")
-    inserts = m.select("_day", "stg_modified_ts", levels).select(
+    inserts = m.select("_day", "stg_modified_ts", levels).where(F.pmod(node_at, F.lit(2)) == 1).select(
         "_level", node_at.alias("_node"), F.col("stg_modified_ts").alias("_time"),
         F.lit(1).alias("_kind"), F.lit(None).cast("bigint").alias("_query"),
     )
-    queries = m.select("match_type_number", "_day", "stg_modified_ts", levels).where(
-        F.pmod(node_at, F.lit(2)) == 0
+    queries = m.select("match_type_number", "_day", "_last", "stg_modified_ts", levels).where(
+        (F.pmod(node_at, F.lit(2)) == 0) & (node_at + 1 <= F.expr("shiftright(_last, _level)"))
     ).select(
         "_level", (node_at + 1).alias("_node"),
         (F.col("stg_modified_ts") - F.expr(f"INTERVAL {int(hours)} HOURS")).alias("_time"),
         F.lit(0).alias("_kind"), F.col("match_type_number").alias("_query"),
     )
+    events = inserts.unionByName(queries).withColumn("_hour", F.date_trunc("hour", "_time"))
     # Queries sort before inserts at the same instant: arrival must be strictly earlier.
-    running = Window.partitionBy("_level", "_node").orderBy("_time", "_kind") \
+    within = Window.partitionBy("_level", "_node", "_hour").orderBy("_time", "_kind") \
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    answered = inserts.unionByName(queries).withColumn("_before", F.sum("_kind").over(running))
-    counts = answered.where(F.col("_kind") == 0).groupBy(F.col("_query").alias("match_type_number")).agg(
-        F.sum("_before").cast("bigint").alias("later_dated_before")
+    earlier = Window.partitionBy("_level", "_node").orderBy("_hour").rowsBetween(Window.unboundedPreceding, -1)
+    hours_before = events.groupBy("_level", "_node", "_hour").agg(F.sum("_kind").alias("_count")).select(
+        "_level", "_node", "_hour", F.coalesce(F.sum("_count").over(earlier), F.lit(0)).alias("_carried"))
+    answered = events.withColumn("_within", F.sum("_kind").over(within)).where(F.col("_kind") == 0).join(
+        hours_before, ["_level", "_node", "_hour"])
+    counts = answered.groupBy(F.col("_query").alias("match_type_number")).agg(
+        F.sum(F.col("_within") + F.col("_carried")).cast("bigint").alias("later_dated_before")
     )
     return m.join(counts.where(F.col("later_dated_before") > 0), "match_type_number").select(
         "match_type_number", "event_date", "stg_modified_ts", "later_dated_before",

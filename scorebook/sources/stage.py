@@ -54,19 +54,6 @@ def _regex_literal(text: str) -> str:
     return "".join("\\" + c if c in r".^$*+?()[]{}|\\" else c for c in text)
 
 
-def spread(files: DataFrame) -> DataFrame:
-    """Spread a stage read in fewer splits than the session has cores.
-
-    Parsing is CPU-bound and done per file; a small stage stored in a few row
-    groups would otherwise parse on a few cores only. Large stages already have
-    more splits than cores and are left alone, so no shuffle is added there.
-    """
-    parallelism = files.sparkSession.sparkContext.defaultParallelism
-    if files.rdd.getNumPartitions() < parallelism:
-        return files.repartition(parallelism)
-    return files
-
-
 def stage_inventory(stage: DataFrame) -> DataFrame:
     """Every staged file with its size and modification time; nothing parsed."""
     return stage.select("path", "length", "modified_ts")

@@ -46,19 +46,23 @@ def _delete_own(spark: SparkSession, path: str) -> None:
     fs.delete(p, True)
 
 
-def append_atomically(df: DataFrame, path: str, skip_empty: bool = True) -> int:
+def append_atomically(df: DataFrame, path: str, skip_empty: bool = True, check=None) -> int:
     """Append ``df`` to the table folder ``path`` as one all-or-nothing commit.
 
-    Returns the number of rows appended. With ``skip_empty`` an append with no
+    Returns the number of rows appended. ``check`` reads the staged rows and raises
+    to refuse them, which leaves the table as it was. With ``skip_empty`` an append with no
     rows is not published (its staging folder is removed).
     """
     spark = df.sparkSession
     staging = staging_folder(path)
     df.write.parquet(staging)
-    rows = spark.read.parquet(staging).count()
+    staged = spark.read.parquet(staging)
+    rows = staged.count()
     if rows == 0 and skip_empty:
         _delete_own(spark, staging)
         return 0
+    if check is not None:
+        check(staged)
     committed = f"{path.rstrip('/')}/append-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
     _rename(spark, staging, committed)
     return rows

@@ -27,8 +27,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from scorebook.plans import curated, dimensions, facts
+from scorebook.plans.full_build import bounds_check
 from scorebook.schemas import (
-    DATE_DIM_COLUMNS, DOC_KEY, LINEAGE, RAW_SCHEMA, REJECT_SCHEMA, REQUIRED_COLUMNS,
+    DATE_DIM_COLUMNS, DATE_DIM_LENGTHS, DELIVERY_FACT_COLUMNS, DELIVERY_FACT_LENGTHS, DOC_KEY, LINEAGE, MATCH_FACT_COLUMNS, MATCH_FACT_DIGITS,
+    RAW_SCHEMA, REJECT_SCHEMA, REQUIRED_COLUMNS,
 )
 from scorebook.sources import tables, warehouse
 from scorebook.streaming import feeds, ingest
@@ -40,6 +42,24 @@ APPENDED_TABLES = (
     "player_dim", "match_type_dim", "date_dim", "match_fact", "delivery_fact",
 )
 
+#: What each batch step reads. Tables only grow, so equal row counts mean equal input.
+STEP_INPUTS = {
+    "teams": ("player_clean_tbl",),
+    "dimensions": ("player_clean_tbl", "match_detail_clean", "team_dim"),
+    "match_fact": ("match_detail_clean", "delivery_clean_tbl", "team_dim", "venue_dim", "match_type_dim", "date_dim"),
+    "delivery_fact": ("match_fact", "delivery_clean_tbl", "team_dim", "player_dim"),
+}
+_PROGRESS = T.StructType([T.StructField("step", T.StringType()), T.StructField("inputs", T.StringType())])
+_FACT_TEXTS = {"toss_decision", "match_result", *DELIVERY_FACT_LENGTHS}
+_BOUNDS = {
+    "date_dim": bounds_check("date_dim", lengths=DATE_DIM_LENGTHS),
+    "match_fact": bounds_check("match_fact", digits=MATCH_FACT_DIGITS),
+    "delivery_fact": bounds_check("delivery_fact", lengths=DELIVERY_FACT_LENGTHS),
+}
+
+
+def _fact_schema(columns: list[str]) -> T.StructType:
+    return T.StructType([T.StructField(c, T.StringType() if c in _FACT_TEXTS else T.LongType()) for c in columns])
 
 
 def _schema_of(spark: SparkSession, build) -> T.StructType:
@@ -86,26 +106,16 @@ class IncrementalRefresh:
             "match_type_dim": T.StructType([T.StructField("match_type_id", T.LongType()),
                                             T.StructField("match_type", T.StringType())]),
             "date_dim": dimensions.with_calendar(self.spark.createDataFrame([], "date_id bigint, full_dt date")).schema,
+            "match_fact": _fact_schema(MATCH_FACT_COLUMNS),
+            "delivery_fact": _fact_schema(DELIVERY_FACT_COLUMNS),
         }
 
     def read(self, name: str) -> DataFrame:
         """Current content of a table this job maintains."""
-        if name in ("match_fact", "delivery_fact"):
-            return tables.read_appended(self.spark, self.table_path(name), self._fact_schema(name))
-        if name in ("team_dim", "venue_dim", "player_dim", "match_type_dim", "date_dim"):
+        if name.endswith(("_dim", "_fact")):
             return tables.read_appended(self.spark, self.table_path(name), self.schemas[name])
         return tables.read_table(self.spark, self.table_path(name), self.schemas[name])
 
-    def _fact_schema(self, name: str) -> T.StructType:
-        empty = self.spark.createDataFrame([], RAW_SCHEMA)
-        m, d, p = curated.match_detail(empty), curated.deliveries(empty), curated.deliveries(empty, True)
-        dims = {k: self.spark.createDataFrame([], self.schemas[k]) for k in
-                ("team_dim", "venue_dim", "match_type_dim", "date_dim", "player_dim")}
-        fact = facts.match_fact(m, d, dims["team_dim"], dims["venue_dim"], dims["match_type_dim"], dims["date_dim"])
-        if name == "match_fact":
-            return fact.schema
-        return facts.delivery_fact(d, fact, dims["team_dim"], dims["player_dim"]).schema
-
     def counts(self) -> dict[str, int]:
         return {name: self.read(name).count() for name in APPENDED_TABLES}
 
@@ -152,8 +162,7 @@ class IncrementalRefresh:
             ingest.run_to_completion(q)
 
     def _publish(self, rows: DataFrame, table: str) -> None:
-        columns = [f.name for f in (self.schemas.get(table) or self._fact_schema(table)).fields]
-        tables.append_atomically(rows.select(*columns), self.table_path(table))
+        tables.append_atomically(rows.select(*self.schemas[table].names), self.table_path(table), check=_BOUNDS.get(table))
 
     # Steps 3 and 4: dimensions.
     def step_teams(self) -> None:
@@ -191,12 +200,28 @@ class IncrementalRefresh:
         rows = facts.delivery_fact(deliveries, pending_fact, self.read("team_dim"), self.read("player_dim"))
         self._publish(rows, "delivery_fact")
 
+    def _run_step(self, step: str) -> None:
+        """Run a step, unless it has already finished over the same input.
+
+        Streams know their own position; what a batch step has seen is noted once
+        it is done, so a step that was stopped runs again.
+        """
+        if step not in STEP_INPUTS:
+            getattr(self, f"step_{step}")()
+            return
+        inputs = " ".join(str(self.read(t).count()) for t in STEP_INPUTS[step])
+        progress = f"{self.folder}/progress"
+        done = tables.read_appended(self.spark, progress, _PROGRESS).where((F.col("step") == step) & (F.col("inputs") == inputs))
+        if done.isEmpty():
+            getattr(self, f"step_{step}")()
+            tables.append_atomically(self.spark.createDataFrame([(step, inputs)], _PROGRESS), progress)
+
     def run(self, through: str | None = None) -> DataFrame:
         """Run the steps in order (up to and including ``through``); rows appended per table."""
         self.seed_dimensions()
         before = self.counts()
         for step in STEPS:
-            getattr(self, f"step_{step}")()
+            self._run_step(step)
             if step == through:
                 break
         after = self.counts()
