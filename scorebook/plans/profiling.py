@@ -111,10 +111,9 @@ def backdated_matches(matches: DataFrame, hours: int = BACKDATE_HOURS) -> DataFr
     top of those before it, so that a range with half of all matches is shared out.
     """
     dated = matches.where(F.col("event_date").isNotNull()).select("match_type_number", "event_date", "stg_modified_ts")
-    span = dated.agg(F.min("event_date").alias("first"), F.max("event_date").alias("last"))
-    m = dated.crossJoin(F.broadcast(span)).select(  # one row
-        "match_type_number", "event_date", "stg_modified_ts", F.datediff("event_date", "first").cast("bigint").alias("_day"),
-        F.datediff("last", "first").cast("bigint").alias("_last"))
+    first, last = (dated.agg(pick("event_date")).scalar() for pick in (F.min, F.max))
+    m = dated.select("match_type_number", "event_date", "stg_modified_ts", F.datediff("event_date", first).cast("bigint").alias("_day"),
+                     F.datediff(last, first).cast("bigint").alias("_last"))
     levels = F.explode(F.sequence(F.lit(0), F.lit(_DATE_LEVELS - 1))).alias("_level")
     node_at = F.expr("shiftright(_day, _level)")
     inserts = m.select("_day", "stg_modified_ts", levels).where(F.pmod(node_at, F.lit(2)) == 1).select(

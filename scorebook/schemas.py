@@ -37,23 +37,6 @@ REJECT_SCHEMA = T.StructType([
     T.StructField("reason", T.StringType()),
 ])
 
-MATCH_DETAIL_COLUMNS = [
-    "match_type_number", "event_name", "match_stage", "event_date", "event_year",
-    "event_month", "event_day", "match_type", "season", "team_type", "overs", "city",
-    "venue", "gender", "first_team", "second_team", "match_result", "winner", "margin",
-    "toss_winner", "toss_decision", *LINEAGE,
-]
-
-PLAYER_COLUMNS = ["match_type_number", "country", "player_name", *LINEAGE]
-
-DELIVERY_COLUMNS = [
-    "match_type_number", "country", "over", "bowler", "batter", "non_striker", "runs",
-    "extras", "total", "extra_type", "extra_runs", "player_out", "player_out_kind",
-    "player_out_fielders", *LINEAGE,
-]
-
-POSITION_COLUMNS = ["innings_no", "ball_no", "extra_pos", "wicket_pos"]
-
 DATE_DIM_COLUMNS = [
     "date_id", "full_dt", "day", "month", "year", "quarter", "dayofweek", "dayofmonth",
     "dayofyear", "dayofweekname", "isweekend",
