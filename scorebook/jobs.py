@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorebook.functions.text import null_if_tokens, variant_text
-from scorebook.plans import analytics, bulk_load, curated, facts, full_build, profiling, quality_reports
+from scorebook.plans import analytics, bulk_load, corrections, curated, facts, full_build, profiling, quality_reports
 from scorebook.plans.model import Model
 from scorebook.schemas import DOC_KEY, LINEAGE
 from scorebook.session import checkpoint_root, new_run_folder
@@ -62,6 +62,12 @@ def unloaded_files(spark: SparkSession, root: str) -> DataFrame:
     return stage_source.unloaded_files(files, warehouse.read_load_history(spark, root))
 
 
+def updated_load_history(spark: SparkSession, root: str) -> DataFrame:
+    """The load history as it stands after loading every file that it lacks."""
+    history = warehouse.read_load_history(spark, root)
+    return history.unionByName(stage_source.load_entries(bulk_load.pending_files(warehouse.read_stage(spark, root), history)))
+
+
 def raw_sample_preview(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
     """Any ``n`` loaded records with their lineage, for a look after a load."""
     return Model(spark, root).raw.select(*LINEAGE).limit(n)
@@ -304,8 +310,41 @@ def batter_bowler_matchups(spark: SparkSession, root: str) -> DataFrame:
     return analytics.batter_bowler_matchups(m.positions, m.canonical_matches)
 
 
+def venue_scoring_profile(spark: SparkSession, root: str) -> DataFrame:
+    m = Model(spark, root)
+    return analytics.venue_scoring_profile(m.canonical_matches, curated.innings_scores(m.raw))
+
+
+def side_name_usage(spark: SparkSession, root: str) -> DataFrame:
+    m = _shared(spark, root)
+    return analytics.side_name_usage(m.canonical_matches, m.canonical_players, _canonical_innings(m), m.team_dim)
+
+
+def result_score_mismatches(spark: SparkSession, root: str) -> DataFrame:
+    m = Model(spark, root)
+    outcome = (variant_text("info", "$.outcome.method").alias("method"), F.try_variant_get("info", "$.outcome.by.runs", "bigint").alias("by_runs"))
+    matches = curated.canonical_rows(curated.match_detail(m.raw, outcome))
+    return analytics.result_score_mismatches(matches, curated.innings_scores(m.raw))
+
+
+def player_profiles(spark: SparkSession, root: str) -> DataFrame:
+    m = Model(spark, root)
+    return analytics.player_profiles(m.positions, m.canonical_matches, m.canonical_players)
+
+
+def innings_total_forecast(spark: SparkSession, root: str) -> DataFrame:
+    checkpoint_root(spark)
+    m = Model(spark, root)
+    # One row per match, kept because it is read twice.
+    return analytics.innings_total_forecast(analytics.first_innings(m.positions, m.canonical_matches).checkpoint())
+
+
 # Copies, corrections and arrival order.
 
+def apply_late_corrections(spark: SparkSession, root: str) -> DataFrame:
+    return corrections.apply_late_corrections(spark, root, new_run_folder(spark, "corrections"))
+
+
 def late_corrections(spark: SparkSession, root: str) -> DataFrame:
     m = Model(spark, root)
     return profiling.late_corrections(m.matches, m.canonical)

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from scorebook.schemas import DOC_KEY
 
 
-
 def _ball() -> Column:
     """The one row of each delivery (no extras entry or wicket beyond the first)."""
     return (F.col("extra_pos") == 0) & (F.col("wicket_pos") == 0)
@@ -31,12 +30,21 @@ def _runs() -> Column:
 def _total() -> Column:
     return F.col("total").cast("bigint")
 
+
+def _bowling_side() -> Column:
+    """The side of a match that isn't batting."""
+    return F.when(F.col("country") == F.col("first_team"), F.col("second_team")).otherwise(F.col("first_team"))
+
+
 # Relative accuracy of the approximate aggregates (rsd for distinct counts,
 # 1/accuracy for percentiles): well inside the 5% and 1% tolerances promised.
 DISTINCT_RSD = 0.01
 PERCENTILE_ACCURACY = 10000
 TOP_INNINGS = 10
 LEADERS = 10
+# A first innings is forecast from its state after this over, by innings before this date.
+FORECAST_OVER = 20
+FORECAST_FROM = "2020-01-01"
 
 
 def team_results_by_season(matches: DataFrame) -> DataFrame:
@@ -219,6 +227,118 @@ def batter_bowler_matchups(positions: DataFrame, matches: DataFrame) -> DataFram
     met = positions.groupBy(*DOC_KEY, "country", "batter", "bowler").agg(
         F.count_if(_ball()).alias("deliveries"), F.sum(F.when(_ball(), _runs())).alias("runs"), F.count_if(out).alias("dismissals"))
     sides = matches.select(*DOC_KEY, "first_team", "second_team")
-    bowling = F.when(F.col("country") == F.col("first_team"), F.col("second_team")).otherwise(F.col("first_team"))
-    return met.join(sides, DOC_KEY).groupBy(F.col("country").alias("batting_team"), "batter", bowling.alias("bowling_team"), "bowler").agg(
+    return met.join(sides, DOC_KEY).groupBy(F.col("country").alias("batting_team"), "batter", _bowling_side().alias("bowling_team"), "bowler").agg(
         F.sum("deliveries").alias("deliveries"), F.coalesce(F.sum("runs"), F.lit(0)).cast("bigint").alias("runs"), F.sum("dismissals").alias("dismissals"))
+
+
+def venue_scoring_profile(matches: DataFrame, innings: DataFrame) -> DataFrame:
+    """What sides score batting first and second at each ground, and which of them wins.
+
+    Counts decided matches with two innings at least; later innings play no part.
+    """
+    def of(n: int, column: str) -> Column:
+        return F.max(F.when(F.col("innings_no") == n, F.col(column)))
+
+    both = innings.where("innings_no <= 2").groupBy(*DOC_KEY).agg(
+        of(1, "runs").alias("first_total"), of(2, "runs").alias("second_total"), of(1, "team").alias("first_side"), of(2, "team").alias("second_side"),
+        F.max("innings_no").alias("innings")).where("innings = 2")
+    return matches.where(F.col("match_result") == "Result Declared").join(both, DOC_KEY).groupBy("venue", "city").agg(
+        F.count("*").alias("matches"), F.avg("first_total").alias("avg_first_total"), F.avg("second_total").alias("avg_second_total"),
+        F.count_if(F.col("winner") == F.col("first_side")).alias("won_batting_first"),
+        F.count_if(F.col("winner") == F.col("second_side")).alias("won_batting_second"))
+
+
+def side_name_usage(matches: DataFrame, players: DataFrame, innings: DataFrame, teams: DataFrame) -> DataFrame:
+    """In how many matches each side name is used, place by place, and whether the team dimension holds it."""
+    def used(place: str, name: Column) -> Column:
+        return F.struct(F.lit(place).alias("place"), name.alias("team_name"))
+
+    winner = F.when(F.col("match_result") == "Result Declared", F.col("winner"))
+    header = matches.select("match_type_number", F.explode(F.array(
+        used("side", F.col("first_team")), used("side", F.col("second_team")), used("toss", F.col("toss_winner")), used("won", winner))).alias("u"))
+    names = header.select("match_type_number", "u.*").unionByName(
+        players.select("match_type_number", F.lit("squad").alias("place"), F.col("country").alias("team_name"))).unionByName(
+        innings.select("match_type_number", F.lit("innings").alias("place"), F.col("team").alias("team_name")))
+    counted = names.where("team_name is not null").distinct().groupBy("team_name").agg(
+        *[F.count_if(F.col("place") == place).alias(f"{column}_matches")
+          for column, place in (("squad", "squad"), ("side", "side"), ("innings", "innings"), ("toss", "toss"), ("won", "won"))])
+    known = teams.select("team_name", F.lit(True).alias("known")).distinct()
+    return counted.join(known, "team_name", "left").withColumn("in_team_dim", F.coalesce("known", F.lit(False))).drop("known")
+
+
+def result_score_mismatches(matches: DataFrame, innings: DataFrame) -> DataFrame:
+    """Matches whose declared result contradicts the runs of their deliveries, a sign of damaged documents.
+
+    ``matches`` also has ``method`` and ``by_runs`` of the outcome. Results by a
+    method are left out: a revised target lets the lower score win. So are super overs.
+    """
+    judged = matches.where(F.col("match_result").isin("Result Declared", "Tie") & F.col("method").isNull())
+    scores = innings.where(~F.col("super_over")).groupBy(*DOC_KEY, "team").agg(F.sum("runs").alias("runs"))
+    header = ["match_type_number", "match_result", "winner", "first_team", "second_team", "by_runs"]
+
+    def runs_of(side: str) -> Column:
+        return F.coalesce(F.sum(F.when(F.col("team") == F.col(side), F.col("runs"))), F.lit(0)).cast("bigint").alias(f"{side}_runs")
+
+    both = judged.join(scores, DOC_KEY, "left").groupBy(*header).agg(runs_of("first_team"), runs_of("second_team"))
+    lead = F.col("first_team_runs") - F.col("second_team_runs")
+    won = F.when(F.col("winner") == F.col("first_team"), lead > 0).when(F.col("winner") == F.col("second_team"), lead < 0).otherwise(F.lit(False))
+    reason = (F.when((F.col("match_result") == "Tie") & (lead != 0), "tie")
+              .when((F.col("match_result") == "Result Declared") & ~won, "winner")
+              .when(F.col("by_runs") != F.abs(lead), "margin"))
+    return both.select("match_type_number", "match_result", "winner", "first_team_runs", "second_team_runs", reason.alias("reason")).where("reason is not null")
+
+
+def player_profiles(positions: DataFrame, matches: DataFrame, players: DataFrame) -> DataFrame:
+    """Matches, batting and bowling totals and averages of every player of every side.
+
+    Deliveries are summed per document first; the sums then meet the matches that
+    name the bowling side.
+    """
+    measures = ("runs", "deliveries_faced", "dismissals", "deliveries_bowled", "runs_conceded", "wickets")
+
+    def event(bowling: bool, name: str, **values: Column) -> Column:
+        return F.struct(F.lit(bowling).alias("bowling"), F.col(name).alias("player_name"),
+                        *[F.coalesce(values.get(m, F.lit(0)), F.lit(0)).cast("bigint").alias(m) for m in measures])
+
+    one = F.lit(1)
+    events = F.array_compact(F.array(
+        F.when(_ball(), event(False, "batter", runs=_runs(), deliveries_faced=one)),
+        F.when(_wicket(), event(False, "player_out", dismissals=one)),
+        F.when(_ball(), event(True, "bowler", runs_conceded=_total(), deliveries_bowled=one)),
+        F.when(_wicket(), event(True, "bowler", wickets=one))))
+    played = positions.select(*DOC_KEY, "country", F.explode(events).alias("e")).select(*DOC_KEY, "country", "e.*")
+    sums = played.groupBy(*DOC_KEY, "country", "bowling", "player_name").agg(*[F.sum(m).alias(m) for m in measures])
+    team = F.when(F.col("bowling"), _bowling_side()).otherwise(F.col("country"))
+    sums = sums.join(matches.select(*DOC_KEY, "first_team", "second_team"), DOC_KEY).select(
+        team.alias("team"), "player_name", F.lit(0).cast("bigint").alias("matches"), *measures)
+    squads = players.select(F.col("country").alias("team"), "player_name", "match_type_number").distinct().select(
+        "team", "player_name", F.lit(1).cast("bigint").alias("matches"), *[F.lit(0).cast("bigint").alias(m) for m in measures])
+    totals = sums.unionByName(squads).where("team is not null and player_name is not null").groupBy("team", "player_name").agg(
+        *[F.sum(m).alias(m) for m in ("matches", *measures)])
+    # Who was only ever dismissed, without a squad, a ball faced or a ball bowled, has no profile.
+    return totals.where("matches + deliveries_faced + deliveries_bowled > 0").select(
+        "team", "player_name", "matches", "runs", "deliveries_faced", "dismissals", F.try_divide("runs", "dismissals").alias("batting_average"),
+        "deliveries_bowled", "runs_conceded", "wickets", F.try_divide("runs_conceded", "wickets").alias("bowling_average"))
+
+
+def first_innings(positions: DataFrame, matches: DataFrame, over: int = FORECAST_OVER) -> DataFrame:
+    """First innings of decided matches that went on after ``over``: their runs up to it and in total."""
+    scored = positions.where((F.col("innings_no") == 1) & _ball()).groupBy(*DOC_KEY).agg(
+        F.max("country").alias("team"), F.coalesce(F.sum(_total()), F.lit(0)).alias("total"), F.max("over").alias("last_over"),
+        F.coalesce(F.sum(F.when(F.col("over") <= over, _total())), F.lit(0)).alias("runs_after_20")).where(F.col("last_over") > over)
+    decided = matches.where((F.col("match_result") == "Result Declared") & F.col("event_date").isNotNull())
+    return decided.select(*DOC_KEY, "match_type_number", "event_date").join(scored, DOC_KEY).drop(*DOC_KEY, "last_over")
+
+
+def innings_total_forecast(innings: DataFrame, since: str = FORECAST_FROM) -> DataFrame:
+    """Forecast the totals of innings from ``since`` on by a line fitted to all earlier ones.
+
+    Without earlier innings there is no forecast; if those all had the same runs
+    at that point, it is their mean total.
+    """
+    start = F.lit(since).cast("date")
+    line = innings.where(F.col("event_date") < start).agg(F.struct(
+        F.regr_slope("total", "runs_after_20").alias("slope"), F.regr_intercept("total", "runs_after_20").alias("base"), F.avg("total").alias("mean"))).scalar()
+    later = innings.where(F.col("event_date") >= start).withColumn("line", line)
+    return later.select("match_type_number", "team", "runs_after_20",
+                        F.coalesce(F.col("line.base") + F.col("line.slope") * F.col("runs_after_20"), F.col("line.mean")).alias("forecast_total"), "total")

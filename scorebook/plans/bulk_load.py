@@ -1,48 +1,50 @@
 """Bulk load: staged files not yet loaded go into the raw table, once each.
 
 A file is skipped when the load history holds its path with its current
-content key, so a changed file loads again and a re-run adds nothing. Each
-load appends raw rows and rejects atomically and then records the files it
-took in (path, content key, records loaded) in the history.
+content key, so a changed file loads again and a re-run adds nothing. Raw
+rows, rejects and the history's new entries are published in one commit: a
+load that stops halfway has loaded nothing, and the next one takes the same files.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from scorebook.schemas import RAW_SCHEMA
-from scorebook.session import checkpoint_root
+from scorebook.schemas import LOAD_HISTORY_SCHEMA, RAW_SCHEMA
+from scorebook.session import checkpoint_root, new_run_folder
 from scorebook.sources import stage as stage_source
 from scorebook.sources import tables
 
 
-def bulk_load(stage: DataFrame, history: DataFrame, target: str, prefix: str = stage_source.MATCH_PREFIX) -> int:
-    """Load ``stage`` into the raw table under ``target``; returns the raw rows appended.
+def pending_files(stage: DataFrame, history: DataFrame, prefix: str = stage_source.MATCH_PREFIX) -> DataFrame:
+    """Match files that the history lacks with their current content.
 
-    ``history`` is the load history before this load; the entries of this load
-    are appended to ``<target>/load_history``.
+    Paths are found first and written down. A usual load has few of them, so Spark
+    sends the paths to the files and doesn't shuffle any content.
     """
     spark = stage.sparkSession
-    pending = stage_source.files_to_load(stage_source.match_files(stage, prefix), history)
-    # Parsed once and checkpointed: raw rows, rejects and history entries all read it.
+    files = stage_source.match_files(stage, prefix)
+    folder = new_run_folder(spark, "pending-files")
+    stage_source.unloaded_files(files, history).select("path").write.parquet(folder)
+    return files.join(spark.read.parquet(folder), "path", "left_semi")
+
+
+def bulk_load(stage: DataFrame, history: DataFrame, target: str, prefix: str = stage_source.MATCH_PREFIX) -> None:
+    """Load what neither ``history`` nor an earlier load into ``target`` has taken in."""
+    spark = stage.sparkSession
+    pending = pending_files(stage, history.unionByName(load_history(spark, target)), prefix)
+    # Parsed once for both raw rows and rejects.
     checkpoint_root(spark)
-    classified = stage_source.classify_records(pending).checkpoint(eager=True)
-    raw, rejects = stage_source.loadable(classified), stage_source.rejected(classified)
-    loaded_at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    # Every pending file has an entry, also one without records, such as an empty array.
-    taken = classified.groupBy(F.col("path").alias("taken_path")).agg(F.count_if(F.col("reason").isNull()).alias("row_count"))
-    entries = (pending.select(F.col("path").alias("file_name"), F.md5("content").alias("content_key"))
-               .join(taken, F.col("file_name") == F.col("taken_path"), "left")
-               .select("file_name", "content_key", F.coalesce("row_count", F.lit(0)).alias("row_count"),
-                       F.lit(loaded_at).cast("timestamp_ntz").alias("loaded_ts")))
-    appended = tables.append_atomically(raw, f"{target}/match_raw_table")
-    tables.append_atomically(rejects, f"{target}/load_rejects")
-    tables.append_atomically(entries, f"{target}/load_history")
-    return appended
+    records = stage_source.classify_records(pending).checkpoint()
+    tables.append_together({
+        "match_raw_table": stage_source.loadable(records), "load_rejects": stage_source.rejected(records),
+        "load_history": stage_source.load_entries(pending)}, target)
 
 
 def raw_table(spark: SparkSession, target: str) -> DataFrame:
-    return tables.read_appended(spark, f"{target}/match_raw_table", RAW_SCHEMA)
+    return tables.read_together(spark, target, "match_raw_table", RAW_SCHEMA)
+
+
+def load_history(spark: SparkSession, target: str) -> DataFrame:
+    """What the loads into ``target`` have taken in."""
+    return tables.read_together(spark, target, "load_history", LOAD_HISTORY_SCHEMA)

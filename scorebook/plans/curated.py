@@ -8,15 +8,18 @@ the small lineage columns.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scorebook.functions.text import capitalize_first, null_if_tokens, variant_long, variant_text
 from scorebook.schemas import DOC_KEY, LINEAGE
 
 
-def match_detail(raw: DataFrame) -> DataFrame:
-    """One typed row per raw record: stage, dates, teams, result, margin and toss."""
+def match_detail(raw: DataFrame, also: tuple[Column, ...] = ()) -> DataFrame:
+    """One typed row per raw record: stage, dates, teams, result, margin and toss.
+
+    ``also`` names further columns, taken from ``info``.
+    """
     info = F.col("info")
     event_date = variant_text(info, "$.dates[0]").cast("date")
     winner = variant_text(info, "$.outcome.winner")
@@ -62,6 +65,7 @@ def match_detail(raw: DataFrame) -> DataFrame:
         variant_text(info, "$.toss.winner").alias("toss_winner"),
         capitalize_first(variant_text(info, "$.toss.decision")).alias("toss_decision"),
         *LINEAGE,
+        *also,
     )
 
 
@@ -234,6 +238,20 @@ def canonical_rows(matches: DataFrame) -> DataFrame:
     return matches.where(F.col("match_type_number").isNotNull()).groupBy("match_type_number").agg(row).select("row.*")
 
 
+def current_rows(matches: DataFrame) -> DataFrame:
+    """The curated match row of each match's latest version.
+
+    Records with equal content and record number are one version, which the
+    earliest of them stands for. So a copy of an old version that is sent again
+    after a correction doesn't undo it.
+    """
+    order = F.struct("stg_modified_ts", "stg_file_name", "stg_file_row_number", "stg_file_hashkey")
+    numbered = matches.where(F.col("match_type_number").isNotNull())
+    versions = numbered.groupBy("match_type_number", "stg_file_hashkey", "stg_file_row_number").agg(
+        F.min_by(F.struct(*matches.columns), order).alias("row")).select("row.*")
+    return versions.groupBy("match_type_number").agg(F.max_by(F.struct(*matches.columns), order).alias("row")).select("row.*")
+
+
 def canonical_only(rows: DataFrame, canonical: DataFrame) -> DataFrame:
     """Rows (raw or curated) that come from a canonical document."""
     return rows.join(canonical.select(*DOC_KEY), DOC_KEY, "left_semi")

@@ -179,6 +179,22 @@ def load_rejects(files: DataFrame) -> DataFrame:
     return rejected(classify_records(files))
 
 
+def _is_loadable(doc: Column) -> Column:
+    parts = [F.try_variant_get(doc, f"$.{name}", _OBJECT_PROBE) for name in ("meta", "info")]
+    return parts[0].isNotNull() & parts[1].isNotNull() & F.try_variant_get(doc, "$.innings", "array<variant>").isNotNull()
+
+
+def load_entries(files: DataFrame) -> DataFrame:
+    """The load history's row for every file: path, content key, loadable records (0 if none) and the time now, in UTC.
+
+    Each file is judged within its own row, so this works for a stream as well.
+    """
+    scanned = scan_files(files)
+    now = F.to_utc_timestamp(F.current_timestamp(), F.current_timezone()).cast("timestamp_ntz")
+    return scanned.select(F.col("path").alias("file_name"), "content_key",
+                          F.size(F.filter(_record_array(scanned), _is_loadable)).cast("bigint").alias("row_count"), now.alias("loaded_ts"))
+
+
 def unloaded_files(files: DataFrame, history: DataFrame) -> DataFrame:
     """Files whose (path, content key) pair has no row in the load history."""
     keyed = files.select("path", F.md5("content").alias("content_key"), "modified_ts")
@@ -187,7 +203,7 @@ def unloaded_files(files: DataFrame, history: DataFrame) -> DataFrame:
 
 
 def files_to_load(files: DataFrame, history: DataFrame) -> DataFrame:
-    """Stage rows of ``files`` not yet loaded with their current content."""
+    """Stage rows of ``files``, a stream or a table, not yet loaded with their current content."""
     loaded = history.select(F.col("file_name").alias("path"), F.col("content_key").alias("_key"))
     keyed = files.withColumn("_key", F.md5("content"))
     return keyed.join(loaded, ["path", "_key"], "left_anti").drop("_key")

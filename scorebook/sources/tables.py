@@ -68,6 +68,22 @@ def append_atomically(df: DataFrame, path: str, skip_empty: bool = True, check=N
     return rows
 
 
+def append_together(parts: dict[str, DataFrame], folder: str) -> None:
+    """Append to several tables under ``folder`` in one commit: readers see all of them grow, or none."""
+    spark = next(iter(parts.values())).sparkSession
+    staging = staging_folder(folder)
+    for name, rows in parts.items():
+        rows.write.parquet(f"{staging}/{name}")
+    _rename(spark, staging, f"{folder.rstrip('/')}/commit-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}")
+
+
+def read_together(spark: SparkSession, folder: str, name: str, schema: T.StructType) -> DataFrame:
+    """All rows that ``append_together`` committed to a table (none yet: no rows)."""
+    pattern = f"{folder.rstrip('/')}/commit-*/{name}"
+    fs, p = _fs(spark, pattern)
+    return spark.read.schema(schema).parquet(pattern) if fs.globStatus(p) else spark.createDataFrame([], schema)
+
+
 def write_checked(df: DataFrame, path: str, check=None) -> int:
     """Write ``df`` as the table at ``path`` only if ``check`` accepts the written rows.
 

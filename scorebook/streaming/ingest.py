@@ -3,8 +3,8 @@
 The stage is read as a file stream, so each staged file is processed once per
 checkpoint; files already recorded in the prior load history with their
 current content are skipped by a stream-static anti join. Raw rows go to a
-Parquet file sink (exactly-once through its commit log) and rejects to their
-own sink with their own checkpoint.
+Parquet file sink (exactly-once through its commit log), rejects and load
+history entries to sinks with checkpoints of their own.
 """
 
 from __future__ import annotations
@@ -61,6 +61,10 @@ def reject_rows(files: DataFrame, history: DataFrame) -> DataFrame:
     return stage_source.load_rejects(new_files(files, history))
 
 
+def history_rows(files: DataFrame, history: DataFrame) -> DataFrame:
+    return stage_source.load_entries(new_files(files, history))
+
+
 def start_parquet_sink(df: DataFrame, path: str, checkpoint: str, available_now: bool = True,
                        interval: str = DEFAULT_INTERVAL, name: str | None = None) -> StreamingQuery:
     """Append ``df`` to the Parquet table at ``path``; once over what is there, or on a schedule."""

@@ -30,7 +30,7 @@ from scorebook.plans import curated, dimensions, facts
 from scorebook.plans.full_build import bounds_check
 from scorebook.schemas import (
     DATE_DIM_COLUMNS, DATE_DIM_LENGTHS, DELIVERY_FACT_COLUMNS, DELIVERY_FACT_LENGTHS, DOC_KEY, LINEAGE, MATCH_FACT_COLUMNS, MATCH_FACT_DIGITS,
-    RAW_SCHEMA, REJECT_SCHEMA, REQUIRED_COLUMNS,
+    LOAD_HISTORY_SCHEMA, RAW_SCHEMA, REJECT_SCHEMA, REQUIRED_COLUMNS,
 )
 from scorebook.sources import tables, warehouse
 from scorebook.streaming import feeds, ingest
@@ -95,6 +95,7 @@ class IncrementalRefresh:
         return {
             "match_raw_table": RAW_SCHEMA,
             "load_rejects": REJECT_SCHEMA,
+            "load_history": LOAD_HISTORY_SCHEMA,
             "match_detail_clean": _schema_of(s, curated.match_detail),
             "player_clean_tbl": _schema_of(s, curated.players),
             "delivery_clean_tbl": _schema_of(s, curated.deliveries),
@@ -138,15 +139,16 @@ class IncrementalRefresh:
     def step_raw(self) -> None:
         files = ingest.stage_table_stream(self.spark, self.root, self.stage_pattern)
         history = warehouse.read_load_history(self.spark, self.root)
-        queries = [
-            ingest.start_parquet_sink(ingest.raw_rows(files, history), self.table_path("match_raw_table"),
-                                      self.checkpoint("match_raw_table"), self.available_now),
-            ingest.start_parquet_sink(ingest.reject_rows(files, history), self.table_path("load_rejects"),
-                                      self.checkpoint("load_rejects"), self.available_now),
-        ]
+        parts = {"match_raw_table": ingest.raw_rows, "load_rejects": ingest.reject_rows, "load_history": ingest.history_rows}
+        queries = [ingest.start_parquet_sink(rows(files, history), self.table_path(name), self.checkpoint(name), self.available_now)
+                   for name, rows in parts.items()]
         for q in queries:
             ingest.run_to_completion(q)
 
+    def load_history(self) -> DataFrame:
+        """The prior load history and what this job has loaded; a bulk load given it takes no file again."""
+        return warehouse.read_load_history(self.spark, self.root).unionByName(self.read("load_history"))
+
     # Step 2: curated consumers.
     def step_curated(self) -> None:
         consumers = {

@@ -3,8 +3,10 @@
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from scorebook import jobs
+from scorebook.plans import analytics
 from scorebook.sources import warehouse
 from tests import python_model as pm
 
@@ -131,6 +133,97 @@ def test_batter_bowler_matchups(spark, case):
     assert rows(jobs.batter_bowler_matchups(spark, root)) == Counter((*k, *v) for k, v in met.items())
 
 
+def innings_runs(doc):
+    """(side, super over, runs) of every innings."""
+    return [(pm.text(pm.get(i, "team")), bool(pm.get(i, "super_over")),
+             sum(number(pm.get(ball, "runs", "total")) for over in pm.get(i, "overs") or [] for ball in pm.get(over, "deliveries") or []))
+            for i in doc["innings"]]
+
+
+def test_venue_scoring_profile(spark, case):
+    root, docs = case
+    grounds = defaultdict(list)
+    for doc, _ in docs:
+        winner, innings = pm.text(pm.get(doc, "info", "outcome", "winner")), innings_runs(doc)
+        if winner and len(innings) >= 2:
+            (a, _, first), (b, _, second) = innings[:2]
+            grounds[pm.text(pm.get(doc, "info", "venue")), pm.text(pm.get(doc, "info", "city"))].append((first, second, winner == a, winner == b))
+    expected = {k: (len(v), sum(x[0] for x in v) / len(v), sum(x[1] for x in v) / len(v), sum(x[2] for x in v), sum(x[3] for x in v)) for k, v in grounds.items()}
+    found = {tuple(r)[:2]: tuple(r)[2:] for r in jobs.venue_scoring_profile(spark, root).collect()}
+    assert found.keys() == expected.keys() and all(found[k] == pytest.approx(v) for k, v in expected.items())
+
+
+def test_side_name_usage(spark, case):
+    root, docs = case
+    used = defaultdict(lambda: [0] * 5)
+    for doc, _ in docs:
+        info = doc["info"]
+        squads = {side for side, names in (info.get("players") or {}).items() if names}
+        places = (squads, {pm.text(t) for t in info.get("teams") or []}, {side for side, _, _ in innings_runs(doc)},
+                  {pm.text(pm.get(info, "toss", "winner"))}, {pm.text(pm.get(info, "outcome", "winner"))})
+        for place, names in enumerate(places):
+            for name in names - {None}:
+                used[name][place] += 1
+    teams = {r.team_name for r in jobs.team_dim(spark, root).collect()}
+    assert rows(jobs.side_name_usage(spark, root)) == Counter((k, *v, k in teams) for k, v in used.items())
+
+
+def test_result_score_mismatches(spark, case):
+    root, docs = case
+    expected = {}
+    for doc, _ in docs:
+        outcome = pm.get(doc, "info", "outcome") or {}
+        winner, tie = pm.text(outcome.get("winner")), outcome.get("result") == "tie"
+        if pm.text(outcome.get("method")) or not (winner or tie):
+            continue
+        sides = [pm.text(pm.get(doc, "info", "teams", i)) for i in (0, 1)]
+        a, b = (sum(runs for team, extra, runs in innings_runs(doc) if team == side and not extra) for side in sides)
+        by = pm.text(pm.get(outcome, "by", "runs"))
+        won = {sides[1]: b > a, sides[0]: a > b}.get(winner, False)
+        reason = "tie" if not winner and a != b else "winner" if winner and not won else "margin" if by and int(by) != abs(a - b) else None
+        if reason:
+            expected[pm.get(doc, "info", "match_type_number")] = (a, b, reason)
+    found = {r.match_type_number: (r.first_team_runs, r.second_team_runs, r.reason) for r in jobs.result_score_mismatches(spark, root).collect()}
+    assert found == expected
+
+
+def test_player_profiles(spark, case):
+    root, docs = case
+    totals = defaultdict(lambda: [0] * 7)  # matches, runs, faced, dismissals, bowled, conceded, wickets
+    for doc, _ in docs:
+        for side, names in (doc["info"].get("players") or {}).items():
+            for name in {pm.text(n) for n in names}:
+                totals[side, name][0] += 1
+    for _, _, side, info, _, ball in balls(docs):
+        first, second = (pm.text(pm.get(info, "teams", i)) for i in (0, 1))
+        events = [(side, pm.text(ball["batter"]), {1: number(pm.get(ball, "runs", "batter")), 2: 1}),
+                  (second if side == first else first, pm.text(ball["bowler"]), {4: 1, 5: number(pm.get(ball, "runs", "total")), 6: len(wickets(ball))}),
+                  *((side, pm.text(w["player_out"]), {3: 1}) for w in wickets(ball))]
+        for team, name, more in events:
+            for i, n in more.items():
+                totals[team, name][i] += n
+    expected = {k: v for k, v in totals.items() if None not in k and v[0] + v[2] + v[4]}
+    found = {(r.team, r.player_name): r for r in jobs.player_profiles(spark, root).collect()}
+    assert found.keys() == expected.keys()
+    for k, (matches, runs, faced, out, bowled, conceded, taken) in expected.items():
+        r = found[k]
+        assert (r.matches, r.runs, r.deliveries_faced, r.dismissals, r.deliveries_bowled, r.runs_conceded, r.wickets) == (matches, runs, faced, out, bowled, conceded, taken)
+        assert r.batting_average == (runs / out if out else None) and r.bowling_average == (conceded / taken if taken else None)
+
+
+def test_innings_total_forecast(spark):
+    """Made-up innings whose totals are twice their runs after 20 overs, and ten more."""
+    learnt = [(i, f"201{i}-05-01", "A", 2 * r + 10, r) for i, r in enumerate((50, 80, 110))]
+    later = [(10, "2021-05-01", "B", 300, 90), (11, "2020-01-01", None, 0, 0)]
+
+    def forecast(rows):
+        table = spark.createDataFrame(rows, "match_type_number long, event_date string, team string, total long, runs_after_20 long")
+        return {r.match_type_number: r.forecast_total for r in analytics.innings_total_forecast(table.withColumn("event_date", F.to_date("event_date"))).collect()}
+    assert forecast(learnt + later) == pytest.approx({10: 190, 11: 10})
+    assert forecast(later) == {10: None, 11: None}
+    assert forecast(learnt[:1] + later) == {10: 110, 11: 110}
+
+
 def test_backdated_matches(spark, case):
     root, docs = case
     arrived = [(pm.get(doc, "info", "match_type_number"), pm.text(pm.get(doc, "info", "dates", 0)), ts) for doc, ts in docs]

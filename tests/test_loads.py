@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from scorebook import jobs
 from scorebook.functions.json import accept_duplicate_keys, parse_single_json
+from scorebook.plans import bulk_load, curated
 from scorebook.plans.full_build import full_refresh
-from scorebook.sources import tables
+from scorebook.sources import stage, tables, warehouse
+from scorebook.streaming.refresh import IncrementalRefresh
 
 
 def _as_part_files(spark, data_dir, scratch):
@@ -56,3 +58,40 @@ def test_a_refused_write_leaves_the_old_table(spark, scratch):
     with pytest.raises(ValueError, match="refused"):
         tables.write_checked(spark.range(5), path, refuse)
     assert spark.read.parquet(path).count() == 3
+
+
+def test_a_stopped_bulk_load_is_repeated_once(spark, data_dir, scratch, monkeypatch):
+    root = f"{data_dir}/odd"
+    files, history = warehouse.read_stage(spark, root), warehouse.read_load_history(spark, root)
+
+    def stop(*_):
+        raise OSError("stopped")
+    with monkeypatch.context() as broken, pytest.raises(OSError, match="stopped"):
+        broken.setattr(tables, "_rename", stop)
+        bulk_load.bulk_load(files, history, scratch)
+    assert bulk_load.raw_table(spark, scratch).isEmpty() and bulk_load.load_history(spark, scratch).isEmpty()
+    for _ in range(2):
+        bulk_load.bulk_load(files, history, scratch)
+        assert bulk_load.raw_table(spark, scratch).count() == jobs.bulk_load_raw(spark, root).count()
+
+
+def test_both_loads_write_the_same_history(spark, data_dir, scratch):
+    root = f"{data_dir}/odd"
+    columns = ("file_name", "content_key", "row_count")
+    expected = sorted(map(tuple, jobs.updated_load_history(spark, root).select(*columns).collect()))
+    refresh = IncrementalRefresh(spark, root, f"{scratch}/state")
+    refresh.run(through="raw")
+    assert sorted(map(tuple, refresh.load_history().select(*columns).collect())) == expected
+    files = warehouse.read_stage(spark, root)
+    assert stage.unloaded_files(stage.match_files(files), refresh.load_history()).isEmpty()
+    bulk_load.bulk_load(files, refresh.load_history(), f"{scratch}/bulk")
+    assert bulk_load.raw_table(spark, f"{scratch}/bulk").isEmpty()
+    per_file = {r.stg_file_name: r["count"] for r in refresh.read("match_raw_table").groupBy("stg_file_name").count().collect()}
+    assert {r.file_name: r.row_count for r in refresh.read("load_history").collect() if r.row_count} == per_file
+
+
+def test_a_copy_of_an_old_version_undoes_no_correction(spark):
+    """Made-up arrivals: match 1 is corrected and its first version sent again; match 2 comes twice."""
+    rows = [(1, "a", 1, "old", 1), (1, "b", 1, "new", 2), (1, "c", 1, "old", 3), (2, "d", 1, "same", 1), (2, "e", 1, "same", 2), (None, "f", 1, "x", 9)]
+    matches = spark.createDataFrame(rows, "match_type_number long, stg_file_name string, stg_file_row_number long, stg_file_hashkey string, stg_modified_ts int")
+    assert {(r.match_type_number, r.stg_file_name) for r in curated.current_rows(matches).collect()} == {(1, "b"), (2, "d")}
