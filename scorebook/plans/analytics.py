@@ -322,23 +322,33 @@ def player_profiles(positions: DataFrame, matches: DataFrame, players: DataFrame
 
 
 def first_innings(positions: DataFrame, matches: DataFrame, over: int = FORECAST_OVER) -> DataFrame:
-    """First innings of decided matches that went on after ``over``: their runs up to it and in total."""
-    scored = positions.where((F.col("innings_no") == 1) & _ball()).groupBy(*DOC_KEY).agg(
-        F.max("country").alias("team"), F.coalesce(F.sum(_total()), F.lit(0)).alias("total"), F.max("over").alias("last_over"),
-        F.coalesce(F.sum(F.when(F.col("over") <= over, _total())), F.lit(0)).alias("runs_after_20")).where(F.col("last_over") > over)
+    """First innings of decided matches that went on after ``over``: runs and wickets up to it, and the total."""
+    total = F.when(_ball(), _total())
+    scored = positions.where(F.col("innings_no") == 1).groupBy(*DOC_KEY).agg(
+        F.max("country").alias("team"), F.coalesce(F.sum(total), F.lit(0)).alias("total"), F.max("over").alias("last_over"),
+        F.coalesce(F.sum(F.when(F.col("over") <= over, total)), F.lit(0)).alias("runs_after_20"),
+        F.count_if(_wicket() & (F.col("over") <= over)).alias("wickets_after_20")).where(F.col("last_over") > over)
     decided = matches.where((F.col("match_result") == "Result Declared") & F.col("event_date").isNotNull())
     return decided.select(*DOC_KEY, "match_type_number", "event_date").join(scored, DOC_KEY).drop(*DOC_KEY, "last_over")
 
 
 def innings_total_forecast(innings: DataFrame, since: str = FORECAST_FROM) -> DataFrame:
-    """Forecast the totals of innings from ``since`` on by a line fitted to all earlier ones.
+    """Forecast the totals of innings from ``since`` on by their runs and wickets so far.
 
-    Without earlier innings there is no forecast; if those all had the same runs
-    at that point, it is their mean total.
+    A plane of least squares through all earlier innings gives the forecast. If
+    those don't vary in both measures it is a line by runs, else their mean
+    total; without earlier innings there is no forecast.
     """
+    runs, wickets = "runs_after_20", "wickets_after_20"
+    spread_r, spread_w, both = F.var_pop(runs), F.var_pop(wickets), F.covar_pop(runs, wickets)
+    total_r, total_w = F.covar_pop("total", runs), F.covar_pop("total", wickets)
+    apart = spread_r * spread_w - both * both
+    plane = F.when(apart > 1e-9 * spread_r * spread_w, F.struct(
+        ((total_r * spread_w - total_w * both) / apart).alias("run"), ((total_w * spread_r - total_r * both) / apart).alias("wicket")))
+    line = F.struct(F.coalesce(F.regr_slope("total", runs), F.lit(0.0)).alias("run"), F.lit(0.0).alias("wicket"))
     start = F.lit(since).cast("date")
-    line = innings.where(F.col("event_date") < start).agg(F.struct(
-        F.regr_slope("total", "runs_after_20").alias("slope"), F.regr_intercept("total", "runs_after_20").alias("base"), F.avg("total").alias("mean"))).scalar()
-    later = innings.where(F.col("event_date") >= start).withColumn("line", line)
-    return later.select("match_type_number", "team", "runs_after_20",
-                        F.coalesce(F.col("line.base") + F.col("line.slope") * F.col("runs_after_20"), F.col("line.mean")).alias("forecast_total"), "total")
+    learnt = innings.where(F.col("event_date") < start).agg(F.struct(
+        F.coalesce(plane, line).alias("by"), F.avg("total").alias("total"), F.avg(runs).alias("runs"), F.avg(wickets).alias("wickets"))).scalar()
+    forecast = (F.col("m.total") + F.col("m.by.run") * (F.col(runs) - F.col("m.runs")) + F.col("m.by.wicket") * (F.col(wickets) - F.col("m.wickets")))
+    return innings.where(F.col("event_date") >= start).withColumn("m", learnt).select(
+        "match_type_number", "team", runs, forecast.alias("forecast_total"), "total")

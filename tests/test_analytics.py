@@ -212,16 +212,17 @@ def test_player_profiles(spark, case):
 
 
 def test_innings_total_forecast(spark):
-    """Made-up innings whose totals are twice their runs after 20 overs, and ten more."""
-    learnt = [(i, f"201{i}-05-01", "A", 2 * r + 10, r) for i, r in enumerate((50, 80, 110))]
-    later = [(10, "2021-05-01", "B", 300, 90), (11, "2020-01-01", None, 0, 0)]
+    """Made-up innings whose totals are twice their runs after 20 overs, and ten more, less five for each wicket."""
+    learnt = [(i, f"201{i}-05-01", "A", 2 * r + 10 - 5 * w, r, w) for i, (r, w) in enumerate([(50, 1), (80, 0), (110, 4), (70, 2)])]
+    later = [(10, "2021-05-01", "B", 300, 90, 2), (11, "2020-01-01", None, 0, 0, 0)]
 
     def forecast(rows):
-        table = spark.createDataFrame(rows, "match_type_number long, event_date string, team string, total long, runs_after_20 long")
+        table = spark.createDataFrame(rows, "match_type_number long, event_date string, team string, total long, runs_after_20 long, wickets_after_20 long")
         return {r.match_type_number: r.forecast_total for r in analytics.innings_total_forecast(table.withColumn("event_date", F.to_date("event_date"))).collect()}
-    assert forecast(learnt + later) == pytest.approx({10: 190, 11: 10})
+    assert forecast(learnt + later) == pytest.approx({10: 180, 11: 10})
+    assert forecast([(*r[:5], 1) for r in learnt[:2]] + later) == pytest.approx({10: 170 + 10 * 65 / 30, 11: 105 - 50 * 65 / 30})
     assert forecast(later) == {10: None, 11: None}
-    assert forecast(learnt[:1] + later) == {10: 110, 11: 110}
+    assert forecast(learnt[:1] + later) == {10: 105, 11: 105}
 
 
 def test_backdated_matches(spark, case):
