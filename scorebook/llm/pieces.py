@@ -59,6 +59,8 @@ class PrefixEncoder:
                 self.parts[piece] = halves
                 automaton.add_word(piece, piece)
         automaton.make_automaton()
+        self._right_edges = {piece: self._edge(piece, 1) for piece in self.parts}
+        self._left_edges = {piece: self._edge(piece, 0) for piece in self.parts}
         self._pieces_ending = automaton.iter
         self._agreed: dict[tuple[str, str], bool] = {}
         self._words: dict[str, tuple[int, ...]] = {}
@@ -73,33 +75,32 @@ class PrefixEncoder:
             symbols[at:at + 2] = [symbols[at] + symbols[at + 1]]
         return symbols[0], symbols[1]
 
+    def _edge(self, piece: str, side: int) -> tuple[tuple[str, ...], tuple[float, ...]]:
+        """The pieces that stand at one edge while ``piece`` takes shape, smallest first, and when each grows into the next."""
+        edge = [piece]
+        while edge[-1] in self.parts:
+            edge.append(self.parts[edge[-1]][side])
+        edge.reverse()
+        return tuple(edge), (*(self.ranks[p] for p in edge[1:]), _NEVER)
+
     def _compatible(self, left: str, right: str) -> bool:
         """Whether no merge joins the end of ``left`` with the start of ``right`` while both take shape."""
-        known = self._agreed.get((left, right))
-        if known is not None:
-            return known
-        # At the border stand ever larger pieces: the right edges of left, the left edges of right.
-        ranks, parts = self.ranks, self.parts
-        before, after = [left], [right]
-        while before[-1] in parts:
-            before.append(parts[before[-1]][1])
-        while after[-1] in parts:
-            after.append(parts[after[-1]][0])
-        a, b, agreed = before.pop(), after.pop(), True
+        before, grows_before = self._right_edges.get(left) or self._edge(left, 1)
+        after, grows_after = self._left_edges.get(right) or self._edge(right, 0)
+        i = j = 0
         while True:
-            across = ranks.get(a + b)
-            grow_a = ranks[before[-1]] if before else _NEVER
-            grow_b = ranks[after[-1]] if after else _NEVER
+            across = self.ranks.get(before[i] + after[j])
             # Of equal merges the leftmost comes first.
-            if across is not None and across < grow_a and across <= grow_b:
+            if across is not None and across < grows_before[i] and across <= grows_after[j]:
                 agreed = False
                 break
-            if not before and not after:
+            if grows_before[i] == grows_after[j] == _NEVER:
+                agreed = True
                 break
-            if grow_a <= grow_b:
-                a = before.pop()
+            if grows_before[i] <= grows_after[j]:
+                i += 1
             else:
-                b = after.pop()
+                j += 1
         if len(self._agreed) >= _REMEMBERED:
             self._agreed.clear()
         self._agreed[left, right] = agreed
@@ -109,16 +110,19 @@ class PrefixEncoder:
         if word in self.parts:
             return (self.ids[word],)
         last = list(word)  # by position, the last piece of the text up to there
-        agreed = self._agreed
+        agreed = self._agreed.get
+        found = -1
         for end, piece in self._pieces_ending(word):
-            if len(last[end]) > 1:
+            if end == found:
                 continue
             start = end - len(piece)
             if start >= 0:
-                pair = (last[start], piece)
-                if not (agreed[pair] if pair in agreed else self._compatible(*pair)):
+                before = last[start]
+                fits = agreed((before, piece))
+                if not (self._compatible(before, piece) if fits is None else fits):
                     continue
             last[end] = piece
+            found = end
         out: list[int] = []
         at = len(word) - 1
         while at >= 0:
@@ -129,7 +133,8 @@ class PrefixEncoder:
             else:
                 out.append(known)
             at -= len(piece)
-        return tuple(reversed(out))
+        out.reverse()
+        return tuple(out)
 
     def _remember(self, key: str, word: str) -> tuple[int, ...]:
         """The ids of a word that isn't among the newest ones; words in use outlive the change of generations."""
