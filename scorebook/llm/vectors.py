@@ -14,10 +14,10 @@ from scorebook.llm.groups import components, forest
 from scorebook.session import checkpoint_root
 
 SAMPLE = 20_000
-CELL = 1_000
+CELL = 6_000
 MOST_CELLS = 1_024
-MARGIN = 0.1
-_BLOCK = 2_048
+_BLOCK = 8_192
+_SLICE = 512  # rows of a block that are multiplied at a time
 _ROUNDS = 10
 
 
@@ -34,6 +34,11 @@ def spherical_cells(sample: np.ndarray, cells: int) -> np.ndarray:
     return centres
 
 
+def widest_gap(threshold: float) -> float:
+    """How far the nearer of two linked vectors can lie from the border between their cells, with room for rounding."""
+    return math.sqrt(max(2 - 2 * threshold, 0)) / 2 + 1e-6
+
+
 def _unit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Unit vectors; null where a vector is null, zero, or holds a null or non-finite component."""
     for batch in batches:
@@ -71,25 +76,27 @@ def _assigner(centres: np.ndarray, margin: float):
 
 def _linker(threshold: float, cells: int):
     def link(table: pa.Table) -> pa.Table:
-        """Compare two blocks of one cell, or one with itself: links and a smaller connected node per vector."""
+        """Compare a block of a cell's residents with another block or itself: links and a smaller connected node per vector."""
         cell, first, second = (table.column(c)[0].as_py() for c in ("cell", "first", "second"))
         block = table.column("block").to_numpy()
         rows = np.flatnonzero(block == first), np.flatnonzero(block == second)
         vectors, node, copies, home = _matrix(table.column("v")), *(table.column(c).to_numpy() for c in ("node", "copies", "home"))
-        a, b = np.nonzero(vectors[rows[0]] @ vectors[rows[1]].T >= threshold)
-        a, b = rows[0][a], rows[1][b]
-        keep = a < b if first == second else np.ones(len(a), bool)
-        # A pair counts in the home cell of one of its vectors, and once where both homes hold it.
-        keep &= (home[a] == cell) | (home[b] == cell)
-        a, b = a[keep], b[keep]
         held = table.column("cells").combine_chunks()
         member = np.zeros((len(node), cells), bool)
         member[np.repeat(np.arange(len(node)), held.value_lengths().to_numpy()), held.flatten().to_numpy()] = True
-        resident, visitor = np.where(home[a] == cell, a, b), np.where(home[a] == cell, b, a)
-        once = ~((home[visitor] < cell) & member[resident, home[visitor]])
-        a, b = a[once], b[once]
-        links = np.bincount(a, copies[b], len(node)) + np.bincount(b, copies[a], len(node))
-        child, root = forest(node[a], node[b])
+        others = vectors[rows[1]].T
+        links = np.zeros(len(node))
+        trees = [(node[:0], node[:0])]
+        for at in range(0, len(rows[0]), _SLICE):
+            some = rows[0][at:at + _SLICE]
+            a, b = np.nonzero(vectors[some] @ others >= threshold)
+            a, b = some[a], rows[1][b]
+            # Where both homes hold the pair, it counts in the first of them.
+            keep = a < b if first == second else (home[b] >= cell) | ~member[a, home[b]]
+            a, b = a[keep], b[keep]
+            links += np.bincount(a, copies[b], len(node)) + np.bincount(b, copies[a], len(node))
+            trees.append(forest(node[a], node[b]))
+        child, root = forest(*(np.concatenate(side) for side in zip(*trees, strict=True)))
         linked = np.flatnonzero(links)
         return pa.table({"node": np.concatenate([node[linked], child]), "links": np.concatenate([links[linked].astype(np.int64), np.zeros(len(child), np.int64)]),
                          "root": np.concatenate([node[linked], root])})
@@ -97,7 +104,7 @@ def _linker(threshold: float, cells: int):
 
 
 def near_duplicate_vectors(vectors: DataFrame, id_column: str = "vec_id", vector: str = "embedding", threshold: float = 0.9,
-                           margin: float = MARGIN, cell_size: int = CELL, sample: int = SAMPLE) -> DataFrame:
+                           margin: float | None = None, cell_size: int = CELL, sample: int = SAMPLE) -> DataFrame:
     """Links between all vectors with a cosine of ``threshold`` or more, in double precision.
 
     Returns one row per input row: the id, ``n_links`` (other rows linked
@@ -107,18 +114,18 @@ def near_duplicate_vectors(vectors: DataFrame, id_column: str = "vec_id", vector
     Spherical k-means on at most about ``sample`` vectors, picked by hash, sets
     the cells; every vector is compared. Each has a home cell and also visits the
     cells whose border is at most ``margin`` away. Linked vectors are at most
-    sqrt(2 - 2 * threshold) apart, so a margin of half that finds every link
-    without exception (0.224 for 0.9) at a multiple of the work; the default
-    misses a link only if the difference of the two points almost straight across
-    a border.
+    sqrt(2 - 2 * threshold) apart, so one of them lies within half that of the
+    border between their cells. That is the default, which finds every link; a
+    smaller margin saves work but misses some.
 
     Null and zero vectors and those with null or non-finite components link with
     nothing, nor do rows without an id or with another length than most vectors.
     Equal vectors are compared once and counted each. A cell of any size is
-    compared in blocks, each pair of them in its own task.
+    compared in blocks, each block of its residents with every block in its own task.
     """
     spark = vectors.sparkSession
     checkpoint_root(spark)
+    margin = widest_gap(threshold) if margin is None else margin
     rows = (vectors.select(F.col(id_column).alias("id"), F.col(vector).alias("v"))
             .mapInArrow(_unit, f"id {vectors.schema[id_column].dataType.simpleString()}, v array<double>"))
     lengths = rows.where("v is not null").groupBy(F.size("v").alias("n")).count().orderBy(F.desc("count"), "n").first()
@@ -134,10 +141,14 @@ def near_duplicate_vectors(vectors: DataFrame, id_column: str = "vec_id", vector
 
     placed = distinct.select("node", "v", "copies").mapInArrow(
         _assigner(centres, margin), "node long, v array<double>, copies long, home int, cells array<int>").checkpoint()
-    visits = placed.withColumn("cell", F.explode("cells"))
-    blocks = visits.groupBy("cell").agg(F.ceil(F.count("*") / _BLOCK).cast("int").alias("blocks"))
-    dealt = (visits.join(blocks, "cell").withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
-             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    # A cell's residents fill its first blocks and its visitors the others; only pairs with a resident are compared.
+    visits = placed.withColumn("cell", F.explode("cells")).withColumn("resident", F.col("home") == F.col("cell"))
+    blocks = visits.groupBy("cell").agg(*[F.ceil(F.count(F.when(c, 1)) / _BLOCK).cast("int").alias(n) for c, n in ((F.col("resident"), "own"), (~F.col("resident"), "guests"))])
+    own = F.pmod(F.xxhash64("node"), F.col("own")).cast("int")
+    guest = (F.col("own") + F.pmod(F.xxhash64("node"), F.col("guests"))).cast("int")
+    met = F.col("own") + F.when(F.col("resident"), F.col("guests")).otherwise(0)
+    dealt = (visits.join(blocks, "cell").where("own > 0").withColumn("block", F.when(F.col("resident"), own).otherwise(guest))
+             .withColumn("other", F.explode(F.sequence(F.lit(0), met - 1)))
              .select("cell", F.least("block", "other").alias("first"), F.greatest("block", "other").alias("second"), "block", "node", "v", "copies", "home", "cells"))
     found = dealt.groupBy("cell", "first", "second").applyInArrow(_linker(threshold, len(centres)), "node long, links long, root long").checkpoint()
 

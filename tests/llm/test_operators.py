@@ -82,6 +82,14 @@ def test_linked_vectors(spark):
     assert found[30 + 30].component_id == 0 and found[90].component_id == 0 and found[95].kept
 
 
+def test_links_across_cell_borders_are_found_by_default(spark):
+    rng = np.random.default_rng(2)
+    unit = rng.normal(size=(300, 3))
+    unit /= np.linalg.norm(unit, axis=1)[:, None]
+    out = vectors.near_duplicate_vectors(spark.createDataFrame(list(enumerate(unit.tolist())), "vec_id long, embedding array<double>"), cell_size=20)
+    assert [r.n_links for r in out.orderBy("vec_id").collect()] == (((unit @ unit.T) >= 0.9).sum(axis=1) - 1).tolist()
+
+
 def test_mix_fills_targets(spark, docs):
     sized = mixing.mix_sizes(docs)
     plan = mixing.plan_mix(sized, mixing.cyclic_weights(sized))
