@@ -13,6 +13,7 @@ Shorter templates are met by each of their shingles.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 from functools import reduce
 
@@ -61,6 +62,16 @@ def _runs(tokens: list[str]) -> list[tuple[str, ...]]:
     return [tuple(tokens[i:i + WORDS]) for i in range(len(tokens) - WORDS + 1)]
 
 
+def _placed(here: list[tuple[str, ...]], runs: list[tuple[str, ...]]) -> tuple[int, list[int]]:
+    """Where a template most likely begins among the shingles, and those that it meets, each at the nearest place."""
+    at: dict[tuple[str, ...], list[int]] = {}
+    for i, run in enumerate(here):
+        at.setdefault(run, []).append(i)
+    shifts = Counter(i - offset for offset, run in enumerate(runs) for i in at.get(run, ()))
+    begin = max(shifts, key=lambda shift: (shifts[shift], -shift), default=0)
+    return begin, sorted({min(at[run], key=lambda i: abs(i - offset - begin)) for offset, run in enumerate(runs) if run in at})
+
+
 class _Index:
     """Where the keys of template windows, and the shingles of short templates, occur."""
 
@@ -69,21 +80,24 @@ class _Index:
         words = words_of(pa.array([text for _, text in templates], pa.string()), _SPLITTER)
         hashes, first = shingles_of(words, WORDS)
         self.runs = [_runs(_word_texts(words, a, b)) for a, b in zip(words.first, words.first[1:], strict=False)]
-        singles: list[tuple[int, int, int]] = []
-        banded: list[list[tuple[int, int, int]]] = [[] for _ in range(_BANDS)]
+        self.hashes = [np.unique(hashes[a:b]) for a, b in zip(first, first[1:], strict=False)]
+        singles: list[tuple[np.ndarray, int]] = []
+        banded: list[list[tuple[np.ndarray, int]]] = [[] for _ in range(_BANDS)]
         for t, runs in enumerate(self.runs):
             own = hashes[first[t]:first[t + 1]]
             if len(runs) < _LONG:
-                singles += [(int(h), t, at) for at, h in enumerate(own)]
+                singles.append((own, t))
             else:
                 for band, keys in enumerate(_bands(own, 1)):
-                    banded[band] += [(int(h), t, at) for at, h in enumerate(keys)]
+                    banded[band].append((keys, t))
         self.singles, self.banded = self._sorted(singles), [self._sorted(b) for b in banded]
 
     @staticmethod
-    def _sorted(entries: list[tuple[int, int, int]]) -> tuple[np.ndarray, np.ndarray]:
-        entries.sort()
-        return np.array([e[0] for e in entries], np.uint64), np.array([e[1:] for e in entries], np.int64).reshape(-1, 2)
+    def _sorted(entries: list[tuple[np.ndarray, int]]) -> tuple[np.ndarray, np.ndarray]:
+        keys = np.concatenate([np.zeros(0, np.uint64), *(k for k, _ in entries)])
+        places = np.concatenate([np.zeros((0, 2), np.int64), *(np.stack([np.full(len(k), t), np.arange(len(k))], axis=1) for k, t in entries)])
+        order = np.argsort(keys, kind="stable")
+        return keys[order], places[order]
 
     @staticmethod
     def _meet(keys: np.ndarray, table: tuple[np.ndarray, np.ndarray], stride: int) -> Iterator[tuple[int, int, int]]:
@@ -110,12 +124,13 @@ def _scanner(templates: list[tuple[str, str]]):
             words = words_of(batch.column("text"), _SPLITTER)
             hashes, first = shingles_of(words, WORDS)
             places = sorted((t, at - offset, at) for t, at, offset in index.candidates(hashes))
-            rows: list[tuple[int, str, float, int, int, str]] = []
+            found: list[tuple[int, int, float, int, list[int]]] = []  # text, minus shingles met, minus share, template, places met
             done: tuple[int, int, int] = (-1, -1, -1)  # the last match: template, text, end
+            failed: tuple[int, int, int] = (-1, -1, -1)  # the last stretch without a match: template, text, start
             for template, start, at in places:
                 doc = int(np.searchsorted(first, at, "right")) - 1
                 shingles = first[doc + 1] - first[doc]
-                if words.first[doc + 1] - words.first[doc] < WORDS:
+                if words.first[doc + 1] - words.first[doc] < WORDS or failed == (template, doc, start):
                     continue
                 runs = index.runs[template]
                 slack = len(runs) // 4
@@ -125,19 +140,39 @@ def _scanner(templates: list[tuple[str, str]]):
                         continue
                     low = max(low, done[2])
                 high = min(start + len(runs) + slack - first[doc], shingles)
+                known = index.hashes[template]
+                # Equal shingles have equal hashes, so most stretches are ruled out without reading their words.
+                if len(np.intersect1d(hashes[first[doc] + low:first[doc] + high], known)) < LEAST * len(known):
+                    failed = (template, doc, start)
+                    continue
                 word = words.first[doc] + low
                 here = _runs(_word_texts(words, word, words.first[doc] + high + WORDS - 1))
+                begin, hits = _placed(here, runs)
+                if low + begin != start - first[doc]:
+                    # A repeated passage led here; look again from where the template really begins.
+                    low, high = max(low + begin - slack, done[2] if done[:2] == (template, doc) else 0, 0), min(low + begin + len(runs) + slack, shingles)
+                    word = words.first[doc] + low
+                    here = _runs(_word_texts(words, word, words.first[doc] + high + WORDS - 1))
+                    hits = _placed(here, runs)[1]
                 wanted = set(runs)
-                hits = [i for i, run in enumerate(here) if run in wanted]
-                share = len({here[i] for i in hits}) / len(wanted)
-                if share < LEAST:
+                met = len({here[i] for i in hits})
+                if met < LEAST * len(wanted):
+                    failed = (template, doc, start)
                     continue
-                a, b = word + hits[0], word + hits[-1] + WORDS - 1
+                found.append((doc, -met, -met / len(wanted), template, [int(word) + i for i in hits]))
+                done = (template, doc, low + hits[-1] + 1)
+            rows: list[tuple[int, str, float, int, int, str]] = []
+            taken: set[int] = set()
+            for doc, _, share, template, hits in sorted(found):
+                # A place belongs to the template that meets most of it.
+                if 2 * sum(i in taken for i in hits) > len(hits):
+                    continue
+                taken.update(hits)
+                a, b = hits[0], hits[-1] + WORDS
                 text = words.data[words.bounds[doc]:words.starts[a]]
                 begin = int(((text & 0xC0) != 0x80).sum())
-                match = words.text(a, b)
-                rows.append((doc, index.names[template], share, begin, begin + len(match), match))
-                done = (template, doc, low + hits[-1] + 1)
+                match = words.text(a, b - 1)
+                rows.append((doc, index.names[template], -share, begin, begin + len(match), match))
             columns = list(zip(*rows, strict=True)) or [[]] * 6
             types = (pa.string(), pa.float64(), pa.int64(), pa.int64(), pa.string())
             yield pa.record_batch([batch.column("id").take(pa.array(columns[0], pa.int64())), *(pa.array(c, t) for c, t in zip(columns[1:], types, strict=True))],
@@ -152,7 +187,9 @@ def scan_licenses(docs: DataFrame, templates: list[tuple[str, str]] | None = Non
     points. Words are runs of letters and digits in lower case, so punctuation and
     line breaks don't matter. Templates (name, text) need five words at least.
     Texts without a match, null and empty ones among them, have no row; repeated
-    rows have theirs each. Places where one template matches don't overlap.
+    rows have theirs each. Where several templates fit one place, the one with the
+    most shingles there is reported. Lists of over 200,000 words are looked for in
+    parts, each of which reports its own best.
     """
     templates = TEMPLATES if templates is None else templates
     short = [t for _, t in templates if len("".join(c if c.isalnum() or ord(c) > 127 else " " for c in t).split()) < WORDS]

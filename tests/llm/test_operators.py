@@ -9,7 +9,7 @@ import sentencepiece
 import xxhash
 from pyspark.sql import functions as F
 
-from scorebook.llm import class_model, fingerprints, languages, licenses, mixing, pieces, quality, simhash, url_filters, vectors
+from scorebook.llm import class_model, fingerprints, languages, license_templates, licenses, mixing, pieces, quality, simhash, url_filters, vectors
 
 DOCS = "doc_id long, text string, lang string, source string, score int"
 
@@ -142,6 +142,22 @@ def test_licenses(spark):
     assert all(rows[r.doc_id - 1][1][r.start:r.end] == r.match for r in found)
 
 
+def test_whole_licenses_and_close_notices_get_their_own_name(spark):
+    agpl = ("This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published "
+            "by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.")
+    texts = [("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."), ("AGPL-3.0-or-later", agpl),
+             ("GPL-2.0-or-later", agpl.replace("Affero ", "").replace("version 3", "version 2")),
+             *[(name, text) for name, text in license_templates.TEMPLATES if len(text.split()) > 100]]
+    assert {"AGPL-3.0", "GPL-3.0", "LGPL-2.1", "CC0-1.0", "Unlicense", "BSD-2-Clause", "BSD-3-Clause"} <= {name for name, _ in texts}
+    found = licenses.scan_licenses(spark.createDataFrame([(i, f"before {t} after") for i, (_, t) in enumerate(texts)], "doc_id long, text string")).collect()
+    # Some texts end with a notice to copy, so the longest match is the text itself.
+    longest = {r.doc_id: r.license for r in sorted(found, key=lambda r: r.end - r.start)}
+    assert [longest.get(i) for i in range(len(texts))] == [name for name, _ in texts]
+    assert sum(r.doc_id < 3 for r in found) == 3
+    twice = spark.createDataFrame([(1, 2 * (dict(texts)["MIT"] + "\n"))], "doc_id long, text string")
+    assert [r.license for r in licenses.scan_licenses(twice).collect()] == ["MIT", "MIT"]
+
+
 def test_url_filters(spark):
     rules = spark.createDataFrame([("com", "/", "allow"), ("a.com", "/x", "block"), ("www.a.com", "/x", "allow"), (None, "/", "block")], "host string, path string, verdict string")
     urls = ["http://A.com/xy?q", "https://www.a.com/x", "http://b.a.com/", "http://a.com", "http://ba.com/x", "a.com/x", None, "", "http://a.com/xy?q"]
