@@ -1,10 +1,11 @@
 """Language-model scores from Brown word classes.
 
 The probability of a word is that of its class after the class before it, times
-that of the word within its class. Classes come from exchange clustering: each
-unit moves to the class where the neighbouring classes are predicted best, round
-after round. Units are the most frequent words, and for all other words their
-last bytes, so every word has a class and the table of neighbours has a fixed size.
+that of the word within its class. Classes come from exchange clustering:
+each word moves to the class where the neighbouring classes are predicted best,
+round after round. The first classes are those of the most frequent words and of
+the last bytes of all others; from there every training word moves by its own
+neighbours. A word unseen in training takes the usual class of its last bytes.
 
 Counts cover all training texts. The counts of the most frequent words go along
 with the scoring tasks, up to a fixed number; all other words meet theirs in a join.
@@ -28,6 +29,7 @@ FREQUENT = 1 << 18
 UNIT_WORDS = 1_024
 ENDINGS = 512
 _ROUNDS = 12
+_MOVES = 3  # rounds in which all words move at once
 _HELD = 4_000_000
 _PRIOR = 5.0
 _END = np.uint64(0)  # the hash that stands for the end of a text
@@ -110,9 +112,93 @@ def exchange_classes(pairs: np.ndarray, classes: int, rounds: int = _ROUNDS) ->
     return of
 
 
+def _f(x: np.ndarray) -> np.ndarray:
+    return x * np.log(np.maximum(x, 1.0))
+
+
+def best_classes(table: np.ndarray, own: np.ndarray, word: np.ndarray, side: np.ndarray, n: np.ndarray) -> np.ndarray:
+    """The class where each word adds most to the likelihood of the table of class pairs.
+
+    Entries (word, side, n) are sorted by word. Side c is class c after the word,
+    side K + c class c before it, and side 2K the word itself.
+    """
+    k, m, each = len(table), len(own), np.arange(len(own))
+    seen = np.zeros((m, 2 * k + 1))
+    seen[word, side] = n
+    after, before, itself = seen[:, :k], seen[:, k:2 * k], seen[:, 2 * k:]
+    gain = np.zeros((m, k))
+    for part, cells in ((side < k, table.T), ((side >= k) & (side < 2 * k), table)):
+        w, c, count = word[part], side[part] % k, n[part].astype(float)
+        if not len(w):
+            continue
+        there = cells[c]
+        there[np.arange(len(w)), own[w]] -= count
+        added = _f(there + count[:, None]) - _f(there)
+        added[np.arange(len(w)), c] = 0
+        starts = np.flatnonzero(np.diff(w, prepend=-1))
+        gain[w[starts]] += np.add.reduceat(added, starts)
+    follow, precede = after.sum(axis=1, keepdims=True) + itself, before.sum(axis=1, keepdims=True) + itself
+    for total, mine, sign in ((np.diagonal(table), after + before + itself, 1), (table.sum(axis=1), follow, -1), (table.sum(axis=0), precede, -1)):
+        mine = np.broadcast_to(mine, (m, k))
+        rest = np.tile(total.astype(float), (m, 1))
+        rest[each, own] -= mine[each, own]
+        gain += sign * (_f(rest + mine) - _f(rest))
+    gain[each, own] += 1e-6
+    return gain.argmax(axis=1)
+
+
+def _entries(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Own class by word, then word, side and count of all entries."""
+    sides, counts = batch.column("sides"), batch.column("counts")
+    word = np.repeat(np.arange(len(batch)), sides.value_lengths().to_numpy(zero_copy_only=False))
+    return batch.column("class").to_numpy(), word, sides.flatten().to_numpy(), counts.flatten().to_numpy()
+
+
+def exchange_all(pairs: DataFrame, start: DataFrame, classes: int, rounds: int = _MOVES) -> tuple[DataFrame, np.ndarray]:
+    """Move every word between classes: (word, class), and how often one class follows another.
+
+    ``pairs`` (before, after, n) counts neighbouring words, ``start`` (word, class)
+    has all of them. Words move at once in each round; rounds end early when the
+    likelihood no longer rises, and the best classes count.
+    """
+    def tables(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(classes * classes)
+        for batch in batches:
+            own, word, side, n = _entries(batch)
+            follows = np.where(side == 2 * classes, own[word], side)
+            ahead = (side < classes) | (side == 2 * classes)
+            total += np.bincount(own[word][ahead] * classes + follows[ahead], n[ahead], len(total))
+        yield pa.record_batch([pa.array(np.arange(len(total), dtype=np.int32)), pa.array(total.astype(np.int64))], ["cell", "n"])
+
+    best, best_table, highest, now = start, None, -np.inf, start
+    for left in range(rounds, -1, -1):
+        others = pairs.where("before <> after")
+        sides = [others.join(now.select(F.col("word").alias(near), "class"), near).groupBy(F.col(far).alias("word"), (F.col("class") + shift).alias("side")).agg(F.sum("n").alias("n"))
+                 for near, far, shift in (("after", "before", 0), ("before", "after", classes))]
+        sides.append(pairs.where("before = after").select(F.col("before").alias("word"), F.lit(2 * classes).alias("side"), "n"))
+        met = sides[0].unionByName(sides[1]).unionByName(sides[2]).groupBy("word").agg(F.collect_list(F.struct("side", "n")).alias("met"))
+        told = stored(met.join(now, "word").select("word", "class", F.col("met.side").alias("sides"), F.col("met.n").alias("counts")), "neighbour-classes")
+        cells = told.mapInArrow(tables, "cell int, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
+        table = np.zeros(classes * classes)
+        table[cells.column("cell").to_numpy()] = cells.column("n").to_numpy()
+        table = table.reshape(classes, classes)
+        likelihood = _f(table).sum() - _f(table.sum(axis=0)).sum() - _f(table.sum(axis=1)).sum()
+        if likelihood <= highest:
+            break
+        best, best_table, highest = now, table, likelihood
+        if left:
+            def move(batches: Iterator[pa.RecordBatch], table: np.ndarray = table) -> Iterator[pa.RecordBatch]:
+                for batch in batches:
+                    for at in range(0, len(batch), 2_000):
+                        part = batch.slice(at, 2_000)
+                        yield pa.record_batch([part.column("word"), pa.array(best_classes(table, *_entries(part)).astype(np.int32))], ["word", "class"])
+            now = stored(told.mapInArrow(move, "word long, class int"), "word-classes")
+    return best, best_table
+
+
 @dataclass(frozen=True)
 class ClassModel:
-    """Counts of all training words (word, ending, n) and what tasks need of them."""
+    """Counts and classes of all training words (word, n, class) and what tasks need of them."""
 
     vocabulary: DataFrame
     tokens: int
@@ -120,8 +206,9 @@ class ClassModel:
     discount: float
     frequent: np.ndarray
     frequent_counts: np.ndarray
-    unit_words: np.ndarray
-    class_of_unit: np.ndarray
+    frequent_classes: np.ndarray
+    class_of_ending: np.ndarray
+    end_class: int
     log_after: np.ndarray
     class_tokens: np.ndarray
     class_types: np.ndarray
@@ -168,8 +255,7 @@ def learn_classes(texts: DataFrame, text: str = "text", classes: int = CLASSES,
         if held > frequent:
             break
         lowest = row.level
-    top = vocabulary.where(level >= lowest).toPandas().sort_values(["n", "word"], ascending=[False, True])
-    top_words, top_counts = top["word"].to_numpy(np.int64).view(np.uint64), top["n"].to_numpy(np.int64)
+    top = vocabulary.where(level >= lowest).select("word", "n").toPandas().sort_values(["n", "word"], ascending=[False, True])
     named = top[top["word"] != 0].head(UNIT_WORDS)
     unit_words = np.sort(named["word"].to_numpy(np.int64).view(np.uint64))
     units = 1 + len(unit_words) + ENDINGS
@@ -188,22 +274,42 @@ def learn_classes(texts: DataFrame, text: str = "text", classes: int = CLASSES,
     pairs = pairs.reshape(units, units)
     class_of = exchange_classes(pairs, classes)
 
-    member = np.eye(classes)[class_of]
-    table = member.T @ pairs @ member
+    def first_classes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            unit = _units(batch.column("word").to_numpy().view(np.uint64), batch.column("ending").to_numpy(), unit_words)
+            yield pa.record_batch([batch.column("word"), pa.array(class_of[unit].astype(np.int32))], ["word", "class"])
+
+    def word_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        both = np.dtype([("before", np.int64), ("after", np.int64)])
+
+        def codes(column: pa.Array) -> np.ndarray:
+            after = _tokens(column)[0].view(np.int64)
+            out = np.empty(len(after), both)
+            out["before"], out["after"] = np.concatenate([[0], after[:-1]])[:len(after)], after
+            return out
+        return _grouped(batches, codes, lambda c, n: pa.record_batch([pa.array(c["before"]), pa.array(c["after"]), pa.array(n)], ["before", "after", "n"]))
+
+    neighbouring = stored(rows.mapInArrow(word_pairs, "before long, after long, n long").groupBy("before", "after").agg(F.sum("n").alias("n")), "word-pairs")
+    moved, table = exchange_all(neighbouring, stored(vocabulary.select("word", "ending").mapInArrow(first_classes, "word long, class int"), "word-classes"), classes)
+    table = np.zeros((classes, classes)) if table is None else table
+    vocabulary = stored(vocabulary.join(moved, "word"), "classed-vocabulary")
+
     class_tokens = table.sum(axis=0)
     overall = (class_tokens + 0.5) / (class_tokens + 0.5).sum()
     log_after = np.log10((table + _PRIOR * overall) / (table.sum(axis=1, keepdims=True) + _PRIOR))
-    unit_types = np.zeros(units, np.int64)
-    unit_types[:1 + len(unit_words)] = 1
-    np.add.at(unit_types, by_ending["ending"].to_numpy() + 1 + len(unit_words), by_ending["types"].to_numpy())
-    # Words that are units themselves, and the end, don't count for their ending.
-    np.add.at(unit_types, named["ending"].to_numpy() + 1 + len(unit_words), -1)
-    if tokens:
-        unit_types[1 + len(unit_words)] -= 1
+    # At most one row per ending and class.
+    spread = vocabulary.groupBy("ending", "class").count().toPandas()
+    types_of = np.zeros((ENDINGS, classes), np.int64)
+    types_of[spread["ending"].to_numpy(np.int64), spread["class"].to_numpy(np.int64)] = spread["count"].to_numpy(np.int64)
+    class_types = types_of.sum(axis=0)
+    class_of_ending = np.where(types_of.any(axis=1), types_of.argmax(axis=1), class_types.argmax())
     discount = once / (once + 2 * twice) if once and twice else 0.5
+    held_words = vocabulary.where((level >= lowest) | (F.col("word") == 0)).select("word", "n", "class").toPandas()
+    top_words = held_words["word"].to_numpy(np.int64).view(np.uint64)
     order = np.argsort(top_words)
-    return ClassModel(vocabulary, tokens, types, discount, top_words[order], top_counts[order], unit_words, class_of, log_after,
-                      class_tokens, np.bincount(class_of, unit_types, classes))
+    top_classes = held_words["class"].to_numpy(np.int64)[order]
+    return ClassModel(vocabulary.select("word", "n", "class"), tokens, types, discount, top_words[order], held_words["n"].to_numpy(np.int64)[order], top_classes,
+                      class_of_ending, int(top_classes[0]) if len(order) else 0, log_after, class_tokens, class_types)
 
 
 def score_texts(docs: DataFrame, model: ClassModel, id_column: str = "doc_id", text: str = "text") -> DataFrame:
@@ -215,49 +321,62 @@ def score_texts(docs: DataFrame, model: ClassModel, id_column: str = "doc_id", t
     ``base_score`` is that of single words with half a count added to each. A null
     text counts as empty. Repeated rows are scored one by one.
     """
-    local = {k: getattr(model, k) for k in ("tokens", "types", "discount", "frequent", "frequent_counts", "unit_words", "class_of_unit", "log_after", "class_tokens", "class_types")}
+    local = {k: getattr(model, k) for k in ("tokens", "types", "discount", "frequent", "frequent_counts", "frequent_classes", "class_of_ending", "end_class", "log_after", "class_tokens", "class_types")}
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         m = ClassModel(None, **local)
-        # Within a class without room, an unknown word counts half a time.
-        room = np.maximum(m.discount * m.class_types, 0.5)
         inside = np.log10(np.maximum(m.class_tokens, 1.0))
         for batch in text_slices(batches, "text"):
             hashes, endings, first = _tokens(batch.column("text"))
-            cls = m.class_of_unit[_units(hashes, endings, m.unit_words)]
-            before = np.concatenate([[m.class_of_unit[0]], cls[:-1]])[:len(cls)]
             at = np.minimum(np.searchsorted(m.frequent, hashes), max(0, len(m.frequent) - 1))
             known = m.frequent[at] == hashes if len(m.frequent) else np.zeros(len(hashes), bool)
             counts = np.where(known, m.frequent_counts[at] if len(m.frequent) else 0, 0)
-            by_class = m.log_after[before, cls] - inside[cls]
-            by_class[known] += np.log10(counts[known] - m.discount)
+            cls = np.where(known, m.frequent_classes[at] if len(m.frequent) else 0, m.class_of_ending[endings])
+            before = np.concatenate([[m.end_class], cls[:-1]])[:len(cls)]
+            before_known = np.concatenate([[True], known[:-1]])[:len(cls)]
+            settled = known & before_known
+            by_class = np.where(settled, m.log_after[before, cls], 0.0)
+            by_class[known] += np.log10(counts[known] - m.discount) - inside[cls[known]]
             doc = np.repeat(np.arange(len(batch)), np.diff(first))
-            rare = np.flatnonzero(~known)
-            keys = batch.column("row_id").to_numpy()
-            n = len(batch)
+            keys, n = batch.column("row_id").to_numpy(), len(batch)
             sums = [np.bincount(doc, w, n) for w in (np.where(known, m.base(counts), 0.0), by_class)]
-            blank = np.zeros(len(rare))
+            # Pairs with a word whose class isn't at hand; a known word gets a key that meets nothing.
+            open_ = np.flatnonzero(~settled)
+            blank, owner = np.zeros(len(open_)), keys[doc[open_]]
+            words = hashes.view(np.int64)
+            earlier = np.concatenate([[0], words[:-1]])[:len(words)]
+            column = lambda own, rest: pa.array(np.concatenate([own, rest]))
             yield pa.record_batch([
-                pa.concat_arrays([batch.column("id"), pa.nulls(len(rare), batch.column("id").type)]),
-                pa.array(np.concatenate([keys, keys[doc[rare]]])), pa.array(np.concatenate([~keys, hashes[rare].view(np.int64)])),
-                pa.array(np.concatenate([np.diff(first), blank.astype(np.int64)])), pa.array(np.concatenate([np.bincount(doc, known, n).astype(np.int64), blank.astype(np.int64)])),
-                pa.array(np.concatenate([sums[0], blank])), pa.array(np.concatenate([sums[1], blank])),
-                pa.array(np.concatenate([np.zeros(n), np.log10(room[cls[rare]])]))],
-                ["id", "row_id", "word", "n_tokens", "n_known", "base_score", "score", "log_room"])
+                pa.concat_arrays([batch.column("id"), pa.nulls(len(open_), batch.column("id").type)]), column(keys, owner),
+                column(~keys, np.where(known[open_], ~owner, words[open_])), column(~keys, np.where(before_known[open_], ~owner, earlier[open_])),
+                column(np.zeros(n, np.int32), cls[open_].astype(np.int32)), column(np.zeros(n, np.int32), before[open_].astype(np.int32)),
+                column(np.zeros(n, bool), ~known[open_]), column(np.diff(first).astype(np.int64), blank.astype(np.int64)),
+                column(np.bincount(doc, known, n).astype(np.int64), blank.astype(np.int64)), column(sums[0], blank), column(sums[1], blank)],
+                ["id", "row_id", "word", "earlier", "class", "earlier_class", "rare", "n_tokens", "n_known", "base_score", "score"])
 
     # The row number is taken from the scan, so a repeated task gives the same one.
     rows = docs.select(F.col(id_column).alias("id"), F.col(text).alias("text"), F.monotonically_increasing_id().alias("row_id"))
     kind = docs.schema[id_column].dataType.simpleString()
-    parts = rows.mapInArrow(score, f"id {kind}, row_id long, word long, n_tokens long, n_known long, base_score double, score double, log_room double")
-    # Rows with tokens are the texts' own; the others are single words that still need their count.
-    found = parts.join(model.vocabulary.select(F.col("word").alias("known_word"), "n"), F.col("word") == F.col("known_word"), "left")
-    single = F.col("n_tokens") == 0
+    parts = rows.mapInArrow(score, f"id {kind}, row_id long, word long, earlier long, class int, earlier_class int, rare boolean, "
+                                   "n_tokens long, n_known long, base_score double, score double")
+    # Rows with tokens are the texts' own; the others are pairs of words that still need a class or a count.
+    own = model.vocabulary.select(F.col("word").alias("known_word"), "n", F.col("class").alias("known_class"))
+    left = model.vocabulary.select(F.col("word").alias("known_earlier"), F.col("class").alias("known_earlier_class"))
+    found = (parts.join(own, F.col("word") == F.col("known_word"), "left").join(left, F.col("earlier") == F.col("known_earlier"), "left")
+             .withColumn("class", F.coalesce("known_class", "class")).withColumn("earlier_class", F.coalesce("known_earlier_class", "earlier_class")))
+    single, rare = F.col("n_tokens") == 0, F.col("rare")
     count = F.coalesce("n", F.lit(0))
     base = F.log10((count + 0.5) / (model.tokens + 0.5 * (model.types + 1)))
+    of_class = lambda values, at: F.element_at(F.lit(np.asarray(values, float).ravel()), at + 1)
+    inside = of_class(np.log10(np.maximum(model.class_tokens, 1.0)), F.col("class"))
+    # Within a class without room, an unknown word counts half a time.
+    room = of_class(np.log10(np.maximum(model.discount * model.class_types, 0.5)), F.col("class"))
+    after = of_class(model.log_after, F.col("earlier_class") * len(model.log_after) + F.col("class"))
+    within = F.when(rare, F.when(count > 0, F.log10(count - model.discount)).otherwise(room) - inside).otherwise(0.0)
     summed = found.groupBy("row_id").agg(
         F.max("id").alias("id"),
-        F.sum("n_tokens").alias("n_tokens"), F.sum(F.when(single & (count > 0), 1).otherwise(F.col("n_known"))).alias("n_known"),
-        F.sum(F.when(single, base).otherwise(F.col("base_score"))).alias("base_score"),
-        F.sum(F.when(single, F.when(count > 0, F.log10(count - model.discount)).otherwise(F.col("log_room"))).otherwise(F.col("score"))).alias("score"))
+        F.sum("n_tokens").alias("n_tokens"), F.sum(F.when(rare & (count > 0), 1).otherwise(F.col("n_known"))).alias("n_known"),
+        F.sum(F.when(rare, base).otherwise(F.col("base_score"))).alias("base_score"),
+        F.sum(F.when(single, after + within).otherwise(F.col("score"))).alias("score"))
     return summed.select(F.col("id").alias(id_column), "n_tokens", "n_known", "base_score", "score",
                          F.pow(F.lit(10.0), -F.col("score") / F.col("n_tokens")).alias("perplexity"))

@@ -2,8 +2,10 @@
 
 import os
 import random
+from dataclasses import replace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 import xxhash
@@ -132,6 +134,22 @@ def test_class_probabilities(docs):
     assert len(rows) == docs.count() and all(r.n_known == r.n_tokens for r in rows)
     assert sum(r.score for r in rows) > sum(r.base_score for r in rows)
     assert np.allclose((10 ** model.log_after).sum(axis=1), 1) and model.tokens == sum(r.n_tokens for r in rows)
+    few = {k: getattr(model, k)[:5] for k in ("frequent", "frequent_counts", "frequent_classes")}
+    joined = class_model.score_texts(docs, replace(model, **few)).collect()
+    key = lambda r: (r.doc_id, r.n_tokens)
+    assert np.allclose([r[2:] for r in sorted(rows, key=key)], [r[2:] for r in sorted(joined, key=key)])
+
+
+def test_every_training_word_is_clustered_by_its_neighbours(spark, monkeypatch):
+    monkeypatch.setattr(class_model, "UNIT_WORDS", 4)
+    rng = random.Random(7)
+    # Made-up words: the two kinds take turns and share all their endings.
+    texts = [" ".join(f"{kind}{rng.randrange(40)}xyz" for _ in range(30) for kind in "ab") for _ in range(60)]
+    model = class_model.learn_classes(spark.createDataFrame([(t,) for t in texts], "text string"), classes=3, frequent=10)
+    of = {r["word"]: r["class"] for r in model.vocabulary.collect()}
+    hashes = {kind: class_model._tokens(pa.array([" ".join(f"{kind}{i}xyz" for i in range(40))]))[0][:-1].view(np.int64) for kind in "ab"}
+    first, second = ({of[h] for h in hashes[kind].tolist()} for kind in "ab")
+    assert not first & second
 
 
 def test_licenses(spark):
