@@ -26,10 +26,11 @@ def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def documents_in_a_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that resemble no language, and name the language where it was missing.
+    """Drop texts without letters, and name the language where it was missing.
 
     Languages are learnt from the documents that name theirs. If none does, nothing
-    can be told apart and every document stays.
+    can be told apart and every document stays. A text in a language that no
+    document names stays too, under the most similar one if its own is missing.
     """
     prototypes = languages.learn_prototypes(docs)
     if not prototypes:
