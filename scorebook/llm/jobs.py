@@ -10,10 +10,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scorebook.llm import class_model, languages, licenses, mixing, pieces, quality, simhash, vectors
+from scorebook.llm import centroids, class_model, languages, licenses, mixing, packing, pieces, quality, simhash, vectors
 
 #: File name of the byte-pair model in the tokenizer folder.
 PIECE_MODEL = "piece_bpe_32k.model"
+#: File name of the byte-pair ranks in the tokenizer folder.
+BYTE_RANKS = "byte_bpe_50k.tiktoken"
 _LANGUAGE_FOLDS = 4
 _LANGUAGE_HELD_OUT = 2
 _MODEL_FOLDS = 5
@@ -85,3 +87,16 @@ def document_likelihoods(spark: SparkSession, root: str) -> DataFrame:
     model = class_model.learn_classes(docs.where(~held_out))
     return class_model.score_texts(docs, model).select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score", "perplexity")
+
+
+def clustered_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The cluster of every embedding, with a digest of its final centroid."""
+    found = centroids.cluster_vectors(spark.read.parquet(f"{root}/embeddings.parquet"))
+    return found.withColumn("centroid_sha256", F.sha2(F.array_join("centroid", ","), 256)).drop("centroid")
+
+
+def packed_documents(spark: SparkSession, root: str, tokenizers: str | None = None) -> DataFrame:
+    """Where every document's ids lie in the training sequences, with a checksum of each piece."""
+    ranks = pieces.read_model(os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], BYTE_RANKS))
+    packed = packing.pack_documents(_documents(spark, root), ranks)
+    return packed.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
