@@ -18,7 +18,6 @@ from scorebook.schemas import DOC_KEY, LINEAGE
 from scorebook.session import checkpoint_root, new_run_folder
 from scorebook.sources import stage as stage_source
 from scorebook.sources import tables, warehouse
-from scorebook.streaming import feeds, ingest
 from scorebook.streaming.refresh import IncrementalRefresh
 
 
@@ -65,7 +64,9 @@ def unloaded_files(spark: SparkSession, root: str) -> DataFrame:
 def updated_load_history(spark: SparkSession, root: str) -> DataFrame:
     """The load history as it stands after loading every file that it lacks."""
     history = warehouse.read_load_history(spark, root)
-    return history.unionByName(stage_source.load_entries(bulk_load.pending_files(warehouse.read_stage(spark, root), history)))
+    target = new_run_folder(spark, "bulk-load")
+    bulk_load.bulk_load(warehouse.read_stage(spark, root), history, target)
+    return history.unionByName(bulk_load.load_history(spark, target))
 
 
 def raw_sample_preview(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
@@ -387,13 +388,12 @@ def raw_change_feed(spark: SparkSession, root: str) -> DataFrame:
     """Each curated consumer's own feed over the raw table: the raw rows it read."""
     r = _refresh(spark, root)
     r.run(through="raw")
-    for consumer in feeds.CONSUMERS:
-        seen = feeds.raw_feed(spark, r.table_path("match_raw_table")).select(
-            F.lit(consumer).alias("consumer"), "stg_file_name", "stg_file_row_number")
-        ingest.run_to_completion(ingest.start_parquet_sink(
-            seen, r.table_path(f"feed_{consumer}"), r.checkpoint(f"feed_{consumer}")))
-    frames = [spark.read.parquet(r.table_path(f"feed_{c}")) for c in feeds.CONSUMERS]
-    return frames[0].unionByName(frames[1]).unionByName(frames[2])
+    seen = []
+    for consumer in ("match", "player", "delivery"):
+        feed = f"{consumer}_feed"
+        r.follow_loads(feed, lambda raw, name=consumer: raw.select(F.lit(name).alias("consumer"), *DOC_KEY))
+        seen.append(tables.read_commits(spark, r.commits(feed), feed, "consumer string, stg_file_name string, stg_file_row_number long"))
+    return seen[0].unionByName(seen[1]).unionByName(seen[2])
 
 
 def _incremental_table(spark: SparkSession, root: str, through: str, table: str) -> DataFrame:
@@ -464,6 +464,6 @@ def refresh_after_stop(spark: SparkSession, root: str) -> DataFrame:
     r.run(through="curated")
     r.run(through="dimensions")
     interrupted = r.read("match_detail_clean").limit(1)
-    interrupted.write.parquet(tables.staging_folder(r.table_path("match_fact")))
+    interrupted.write.parquet(tables.staging_folder(r.commits("match_fact")))
     r.run()
     return r.table_counts()

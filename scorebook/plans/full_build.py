@@ -14,9 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from scorebook.operators import quality as Q
 from scorebook.plans import curated, dimensions, facts, quality_reports
 from scorebook.schemas import (
-    DATE_DIM_LENGTHS, DELIVERY_FACT_LENGTHS, DOC_KEY, LINEAGE, MATCH_FACT_DIGITS, REQUIRED_COLUMNS,
+    DATE_DIM_LENGTHS, DELIVERY_FACT_LENGTHS, DOC_KEY, LINEAGE, MATCH_FACT_DIGITS, RAW_SCHEMA, REJECT_SCHEMA, REQUIRED_COLUMNS,
 )
-from scorebook.session import checkpoint_root
 from scorebook.sources import stage as stage_source
 from scorebook.sources import tables, warehouse
 
@@ -26,9 +25,11 @@ WRITTEN_TABLES = (
 )
 
 
-def _not_null(table: str):
+def not_null_check(table: str):
+    """A check that refuses rows with a NULL in a required column; tables without such columns take all."""
     def check(df: DataFrame) -> None:
-        Q.require_none(Q.null_counts(df, table, REQUIRED_COLUMNS[table]), "null_rows", f"NOT NULL on {table}")
+        if table in REQUIRED_COLUMNS:
+            Q.require_none(Q.null_counts(df, table, REQUIRED_COLUMNS[table]), "null_rows", f"NOT NULL on {table}")
     return check
 
 
@@ -58,19 +59,16 @@ def full_refresh(spark: SparkSession, warehouse_root: str, out_folder: str,
     files = stage_source.match_files(warehouse.read_stage(spark, warehouse_root), prefix)
 
     # Raw layer and rejects (history ignored: everything staged is loaded), from one parse.
-    checkpoint_root(spark)
-    records = stage_source.classify_records(files).checkpoint()
-    counts["match_raw_table"] = tables.write_checked(
-        stage_source.loadable(records), path("match_raw_table"), _not_null("match_raw_table"))
-    counts["load_rejects"] = tables.write_checked(stage_source.rejected(records), path("load_rejects"))
-    raw = read("match_raw_table")
+    parts = {"match_raw_table": (RAW_SCHEMA, not_null_check("match_raw_table")), "load_rejects": (REJECT_SCHEMA, None)}
+    counts |= tables.write_split_checked(stage_source.load_rows(files), out, parts)
+    raw = spark.read.schema(RAW_SCHEMA).parquet(path("match_raw_table"))
 
     # Curated layer.
     counts["match_detail_clean"] = tables.write_checked(curated.match_detail(raw), path("match_detail_clean"))
     counts["player_clean_tbl"] = tables.write_checked(
-        curated.players(raw), path("player_clean_tbl"), _not_null("player_clean_tbl"))
+        curated.players(raw), path("player_clean_tbl"), not_null_check("player_clean_tbl"))
     counts["delivery_clean_tbl"] = tables.write_checked(
-        curated.deliveries(raw), path("delivery_clean_tbl"), _not_null("delivery_clean_tbl"))
+        curated.deliveries(raw), path("delivery_clean_tbl"), not_null_check("delivery_clean_tbl"))
     matches, players, deliveries = read("match_detail_clean"), read("player_clean_tbl"), read("delivery_clean_tbl")
 
     # Dimensions.

@@ -2,7 +2,7 @@
 
 A stage row is one file: ``path`` (relative to the stage root), ``modified_ts``,
 ``length`` and ``content`` (the bytes). A stage can be a directory of real
-files (read with the ``binaryFile`` source) or a table of that shape.
+files (see ``folder``) or a table of that shape.
 
 Each file must hold one JSON value: a match object, or an array of them. Every
 file is parsed once, in executor tasks, into a variant; records are the array
@@ -11,17 +11,19 @@ elements (numbered from 1) or the single value (number 1).
 
 from __future__ import annotations
 
-from urllib.parse import urlparse
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorebook.functions.json import accept_duplicate_keys, parse_single_json, top_level_type
-from scorebook.schemas import STAGE_SCHEMA
+from scorebook.schemas import RAW_SCHEMA, REJECT_SCHEMA, STAGE_SCHEMA
 
 # Path prefix of the match files within the stage.
 MATCH_PREFIX = "odi/json/"
 
+# Where a load puts its records.
+RAW_TABLE = "match_raw_table"
+REJECT_TABLE = "load_rejects"
+
 # Reasons a record is skipped by a load, in the order they are tested.
 REASON_NOT_JSON = "not json"
 REASON_NOT_OBJECT = "not an object"
@@ -38,22 +40,6 @@ def read_stage_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(STAGE_SCHEMA).parquet(path)
 
 
-def read_stage_directory(spark: SparkSession, root: str) -> DataFrame:
-    """A stage held as real files under ``root``; paths are made relative to it."""
-    listing = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
-    base = (urlparse(root).path if "://" in root or root.startswith("file:") else root).rstrip("/") + "/"
-    return listing.select(
-        F.regexp_replace(F.expr("parse_url(path, 'PATH')"), "^" + _regex_literal(base), "").alias("path"),
-        F.col("modificationTime").cast("timestamp_ntz").alias("modified_ts"),
-        F.col("length"),
-        F.col("content"),
-    )
-
-
-def _regex_literal(text: str) -> str:
-    return "".join("\\" + c if c in r".^$*+?()[]{}|\\" else c for c in text)
-
-
 def stage_inventory(stage: DataFrame) -> DataFrame:
     """Every staged file with its size and modification time; nothing parsed."""
     return stage.select("path", "length", "modified_ts")
@@ -161,38 +147,24 @@ def lineage_columns() -> list[Column]:
     ]
 
 
-def loadable(records: DataFrame) -> DataFrame:
-    """The raw table rows among classified records: meta, info, innings and lineage."""
-    return records.where(F.col("reason").isNull()).select("meta", "info", "innings", *lineage_columns())
-
-
-def rejected(records: DataFrame) -> DataFrame:
-    """What a load skips among classified records: path, record_number (NULL for a file), reason."""
-    return records.where(F.col("reason").isNotNull()).select("path", "record_number", "reason")
-
-
 def loaded_records(files: DataFrame) -> DataFrame:
-    return loadable(classify_records(files))
+    """The raw table's rows: meta, info, innings and lineage of every loadable record."""
+    return classify_records(files).where(F.col("reason").isNull()).select("meta", "info", "innings", *lineage_columns())
 
 
 def load_rejects(files: DataFrame) -> DataFrame:
-    return rejected(classify_records(files))
-
+    """What a load skips: path, record_number (NULL for a file), reason."""
+    return classify_records(files).where(F.col("reason").isNotNull()).select("path", "record_number", "reason")
 
-def _is_loadable(doc: Column) -> Column:
-    parts = [F.try_variant_get(doc, f"$.{name}", _OBJECT_PROBE) for name in ("meta", "info")]
-    return parts[0].isNotNull() & parts[1].isNotNull() & F.try_variant_get(doc, "$.innings", "array<variant>").isNotNull()
 
-
-def load_entries(files: DataFrame) -> DataFrame:
-    """The load history's row for every file: path, content key, loadable records (0 if none) and the time now, in UTC.
-
-    Each file is judged within its own row, so this works for a stream as well.
-    """
-    scanned = scan_files(files)
-    now = F.to_utc_timestamp(F.current_timestamp(), F.current_timezone()).cast("timestamp_ntz")
-    return scanned.select(F.col("path").alias("file_name"), "content_key",
-                          F.size(F.filter(_record_array(scanned), _is_loadable)).cast("bigint").alias("row_count"), now.alias("loaded_ts"))
+def load_rows(files: DataFrame) -> DataFrame:
+    """Raw rows and rejects from one parse, told apart by the name in ``table``; each leaves the other's columns NULL."""
+    good = F.col("reason").isNull()
+    raw = [F.col("meta").alias("meta"), F.col("info").alias("info"), F.col("innings").alias("innings"), *lineage_columns()]
+    return classify_records(files).select(
+        F.when(good, F.lit(RAW_TABLE)).otherwise(F.lit(REJECT_TABLE)).alias("table"),
+        *[F.when(good, column).alias(name) for column, name in zip(raw, RAW_SCHEMA.names, strict=True)],
+        *[F.when(~good, F.col(name)).alias(name) for name in REJECT_SCHEMA.names])
 
 
 def unloaded_files(files: DataFrame, history: DataFrame) -> DataFrame:
@@ -202,13 +174,6 @@ def unloaded_files(files: DataFrame, history: DataFrame) -> DataFrame:
     return keyed.join(loaded, ["path", "content_key"], "left_anti")
 
 
-def files_to_load(files: DataFrame, history: DataFrame) -> DataFrame:
-    """Stage rows of ``files``, a stream or a table, not yet loaded with their current content."""
-    loaded = history.select(F.col("file_name").alias("path"), F.col("content_key").alias("_key"))
-    keyed = files.withColumn("_key", F.md5("content"))
-    return keyed.join(loaded, ["path", "_key"], "left_anti").drop("_key")
-
-
 def single_file_preview(stage: DataFrame, path: str | Column) -> DataFrame:
     """Parts and lineage of the records of one staged file, queried in place."""
     target = path if isinstance(path, Column) else F.lit(path)

@@ -1,7 +1,7 @@
 """Parquet tables in folders: replace, atomic append and read.
 
-An appendable table is a folder of committed sub-folders, one per append.
-Each append is written to a hidden staging folder (names starting with ``_``
+Tables that grow together share a folder of commits, one per append, each with its
+version. A commit is written to a hidden staging folder (names starting with ``_``
 are ignored by readers) and published with a single folder rename, so a
 reader sees all of an append or none of it, and a writer that dies mid-append
 leaves only an invisible staging folder behind. This needs a file system with
@@ -12,6 +12,8 @@ from __future__ import annotations
 
 import time
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -46,42 +48,65 @@ def _delete_own(spark: SparkSession, path: str) -> None:
     fs.delete(p, True)
 
 
-def append_atomically(df: DataFrame, path: str, skip_empty: bool = True, check=None) -> int:
-    """Append ``df`` to the table folder ``path`` as one all-or-nothing commit.
+@contextmanager
+def commit(spark: SparkSession, folder: str, version: int) -> Iterator[str]:
+    """A folder to write tables into with ``write_part``; readers see all of them, or none, once the block has ended.
 
-    Returns the number of rows appended. ``check`` reads the staged rows and raises
-    to refuse them, which leaves the table as it was. With ``skip_empty`` an append with no
-    rows is not published (its staging folder is removed).
+    Commits of one folder have rising versions. If the block fails, nothing of it stays.
     """
-    spark = df.sparkSession
-    staging = staging_folder(path)
-    df.write.parquet(staging)
-    staged = spark.read.parquet(staging)
-    rows = staged.count()
-    if rows == 0 and skip_empty:
+    staging, target = staging_folder(folder), f"{folder.rstrip('/')}/commit-{version:012d}"
+    if exists(spark, target):
+        raise FileExistsError(target)
+    try:
+        yield staging
+        _rename(spark, staging, target)
+    except BaseException:
         _delete_own(spark, staging)
-        return 0
+        raise
+
+
+def write_part(rows: DataFrame, staging: str, name: str, check=None) -> DataFrame:
+    """Write one table of a commit; ``check`` reads the written rows and raises to refuse them."""
+    path = f"{staging}/table={name}"
+    rows.write.parquet(path)
+    written = rows.sparkSession.read.schema(rows.schema).parquet(path)
     if check is not None:
-        check(staged)
-    committed = f"{path.rstrip('/')}/append-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
-    _rename(spark, staging, committed)
-    return rows
+        check(written)
+    return written
 
 
-def append_together(parts: dict[str, DataFrame], folder: str) -> None:
-    """Append to several tables under ``folder`` in one commit: readers see all of them grow, or none."""
-    spark = next(iter(parts.values())).sparkSession
-    staging = staging_folder(folder)
-    for name, rows in parts.items():
-        rows.write.parquet(f"{staging}/{name}")
-    _rename(spark, staging, f"{folder.rstrip('/')}/commit-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}")
+def write_split(rows: DataFrame, staging: str) -> None:
+    """Write the rows into the tables that their column ``table`` names, in one pass over them."""
+    spark = rows.sparkSession
+    writers = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(writers, None)
+    # With a file open for each table, tasks needn't sort their rows by table.
+    spark.conf.set(writers, "16")
+    try:
+        rows.write.partitionBy("table").parquet(staging)
+    finally:
+        spark.conf.unset(writers) if before is None else spark.conf.set(writers, before)
+
 
+def versions(spark: SparkSession, folder: str) -> list[int]:
+    """The versions committed to a folder, in order."""
+    fs, pattern = _fs(spark, f"{folder.rstrip('/')}/commit-*")
+    return sorted(int(status.getPath().getName().split("-")[1]) for status in fs.globStatus(pattern) or [])
 
-def read_together(spark: SparkSession, folder: str, name: str, schema: T.StructType) -> DataFrame:
-    """All rows that ``append_together`` committed to a table (none yet: no rows)."""
-    pattern = f"{folder.rstrip('/')}/commit-*/{name}"
-    fs, p = _fs(spark, pattern)
-    return spark.read.schema(schema).parquet(pattern) if fs.globStatus(p) else spark.createDataFrame([], schema)
+
+def read_commits(spark: SparkSession, folder: str, name: str, schema: T.StructType, only: list[int] | None = None) -> DataFrame:
+    """All rows of a table that were committed, or those of some versions."""
+    chosen = versions(spark, folder) if only is None else only
+    paths = [f"{folder.rstrip('/')}/commit-{v:012d}/table={name}" for v in chosen]
+    paths = [path for path in paths if exists(spark, path)]
+    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
+
+
+def _replace(spark: SparkSession, staged: str, path: str) -> None:
+    """Put a written table in its place; one that is there already is moved aside."""
+    if exists(spark, path):
+        _rename(spark, path, f"{path.rstrip('/')}-replaced-{time.time_ns():020d}")
+    _rename(spark, staged, path)
 
 
 def write_checked(df: DataFrame, path: str, check=None) -> int:
@@ -99,17 +124,31 @@ def write_checked(df: DataFrame, path: str, check=None) -> int:
     staged = spark.read.parquet(staging)
     if check is not None:
         check(staged)
-    if exists(spark, path):
-        _rename(spark, path, f"{path.rstrip('/')}-replaced-{time.time_ns():020d}")
-    _rename(spark, staging, path)
+    _replace(spark, staging, path)
     return spark.read.parquet(path).count()
 
 
-def read_appended(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """All committed appends of the table at ``path`` (empty when none yet)."""
-    if not exists(spark, path):
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(path)
+def write_split_checked(rows: DataFrame, folder: str, parts: dict[str, tuple]) -> dict[str, int]:
+    """Write several tables under ``folder`` in one pass, as ``write_split`` does, if the checks accept all of them.
+
+    ``parts`` gives each table's schema and check. Returns the row counts.
+    """
+    spark = rows.sparkSession
+    staging = staging_folder(folder)
+    write_split(rows, staging)
+    counts = {}
+    for name, (schema, check) in parts.items():
+        path = f"{staging}/table={name}"
+        if not exists(spark, path):
+            spark.createDataFrame([], schema).write.parquet(path)
+        staged = spark.read.schema(schema).parquet(path)
+        if check is not None:
+            check(staged)
+        counts[name] = staged.count()
+    for name in parts:
+        _replace(spark, f"{staging}/table={name}", f"{folder}/{name}")
+    _delete_own(spark, staging)
+    return counts
 
 
 def read_table(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from scorebook.schemas import LOAD_HISTORY_SCHEMA
+from scorebook.schemas import LOAD_HISTORY_SCHEMA, STAGE_SCHEMA
 from scorebook.sources.stage import read_stage_table
 
 STAGE_TABLE = "match_files"
@@ -33,5 +33,11 @@ def read_stage(spark: SparkSession, root: str) -> DataFrame:
     return read_stage_table(spark, table_path(root, STAGE_TABLE))
 
 
+def stage_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Stage rows as they arrive: each new Parquet file named ``match_files*``, and each new part in a folder of that name."""
+    reader = spark.readStream.schema(STAGE_SCHEMA).option("recursiveFileLookup", "true")
+    return reader.parquet(f"{root.rstrip('/')}/{STAGE_TABLE}*.parquet")
+
+
 def read_load_history(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(LOAD_HISTORY_SCHEMA).parquet(table_path(root, LOAD_HISTORY_TABLE))
