@@ -8,7 +8,8 @@ automaton lists the pieces that end at a position; two neighbours are compatible
 if merging the text of both would never join characters across their border.
 
 Merging never crosses from a word into the next one's leading space, so words
-are encoded one at a time, and a task remembers the ids of words it has seen.
+are encoded one at a time, and a task remembers the ids of words it has seen, as
+packed 32-bit numbers, which take little memory and join quickly.
 """
 
 from __future__ import annotations
@@ -27,11 +28,34 @@ from pyspark.sql import functions as F
 from scorebook.llm.words import array_slices
 
 _SPACE = "▁"
-_REMEMBERED = 300_000
+_REMEMBERED = 300_000  # pairs of pieces
+_REMEMBERED_BYTES = 64 << 20
+_LONG_WORD = 64
 _LISTS = 200
 _NEVER = 1 << 60
 
 
+class _Words(dict):
+    """Packed ids by word. It starts anew when it is full, but words in use outlive the change of generations."""
+
+    def __init__(self, encode) -> None:
+        super().__init__()
+        self._encode, self._older, self._room = encode, {}, _REMEMBERED_BYTES
+
+    def __missing__(self, word: str) -> bytes:
+        ids = self._older.get(word)
+        if ids is None:
+            ids = self._encode(word if word[:2] == _SPACE + _SPACE else _SPACE + word)
+        if len(word) > _LONG_WORD:
+            return ids
+        if self._room <= 0:
+            self._older, self._room = dict(self), _REMEMBERED_BYTES
+            self.clear()
+        self[word] = ids
+        self._room -= 200 + 4 * len(word) + len(ids)  # about what Python takes for an entry
+        return ids
+
+
 class PrefixEncoder:
     """Encodes with a byte-pair model of the sentencepiece library."""
 
@@ -47,9 +71,12 @@ class PrefixEncoder:
         self.end = self.library.eos_id()
         if any(_SPACE in p.lstrip(_SPACE) for p in self.ids):
             raise ValueError("the model has pieces that reach over the space before a word")
-        self._split = re.compile(f"{_SPACE}*[^{_SPACE}]+|{_SPACE}+")
+        self._gaps = re.compile(f"({_SPACE}{{2,}}[^{_SPACE}]*)")
         #: How a piece comes about: the two pieces whose merge makes it. Pieces that merging never makes are left out.
         self.parts: dict[str, tuple[str, str]] = {}
+        #: By piece, whether it is compatible with the pieces it was met after.
+        self._agreed: dict[str, dict[str, bool]] = {}
+        self._pairs = 0
         automaton = ahocorasick.Automaton()
         for piece in self.ids:
             if len(piece) > 1:
@@ -57,14 +84,15 @@ class PrefixEncoder:
                 if halves is None:
                     continue
                 self.parts[piece] = halves
-                automaton.add_word(piece, piece)
+                self._agreed[piece] = {}
+                automaton.add_word(piece, (piece, len(piece), self._agreed[piece]))
         automaton.make_automaton()
         self._right_edges = {piece: self._edge(piece, 1) for piece in self.parts}
         self._left_edges = {piece: self._edge(piece, 0) for piece in self.parts}
         self._pieces_ending = automaton.iter
-        self._agreed: dict[tuple[str, str], bool] = {}
-        self._words: dict[str, tuple[int, ...]] = {}
-        self._older: dict[str, tuple[int, ...]] = {}
+        self._packed = {piece: i.to_bytes(4, "little") for piece, i in self.ids.items()}
+        self._end = self.end.to_bytes(4, "little")
+        self._words = _Words(self._encode_word)
 
     def _last_merge(self, piece: str) -> tuple[str, str] | None:
         symbols = list(piece)
@@ -101,66 +129,53 @@ class PrefixEncoder:
                 i += 1
             else:
                 j += 1
-        if len(self._agreed) >= _REMEMBERED:
-            self._agreed.clear()
-        self._agreed[left, right] = agreed
+        if self._pairs >= _REMEMBERED:
+            self._pairs = 0
+            for known in self._agreed.values():
+                known.clear()
+        self._pairs += 1
+        self._agreed[right][left] = agreed
         return agreed
 
-    def _encode_word(self, word: str) -> tuple[int, ...]:
+    def _encode_word(self, word: str) -> bytes:
         if word in self.parts:
-            return (self.ids[word],)
+            return self._packed[word]
         last = list(word)  # by position, the last piece of the text up to there
-        agreed = self._agreed.get
         found = -1
-        for end, piece in self._pieces_ending(word):
+        for end, (piece, length, agreed) in self._pieces_ending(word):
             if end == found:
                 continue
-            start = end - len(piece)
-            if start >= 0:
-                before = last[start]
-                fits = agreed((before, piece))
+            if end >= length:
+                before = last[end - length]
+                fits = agreed.get(before)
                 if not (self._compatible(before, piece) if fits is None else fits):
                     continue
             last[end] = piece
             found = end
-        out: list[int] = []
+        out: list[bytes] = []
         at = len(word) - 1
         while at >= 0:
             piece = last[at]
-            known = self.ids.get(piece)
-            if known is None:
-                out += [self.bytes[b] for b in reversed(piece.encode())]
-            else:
-                out.append(known)
+            known = self._packed.get(piece)
+            out.append(b"".join(self.bytes[b].to_bytes(4, "little") for b in piece.encode()) if known is None else known)
             at -= len(piece)
         out.reverse()
-        return tuple(out)
-
-    def _remember(self, key: str, word: str) -> tuple[int, ...]:
-        """The ids of a word that isn't among the newest ones; words in use outlive the change of generations."""
-        if len(self._words) >= _REMEMBERED:
-            self._older, self._words = self._words, {}
-        ids = self._older.get(key)
-        if ids is None:
-            ids = self._encode_word(word)
-        self._words[key] = ids
-        return ids
-
-    def encode(self, text: str | None) -> list[int]:
-        """The ids of a whole text and the end id; a null text counts as empty."""
-        out: list[int] = []
-        normal = self.library.normalize(text or "")
-        if normal[:1] == _SPACE and _SPACE + _SPACE not in normal:
-            # Single spaces: words are remembered without theirs.
-            for word in normal[1:].split(_SPACE):
-                ids = self._words.get(word)
-                out += self._remember(word, _SPACE + word) if ids is None else ids
-        else:
-            for word in self._split.findall(normal):
-                ids = self._words.get(_SPACE + word)
-                out += self._remember(_SPACE + word, word) if ids is None else ids
-        out.append(self.end)
-        return out
+        return b"".join(out)
+
+    def encode(self, text: str | None) -> bytes:
+        """The ids of a whole text and the end id, packed; a null text counts as empty."""
+        out: list[bytes] = []
+        # Every other part is a word after several spaces; between these, single spaces separate words.
+        for i, part in enumerate(self._gaps.split(self.library.normalize(text or ""))):
+            if i % 2:
+                out.append(self._words[part])
+            elif part:
+                first, *words = part.split(_SPACE)
+                if first:
+                    out.append(self._encode_word(first))
+                out += map(self._words.__getitem__, words)
+        out.append(self._end)
+        return b"".join(out)
 
 
 @lru_cache(maxsize=1)
@@ -178,8 +193,9 @@ def encode_pieces(text: Column, model: bytes) -> Column:
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
         encoder = _encoder(model)
-        return pa.concat_arrays([pa.array([], pa.list_(pa.int32())), *(
-            pa.array([encoder.encode(t) for t in part.to_pylist()], pa.list_(pa.int32())) for part in array_slices(texts))])
+        ids = [encoder.encode(text) for part in array_slices(texts) for text in part.to_pylist()]
+        ends = np.cumsum([0, *map(len, ids)]) // 4
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(ids), "<i4")))
     return encode(text)
 
 
