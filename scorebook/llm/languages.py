@@ -28,6 +28,17 @@ UNKNOWN = "und"
 _BREAKS = re.compile(r"[\W\d_]+")
 
 
+def _words(texts: list[str | None]) -> list[str]:
+    """The letters of each text in lower case, with a space between words."""
+    plain = [_BREAKS.sub(" ", (t or "").lower()).strip() for t in texts]
+    # Fractions, superscripts and number signs count as word characters in patterns, but they are no letters.
+    numbers = "".join(c for c in set("".join(plain)) if c != " " and not c.isalpha())
+    if numbers:
+        signs = re.compile(f"[{numbers} ]+")
+        plain = [signs.sub(" ", t).strip() for t in plain]
+    return plain
+
+
 @lru_cache(maxsize=100_000)
 def _letter(point: int) -> np.ndarray:
     return np.random.default_rng([7, point]).integers(0, 2, DIMENSIONS).astype(np.float32) * 2 - 1
@@ -37,7 +48,7 @@ class _Profiles:
     """Trigrams of several texts and the vectors of the distinct ones."""
 
     def __init__(self, texts: list[str | None]) -> None:
-        plain = [_BREAKS.sub(" ", (t or "").lower()).strip() for t in texts]
+        plain = _words(texts)
         points = [np.frombuffer(f" {t} ".encode("utf-32-le", "replace"), np.uint32) if t else np.zeros(0, np.uint32) for t in plain]
         joined = np.concatenate([*points, np.zeros(0, np.uint32)])
         present = np.zeros(0x110000, bool)
