@@ -7,6 +7,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -58,19 +59,21 @@ def _matrix(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
     return column.flatten().to_numpy().reshape(len(column), -1)
 
 
-def _assigner(centres: np.ndarray, margin: float):
-    between = np.sqrt(np.maximum(2 - 2 * centres @ centres.T, 1e-12))
-
+def _assigner(centres: dict[int, tuple[int, np.ndarray]], cells: int, margin: float):
+    """``centres`` holds the first cell number and the centres for each vector length that has several cells; the others have one each."""
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Give every vector its home cell and those whose border lies within the margin."""
         for batch in batches:
-            if not batch.num_rows:
-                continue
-            near = _matrix(batch.column("v")) @ centres.T
-            home = near.argmax(axis=1)
-            gap = (near[np.arange(len(near)), home][:, None] - near) / between[home]
-            cells = pa.array([np.flatnonzero(row) for row in gap <= margin], pa.list_(pa.int32()))
-            yield pa.record_batch([*batch.columns, pa.array(home, pa.int32()), cells], [*batch.schema.names, "home", "cells"])
+            lengths = pc.list_value_length(batch.column("v")).to_numpy()
+            for length in np.unique(lengths).tolist():
+                part = batch.filter(pa.array(lengths == length))
+                first, middles = centres.get(length, (cells + length, np.ones((1, length))))
+                between = np.sqrt(np.maximum(2 - 2 * middles @ middles.T, 1e-12))
+                near = _matrix(part.column("v")) @ middles.T
+                home = near.argmax(axis=1)
+                gap = (near[np.arange(len(near)), home][:, None] - near) / between[home]
+                held = pa.array([first + np.flatnonzero(row) for row in gap <= margin], pa.list_(pa.int32()))
+                yield pa.record_batch([*part.columns, pa.array(first + home, pa.int32()), held], [*part.schema.names, "home", "cells"])
     return assign
 
 
@@ -82,8 +85,9 @@ def _linker(threshold: float, cells: int):
         rows = np.flatnonzero(block == first), np.flatnonzero(block == second)
         vectors, node, copies, home = _matrix(table.column("v")), *(table.column(c).to_numpy() for c in ("node", "copies", "home"))
         held = table.column("cells").combine_chunks()
-        member = np.zeros((len(node), cells), bool)
-        member[np.repeat(np.arange(len(node)), held.value_lengths().to_numpy()), held.flatten().to_numpy()] = True
+        # A vector in the only cell of its length has no other; all these count as the last column.
+        member = np.zeros((len(node), cells + 1), bool)
+        member[np.repeat(np.arange(len(node)), held.value_lengths().to_numpy()), np.minimum(held.flatten().to_numpy(), cells)] = True
         others = vectors[rows[1]].T
         links = np.zeros(len(node))
         trees = [(node[:0], node[:0])]
@@ -92,7 +96,7 @@ def _linker(threshold: float, cells: int):
             a, b = np.nonzero(vectors[some] @ others >= threshold)
             a, b = some[a], rows[1][b]
             # Where both homes hold the pair, it counts in the first of them.
-            keep = a < b if first == second else (home[b] >= cell) | ~member[a, home[b]]
+            keep = a < b if first == second else (home[b] >= cell) | ~member[a, np.minimum(home[b], cells)]
             a, b = a[keep], b[keep]
             links += np.bincount(a, copies[b], len(node)) + np.bincount(b, copies[a], len(node))
             trees.append(forest(node[a], node[b]))
@@ -119,7 +123,7 @@ def near_duplicate_vectors(vectors: DataFrame, id_column: str = "vec_id", vector
     smaller margin saves work but misses some.
 
     Null and zero vectors and those with null or non-finite components link with
-    nothing, nor do rows without an id or with another length than most vectors.
+    nothing, nor do rows without an id. Vectors link only with others of their length.
     Equal vectors are compared once and counted each. A cell of any size is
     compared in blocks, each block of its residents with every block in its own task.
     """
@@ -128,19 +132,22 @@ def near_duplicate_vectors(vectors: DataFrame, id_column: str = "vec_id", vector
     margin = widest_gap(threshold) if margin is None else margin
     rows = (vectors.select(F.col(id_column).alias("id"), F.col(vector).alias("v"))
             .mapInArrow(_unit, f"id {vectors.schema[id_column].dataType.simpleString()}, v array<double>"))
-    lengths = rows.where("v is not null").groupBy(F.size("v").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    usable = F.col("id").isNotNull() & F.col("v").isNotNull() & (F.size("v") == (lengths.n if lengths else 0))
+    usable = F.col("id").isNotNull() & F.col("v").isNotNull()
     rows = rows.select("id", F.when(usable, F.xxhash64("v")).alias("node"), F.when(usable, F.col("v")).alias("v")).checkpoint()
     distinct = rows.where("node is not null").groupBy("node").agg(F.first("v").alias("v"), F.count("*").alias("copies"), F.min("id").alias("first_id"))
-    n = distinct.count()
-    if not n:
-        return rows.select(F.col("id").alias(id_column), F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component_id"), F.col("id").isNotNull().alias("kept"))
-    picked = distinct.where(F.pmod("node", F.lit(math.ceil(n / sample))) == 0).select("v").toArrow()
-    fit = _matrix(picked.column("v")) if picked.num_rows else _matrix(distinct.select("v").limit(1).toArrow().column("v"))
-    centres = spherical_cells(fit, min(MOST_CELLS, math.ceil(n / cell_size)))
+    # Each length with more vectors than a cell holds is divided on its own.
+    centres: dict[int, tuple[int, np.ndarray]] = {}
+    cells = 0
+    for length, n in sorted(map(tuple, distinct.groupBy(F.size("v")).count().where(F.col("count") > cell_size).collect())):
+        alike = distinct.where(F.size("v") == length)
+        picked = alike.where(F.pmod("node", F.lit(math.ceil(n / sample))) == 0).select("v").toArrow()
+        fit = _matrix((picked if picked.num_rows else alike.select("v").limit(1).toArrow()).column("v"))
+        middles = spherical_cells(fit, min(MOST_CELLS, math.ceil(n / cell_size)))
+        centres[length] = cells, middles
+        cells += len(middles)
 
     placed = distinct.select("node", "v", "copies").mapInArrow(
-        _assigner(centres, margin), "node long, v array<double>, copies long, home int, cells array<int>").checkpoint()
+        _assigner(centres, cells, margin), "node long, v array<double>, copies long, home int, cells array<int>").checkpoint()
     # A cell's residents fill its first blocks and its visitors the others; only pairs with a resident are compared.
     visits = placed.withColumn("cell", F.explode("cells")).withColumn("resident", F.col("home") == F.col("cell"))
     blocks = visits.groupBy("cell").agg(*[F.ceil(F.count(F.when(c, 1)) / _BLOCK).cast("int").alias(n) for c, n in ((F.col("resident"), "own"), (~F.col("resident"), "guests"))])
@@ -150,7 +157,7 @@ def near_duplicate_vectors(vectors: DataFrame, id_column: str = "vec_id", vector
     dealt = (visits.join(blocks, "cell").where("own > 0").withColumn("block", F.when(F.col("resident"), own).otherwise(guest))
              .withColumn("other", F.explode(F.sequence(F.lit(0), met - 1)))
              .select("cell", F.least("block", "other").alias("first"), F.greatest("block", "other").alias("second"), "block", "node", "v", "copies", "home", "cells"))
-    found = dealt.groupBy("cell", "first", "second").applyInArrow(_linker(threshold, len(centres)), "node long, links long, root long").checkpoint()
+    found = dealt.groupBy("cell", "first", "second").applyInArrow(_linker(threshold, cells), "node long, links long, root long").checkpoint()
 
     links = found.groupBy("node").agg(F.sum("links").alias("links"))
     groups = components(found, "node", "root").withColumnRenamed("node", "member")
