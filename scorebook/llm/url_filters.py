@@ -25,6 +25,11 @@ def url_path(url: Column) -> Column:
     return F.coalesce(F.regexp_extract(url, r"(?s)^.*?://[^/?#]*([^?#]*)", 1), F.lit(""))
 
 
+def _labels(host: Column) -> Column:
+    """The number of parts between the dots of a host."""
+    return F.length(host) - F.length(F.replace(host, F.lit("."), F.lit(""))) + 1
+
+
 def filter_urls(urls: DataFrame, rules: DataFrame, url: str = "url", default: str = "allow") -> DataFrame:
     """Judge every row of ``urls`` by ``rules`` (host, path, verdict).
 
@@ -40,17 +45,16 @@ def filter_urls(urls: DataFrame, rules: DataFrame, url: str = "url", default: st
              .where("rule_host <> ''")
              .withColumn("digest", F.sha2(F.concat("rule_host", F.lit("\n"), "rule_path"), 256))
              .withColumn("short", F.substring("digest", 1, _PREFIX_DIGITS)))
-    # The path lengths that occur in rules: at most as many as a URL is long.
-    lengths = rules.agg(F.coalesce(F.array_sort(F.collect_set(F.length("rule_path"))), F.array().cast("array<int>")).alias("lengths")).scalar()
+    # URLs are cut only where rules end: at as many host labels and at as many characters of the path as some rule has.
+    sizes = rules.agg(F.struct(F.collect_set(_labels(F.col("rule_host"))).alias("labels"), F.collect_set(F.length("rule_path")).alias("lengths"))).scalar()
 
     # The row number is taken from the scan, so a repeated task gives the same one.
     rows = urls.select(F.struct(*[F.col(f"`{c}`") for c in urls.columns]).alias("row"), url_host(F.col(url)).alias("host"),
                        url_path(F.col(url)).alias("path"), F.monotonically_increasing_id().alias("row_id"))
-    labels = F.split("host", r"\.")
-    suffixes = F.transform(F.sequence(F.lit(1), F.size(labels)), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
-    prefixes = F.transform(F.filter("lengths", lambda n: n <= F.length("path")), lambda n: F.substring(F.col("path"), F.lit(1), n))
-    expanded = (rows.withColumn("lengths", lengths)
-                .withColumn("suffix", F.explode(suffixes))
+    suffixes = F.transform(F.filter("sizes.labels", lambda n: n <= _labels(F.col("host"))), lambda n: F.call_function("substring_index", "host", F.lit("."), -n))
+    prefixes = F.transform(F.filter("sizes.lengths", lambda n: n <= F.length("path")), lambda n: F.substring(F.col("path"), F.lit(1), n))
+    expanded = (rows.withColumn("sizes", sizes)
+                .withColumn("suffix", F.explode_outer(suffixes))
                 .withColumn("prefix", F.explode_outer(prefixes))
                 .withColumn("own_digest", F.sha2(F.concat("suffix", F.lit("\n"), "prefix"), 256))
                 .withColumn("own_short", F.coalesce(F.substring("own_digest", 1, _PREFIX_DIGITS), F.col("row_id").cast("string"))))

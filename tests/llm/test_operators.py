@@ -125,7 +125,7 @@ def test_pieces_equal_the_library():
     rng = random.Random(5)
     texts = ["".join(rng.choice("aabtheerin  \n\t▁<>/0x12.,ß한😀\x00") for _ in range(rng.randrange(80))) for _ in range(3_000)]
     for text in [*texts, "", " ", "a" * 3_000, "<s></s><0x0A>", " " * 100]:
-        assert encoder.encode(text) == library.encode(text, add_eos=True)
+        assert np.frombuffer(encoder.encode(text), "<i4").tolist() == library.encode(text, add_eos=True)
 
 
 def test_class_probabilities(docs):
@@ -184,6 +184,29 @@ def test_url_filters(spark):
     assert [r.verdict for r in rows] == ["block", "allow", "allow", "allow", "allow", "allow", "allow", "allow", "block"]
 
 
+def test_a_host_with_very_many_labels(spark):
+    rules = spark.createDataFrame([("a.com", "/", "block")], "host string, path string, verdict string")
+    urls = spark.createDataFrame([(f"http://{'a.' * 60_000}com/x",)], "url string")
+    assert url_filters.filter_urls(urls, rules).first().rule == "a.com/"
+
+
+def test_number_signs_are_no_letters(spark, docs):
+    prototypes = languages.learn_prototypes(docs)
+    texts = spark.createDataFrame([("5 ½",), ("²",), ("Ⅷ 3",), ("the ½",)], "text string")
+    assert [r.found.lang for r in texts.select(languages.identify_language(F.col("text"), prototypes).alias("found")).collect()] == ["und", "und", "und", "en"]
+
+
+def test_vectors_of_every_length_are_compared(spark):
+    rng = np.random.default_rng(4)
+    rows = [(i, (rng.normal(size=3 + i % 3)).tolist()) for i in range(240)]
+    rows += [(240 + i, (np.array(v) * 2).tolist()) for i, v in rows[:90]]
+    unit = [np.array(v) / np.linalg.norm(v) for _, v in rows]
+    links = [sum(len(a) == len(b) and a @ b >= 0.9 for b in unit) - 1 for a in unit]
+    for cell_size in (20, 6_000):
+        found = vectors.near_duplicate_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), cell_size=cell_size).orderBy("vec_id").collect()
+        assert [r.n_links for r in found] == links
+
+
 @pytest.mark.parametrize("job", [
     lambda d: simhash.near_duplicates(d), lambda d: class_model.score_texts(d, class_model.learn_classes(d)), lambda d: licenses.scan_licenses(d),
     lambda d: mixing.with_copies(d, mixing.plan_mix(mixing.mix_sizes(d), mixing.cyclic_weights(d))),
