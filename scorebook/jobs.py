@@ -255,11 +255,11 @@ def extras_by_type(spark: SparkSession, root: str) -> DataFrame:
 
 
 def batter_match_runs(spark: SparkSession, root: str) -> DataFrame:
-    return analytics.batter_match_runs(Model(spark, root).canonical_positions)
+    return analytics.batter_match_runs(Model(spark, root).every_position)
 
 
 def bowler_match_figures(spark: SparkSession, root: str) -> DataFrame:
-    return analytics.bowler_match_figures(Model(spark, root).canonical_positions)
+    return analytics.bowler_match_figures(Model(spark, root).every_position)
 
 
 def team_head_to_head(spark: SparkSession, root: str) -> DataFrame:
@@ -267,11 +267,11 @@ def team_head_to_head(spark: SparkSession, root: str) -> DataFrame:
 
 
 def over_run_progression(spark: SparkSession, root: str) -> DataFrame:
-    return analytics.over_run_progression(Model(spark, root).canonical_positions)
+    return analytics.over_run_progression(Model(spark, root).every_position)
 
 
 def _canonical_innings(m: Model) -> DataFrame:
-    return curated.canonical_only(curated.innings_scores(m.raw), m.canonical)
+    return curated.of_canonical_documents(curated.innings_scores(m.raw, every_document=True)).where("innings_no is not null")
 
 
 def _innings_totals(m: Model) -> DataFrame:
@@ -303,7 +303,7 @@ def season_batting_leaders(spark: SparkSession, root: str) -> DataFrame:
 
 
 def partnership_runs(spark: SparkSession, root: str) -> DataFrame:
-    return analytics.partnership_runs(Model(spark, root).canonical_positions)
+    return analytics.partnership_runs(Model(spark, root).every_position)
 
 
 def batter_bowler_matchups(spark: SparkSession, root: str) -> DataFrame:

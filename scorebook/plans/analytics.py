@@ -3,6 +3,9 @@
 Every aggregation here groups on small keys with partial aggregation before
 the shuffle, so a dominant side or ground adds rows to a map-side buffer, not
 to a single reduce task. Per-innings windows are bounded by one innings.
+
+``positions`` holds the deliveries of all documents. Those per match are summed up by
+document first, and then the sums of each match's canonical document are kept.
 """
 
 from __future__ import annotations
@@ -10,12 +13,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from scorebook.schemas import DOC_KEY
+from scorebook.plans.curated import of_canonical_documents
+from scorebook.schemas import DOC_KEY, LINEAGE
 
 
 def _ball() -> Column:
     """The one row of each delivery (no extras entry or wicket beyond the first)."""
-    return (F.col("extra_pos") == 0) & (F.col("wicket_pos") == 0)
+    return (F.col("extra_pos") == 0) & (F.col("wicket_pos") == 0) & F.col("ball_no").isNotNull()
 
 
 def _wicket() -> Column:
@@ -102,23 +106,23 @@ def batter_match_runs(positions: DataFrame) -> DataFrame:
     """One grouping over two kinds of rows: a ball counts for its batter, a wicket for whoever is out."""
     ball = F.struct(F.col("batter"), F.coalesce(_runs(), F.lit(0)).alias("runs"), F.lit(True).alias("faced"))
     wicket = F.struct(F.col("player_out").alias("batter"), F.lit(0).cast("bigint").alias("runs"), F.lit(False).alias("faced"))
-    events = positions.select("match_type_number", F.col("country").alias("team"), F.explode(F.array_compact(F.array(
-        F.when(_ball(), ball), F.when(_wicket(), wicket)))).alias("e")).select("match_type_number", "team", "e.*")
-    return events.groupBy("match_type_number", "team", "batter").agg(
+    events = positions.select("match_type_number", *LINEAGE, F.col("country").alias("team"), F.explode_outer(F.array_compact(F.array(
+        F.when(_ball(), ball), F.when(_wicket(), wicket)))).alias("e")).select("match_type_number", *LINEAGE, "team", "e.*")
+    return of_canonical_documents(events.groupBy("match_type_number", *LINEAGE, "team", "batter").agg(
         F.sum("runs").alias("runs"),
         F.count_if("faced").alias("deliveries"),
         F.count_if(F.col("runs") == 4).alias("fours"),
         F.count_if(F.col("runs") == 6).alias("sixes"),
         F.bool_or(~F.col("faced")).alias("dismissed"),
-    ).where("deliveries > 0")
+    )).where("deliveries > 0")
 
 
 def bowler_match_figures(positions: DataFrame) -> DataFrame:
-    return positions.groupBy("match_type_number", "bowler").agg(
+    return of_canonical_documents(positions.groupBy("match_type_number", *LINEAGE, "bowler").agg(
         F.count_if(_ball()).alias("deliveries"),
         F.coalesce(F.sum(F.when(_ball(), _total())), F.lit(0)).cast("bigint").alias("runs_conceded"),
         F.count_if(_wicket()).alias("wickets"),
-    )
+    )).where("deliveries > 0")
 
 
 def team_head_to_head(matches: DataFrame) -> DataFrame:
@@ -138,11 +142,12 @@ def team_head_to_head(matches: DataFrame) -> DataFrame:
 
 
 def over_run_progression(positions: DataFrame) -> DataFrame:
-    overs = positions.groupBy("match_type_number", "innings_no", "over").agg(
+    overs = of_canonical_documents(positions.groupBy("match_type_number", *LINEAGE, "innings_no", "over").agg(
         F.max("country").alias("team"),
         F.coalesce(F.sum(F.when(_ball(), _total())), F.lit(0)).cast("bigint").alias("runs"),
         F.count_if(_wicket()).alias("wickets"),
-    )
+        F.count_if(_ball()).alias("deliveries"),
+    )).where("deliveries > 0")
     through = Window.partitionBy("match_type_number", "innings_no").orderBy("over") \
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return overs.select(
@@ -209,12 +214,12 @@ def partnership_runs(positions: DataFrame) -> DataFrame:
     """Runs that each pair of batters added in each innings, whoever was on strike."""
     first = F.least("batter", "non_striker")
     both = F.col("batter").isNotNull() & F.col("non_striker").isNotNull()
-    pairs = positions.where(_ball()).select(
-        "match_type_number", "innings_no", first.alias("player_1"), F.when(both, F.greatest("batter", "non_striker")).alias("player_2"),
+    pairs = positions.where(_ball() | F.col("ball_no").isNull()).select(
+        "match_type_number", *LINEAGE, "innings_no", "ball_no", first.alias("player_1"), F.when(both, F.greatest("batter", "non_striker")).alias("player_2"),
         "country", _total().alias("runs"))
-    return pairs.groupBy("match_type_number", "innings_no", "player_1", "player_2").agg(
-        F.max("country").alias("team"), F.coalesce(F.sum("runs"), F.lit(0)).cast("bigint").alias("runs"), F.count("*").alias("deliveries"),
-    ).select("match_type_number", "innings_no", "player_1", "player_2", "team", "runs", "deliveries")
+    return of_canonical_documents(pairs.groupBy("match_type_number", *LINEAGE, "innings_no", "player_1", "player_2").agg(
+        F.max("country").alias("team"), F.coalesce(F.sum("runs"), F.lit(0)).cast("bigint").alias("runs"), F.count("ball_no").alias("deliveries"),
+    )).where("deliveries > 0").select("match_type_number", "innings_no", "player_1", "player_2", "team", "runs", "deliveries")
 
 
 def batter_bowler_matchups(positions: DataFrame, matches: DataFrame) -> DataFrame:

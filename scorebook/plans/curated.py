@@ -96,14 +96,16 @@ INNINGS_TYPE = (
 )
 
 
-def innings_scores(raw: DataFrame) -> DataFrame:
+def innings_scores(raw: DataFrame, every_document: bool = False) -> DataFrame:
     """One row per innings: side, super over mark, and runs, wickets and deliveries, 0 if none.
 
     Each innings is summed up within its own row, so only these few numbers
-    leave the scan.
+    leave the scan. With ``every_document`` a document without innings has a row
+    as well, whose ``innings_no`` is NULL.
     """
+    numbered = F.posexplode_outer if every_document else F.posexplode
     innings = raw.select(
-        variant_long("info", "$.match_type_number").alias("match_type_number"), *LINEAGE, F.posexplode("innings").alias("pos", "i"),
+        variant_long("info", "$.match_type_number").alias("match_type_number"), *LINEAGE, numbered("innings").alias("pos", "i"),
     ).select(
         "match_type_number", *LINEAGE, (F.col("pos") + 1).cast("bigint").alias("innings_no"), variant_text("i", "$.team").alias("team"),
         F.coalesce(F.try_variant_get("i", "$.super_over", "boolean"), F.lit(False)).alias("super_over"),
@@ -122,26 +124,28 @@ def innings_scores(raw: DataFrame) -> DataFrame:
                          F.coalesce(F.array_size("balls"), F.lit(0)).cast("bigint").alias("deliveries"))
 
 
-def balls(raw: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+def balls(raw: DataFrame, carry: tuple[str, ...] = (), every_document: bool = False) -> DataFrame:
     """One row per delivery: positions, side, over, players, runs, extras map and wickets.
 
-    ``carry`` names extra record-level columns of ``raw`` to keep on every row.
+    ``carry`` names extra record-level columns of ``raw`` to keep on every row. With
+    ``every_document`` those without deliveries have a row as well, whose ``ball_no`` is NULL.
     """
+    numbered, each = (F.posexplode_outer, F.explode_outer) if every_document else (F.posexplode, F.explode)
     carried = [*LINEAGE, *carry]
     innings = raw.select(
         variant_long("info", "$.match_type_number").alias("match_type_number"),
         *carried,
-        F.posexplode("innings").alias("innings_pos", "i"),
+        numbered("innings").alias("innings_pos", "i"),
     ).select("match_type_number", *carried, "innings_pos", F.variant_get("i", "$", INNINGS_TYPE).alias("t"))
     overs = innings.select(
         "match_type_number", *carried, "innings_pos",
         null_if_tokens(F.col("t.team")).alias("country"),
-        F.explode("t.overs").alias("o"),
+        each("t.overs").alias("o"),
     )
     deliveries_ = overs.select(
         "match_type_number", *carried, "innings_pos", "country",
         (F.col("o.over") + 1).alias("over"),
-        F.posexplode("o.deliveries").alias("ball_pos", "d"),
+        numbered("o.deliveries").alias("ball_pos", "d"),
     )
     return deliveries_.select(
         "match_type_number", *carried, "country", "over",
@@ -158,7 +162,7 @@ def balls(raw: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     )
 
 
-def deliveries(raw: DataFrame, with_positions: bool = False, carry: tuple[str, ...] = ()) -> DataFrame:
+def deliveries(raw: DataFrame, with_positions: bool = False, carry: tuple[str, ...] = (), every_document: bool = False) -> DataFrame:
     """Every delivery of every innings, crossed with its extras entries and wickets.
 
     A delivery yields ``max(1, extras entries) x max(1, wickets)`` rows. With
@@ -167,7 +171,7 @@ def deliveries(raw: DataFrame, with_positions: bool = False, carry: tuple[str, .
     identify each row and let every ball, extra and wicket be counted once;
     extras entries are numbered in ascending key order.
     """
-    with_extras = balls(raw, carry).select(
+    with_extras = balls(raw, carry, every_document).select(
         "*", F.posexplode_outer(F.sort_array(F.map_keys("extras_map"))).alias("extra_pos", "extra_type"),
     )
     with_wickets = with_extras.select(
@@ -238,6 +242,19 @@ def canonical_rows(matches: DataFrame) -> DataFrame:
     return matches.where(F.col("match_type_number").isNotNull()).groupBy("match_type_number").agg(row).select("row.*")
 
 
+def of_canonical_documents(sums: DataFrame) -> DataFrame:
+    """The rows of each match's canonical document, from a few rows of every document with its lineage.
+
+    Each document's rows are packed into one, and the earliest is kept as in
+    ``pick_canonical``. So one scan serves both the choice and the sums, and a match
+    with many copies is thinned out before the shuffle.
+    """
+    rest = [c for c in sums.columns if c not in ("match_type_number", *LINEAGE)]
+    packed = sums.where(F.col("match_type_number").isNotNull()).groupBy("match_type_number", *LINEAGE).agg(F.collect_list(F.struct(*rest)).alias("rows"))
+    order = F.struct("stg_modified_ts", "stg_file_name", "stg_file_row_number", "stg_file_hashkey")
+    return packed.groupBy("match_type_number").agg(F.min_by("rows", order).alias("rows")).select("match_type_number", F.inline("rows"))
+
+
 def current_rows(matches: DataFrame) -> DataFrame:
     """The curated match row of each match's latest version.
 

@@ -66,6 +66,11 @@ class Model:
     def positions(self) -> DataFrame:
         return curated.deliveries(self.raw, with_positions=True)
 
+    @cached_property
+    def every_position(self) -> DataFrame:
+        """Positions of all documents, with a row for those without deliveries."""
+        return curated.deliveries(self.raw, with_positions=True, every_document=True)
+
     # Canonical documents: one per match number.
     @cached_property
     def canonical(self) -> DataFrame:
