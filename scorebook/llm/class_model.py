@@ -5,7 +5,9 @@ that of the word within its class. Classes come from exchange clustering:
 each word moves to the class where the neighbouring classes are predicted best,
 round after round. The first classes are those of the most frequent words and of
 the last bytes of all others; from there every training word moves by its own
-neighbours. A word unseen in training takes the usual class of its last bytes.
+neighbours. Frequent words do so round after round. All other words follow once
+these have settled, and count by their last bytes where they are neighbours. A
+word unseen in training takes the usual class of its last bytes.
 
 Counts cover all training texts. The counts of the most frequent words go along
 with the scoring tasks, up to a fixed number; all other words meet theirs in a join.
@@ -28,8 +30,10 @@ CLASSES = 64
 FREQUENT = 1 << 18
 UNIT_WORDS = 1_024
 ENDINGS = 512
-_ROUNDS = 12
-_MOVES = 3  # rounds in which all words move at once
+ROUNDS = 3
+_UNIT_ROUNDS = 12
+_BLOCKS = 64  # groups of frequent words that move in one task each
+_AT_ONCE = 500
 _HELD = 4_000_000
 _PRIOR = 5.0
 _END = np.uint64(0)  # the hash that stands for the end of a text
@@ -48,12 +52,11 @@ def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return np.insert(words.hashes, words.first[1:], _END), np.insert(endings, words.first[1:], 0), words.first + np.arange(len(words.first))
 
 
-def _grouped(batches: Iterator[pa.RecordBatch], codes_of, rows_of) -> Iterator[pa.RecordBatch]:
+def _grouped(found: Iterator[np.ndarray], rows_of) -> Iterator[pa.RecordBatch]:
     """Count the codes of many texts at a time, so that tasks send few rows."""
     kept: list[tuple[np.ndarray, np.ndarray]] = []
     held = 0
-    for batch in text_slices(batches, "text"):
-        codes = codes_of(batch.column("text"))
+    for codes in found:
         kept.append(np.unique(codes, return_counts=True))
         held += len(kept[-1][0])
         if held >= _HELD:
@@ -68,7 +71,7 @@ def _added(kept: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.nd
     return codes, np.bincount(at, np.concatenate([k[1] for k in kept])).astype(np.int64)
 
 
-def exchange_classes(pairs: np.ndarray, classes: int, rounds: int = _ROUNDS) -> np.ndarray:
+def exchange_classes(pairs: np.ndarray, classes: int, rounds: int = _UNIT_ROUNDS) -> np.ndarray:
     """A class for every unit, from the table of how often one unit follows another."""
     f = lambda x: x * np.log(np.maximum(x, 1.0))
     pairs = pairs.astype(np.float64)
@@ -131,10 +134,10 @@ def best_classes(table: np.ndarray, own: np.ndarray, word: np.ndarray, side: np.
         w, c, count = word[part], side[part] % k, n[part].astype(float)
         if not len(w):
             continue
-        there = cells[c]
-        there[np.arange(len(w)), own[w]] -= count
-        added = _f(there + count[:, None]) - _f(there)
-        added[np.arange(len(w)), c] = 0
+        entry, mine = np.arange(len(w)), own[w]
+        added = _f(cells[c] + count[:, None]) - _f(cells)[c]
+        added[entry, mine] = _f(cells[c, mine]) - _f(cells[c, mine] - count)
+        added[entry, c] = 0
         starts = np.flatnonzero(np.diff(w, prepend=-1))
         gain[w[starts]] += np.add.reduceat(added, starts)
     follow, precede = after.sum(axis=1, keepdims=True) + itself, before.sum(axis=1, keepdims=True) + itself
@@ -147,52 +150,172 @@ def best_classes(table: np.ndarray, own: np.ndarray, word: np.ndarray, side: np.
     return gain.argmax(axis=1)
 
 
-def _entries(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Own class by word, then word, side and count of all entries."""
-    sides, counts = batch.column("sides"), batch.column("counts")
-    word = np.repeat(np.arange(len(batch)), sides.value_lengths().to_numpy(zero_copy_only=False))
-    return batch.column("class").to_numpy(), word, sides.flatten().to_numpy(), counts.flatten().to_numpy()
+def _moved(table: np.ndarray, own: np.ndarray, cells: np.ndarray, n: np.ndarray) -> np.ndarray:
+    """Best classes of many words, a few at a time; cells are word * (2K + 1) + side, in order."""
+    sides = 2 * len(table) + 1
+    parts = []
+    for at in range(0, len(own), _AT_ONCE):
+        a, b = np.searchsorted(cells, [at * sides, (at + _AT_ONCE) * sides])
+        parts.append(best_classes(table, own[at:at + _AT_ONCE], cells[a:b] // sides - at, cells[a:b] % sides, n[a:b]))
+    return np.concatenate(parts) if parts else np.zeros(0, np.int64)
 
 
-def exchange_all(pairs: DataFrame, start: DataFrame, classes: int, rounds: int = _MOVES) -> tuple[DataFrame, np.ndarray]:
-    """Move every word between classes: (word, class), and how often one class follows another.
+def _lists(values: np.ndarray, sizes: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)), pa.array(values))
 
-    ``pairs`` (before, after, n) counts neighbouring words, ``start`` (word, class)
-    has all of them. Words move at once in each round; rounds end early when the
-    likelihood no longer rises, and the best classes count.
+
+def _summed_cells(counted: DataFrame, classes: int) -> np.ndarray:
+    """The table of class pairs from partial counts (cell, n): at most one row per pair of classes."""
+    cells = counted.groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
+    table = np.zeros(classes * classes)
+    table[cells.column("cell").to_numpy()] = cells.column("n").to_numpy()
+    return table.reshape(classes, classes)
+
+
+def _cell_rows(total: np.ndarray) -> pa.RecordBatch:
+    cell = np.flatnonzero(total)
+    return pa.record_batch([pa.array(cell.astype(np.int32)), pa.array(total[cell].astype(np.int64))], ["cell", "n"])
+
+
+class CodedTexts:
+    """Texts as numbers: frequent words by their place in ``words``, all others by their ending after these.
+
+    Each row of ``table`` holds many texts: ``codes``, and in ``others`` the hashes of
+    the words that have none of their own.
     """
-    def tables(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+    def __init__(self, rows: DataFrame, words: np.ndarray):
+        self.words, self.end = words, int(np.searchsorted(words, _END))
+
+        def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in text_slices(batches, "text"):
+                hashes, endings, _ = _tokens(batch.column("text"))
+                at = np.minimum(np.searchsorted(words, hashes), len(words) - 1)
+                known = words[at] == hashes
+                codes = np.where(known, at, len(words) + endings).astype(np.int32)
+                others = hashes[~known].view(np.int64)
+                yield pa.record_batch([_lists(codes, [len(codes)]), _lists(others, [len(others)])], ["codes", "others"])
+        self.table = stored(rows.mapInArrow(code, "codes array<int>, others array<long>"), "coded-texts")
+
+    def class_pairs(self, of: np.ndarray, classes: int, frequent_only: bool = False) -> np.ndarray:
+        """How often one class follows another, with the class of every code in ``of``."""
+        end, most = self.end, len(self.words)
+
+        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            total = np.zeros(classes * classes)
+            for before, after in _neighbours(batches, end):
+                if frequent_only:
+                    both = (before < most) & (after < most)
+                    before, after = before[both], after[both]
+                total += np.bincount(of[before] * classes + of[after], minlength=len(total))
+            yield _cell_rows(total)
+        return _summed_cells(self.table.select("codes").mapInArrow(count, "cell int, n long"), classes)
+
+    def move_frequent(self, of: np.ndarray, table: np.ndarray) -> np.ndarray:
+        """Move every frequent word to its best class, all at once."""
+        end, most, classes = self.end, len(self.words), len(table)
+        sides = 2 * classes + 1
+
+        def cells(before: np.ndarray, after: np.ndarray) -> np.ndarray:
+            same, ahead, back = before == after, before < most, after < most
+            return np.concatenate([before[ahead & ~same] * sides + of[after[ahead & ~same]], before[ahead & same] * sides + 2 * classes,
+                                   after[back & ~same] * sides + classes + of[before[back & ~same]]])
+
+        def by_block(cell: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
+            block = cell // sides % _BLOCKS
+            order = np.argsort(block, kind="stable")
+            sizes = np.bincount(block, minlength=_BLOCKS)
+            return pa.record_batch([pa.array(np.arange(_BLOCKS, dtype=np.int32)), _lists(cell[order].astype(np.int32), sizes), _lists(n[order].astype(np.int32), sizes)], ["block", "cells", "counts"])
+
+        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return _grouped((cells(*pair) for pair in _neighbours(batches, end)), by_block)
+
+        def move(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            seen: dict[int, np.ndarray] = {}
+            for batch in batches:
+                for row, block in enumerate(batch.column("block").to_pylist()):
+                    total = seen.setdefault(block, np.zeros(-(-most // _BLOCKS) * sides, np.int64))
+                    cell = batch.column("cells")[row].values.to_numpy().astype(np.int64)
+                    total[cell // sides // _BLOCKS * sides + cell % sides] += batch.column("counts")[row].values.to_numpy()
+            for block, total in seen.items():
+                words = np.arange(block, most, _BLOCKS)
+                cell = np.flatnonzero(total)
+                yield pa.record_batch([pa.array(words.astype(np.int32)), pa.array(_moved(table, of[words], cell, total[cell]).astype(np.int32))], ["code", "class"])
+
+        found = self.table.select("codes").mapInArrow(count, "block int, cells array<int>, counts array<int>").repartition(_BLOCKS, "block")
+        moved = found.mapInArrow(move, "code int, class int").toArrow()  # a row per frequent word
+        now = of.copy()
+        now[moved.column("code").to_numpy()] = moved.column("class").to_numpy()
+        return now
+
+    def place_others(self, of: np.ndarray, table: np.ndarray) -> DataFrame:
+        """The best class of every other word: (word, ending, n, class, places).
+
+        None of these words is frequent, so each one's places fit a row. A place is
+        the class before, the class after, and whether the next word is frequent.
+        """
+        most, classes = len(self.words), len(table)
+
+        def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                others = batch.column("others").flatten()
+                codes = batch.column("codes").flatten().to_numpy()
+                # Each row closes with the end of a text, which so comes before the first word too.
+                at = np.flatnonzero(codes >= most)
+                before, after = codes[at - 1], codes[at + 1]
+                place = (of[before] * classes + of[after]) * 2 + (after < most)
+                yield pa.record_batch([others, pa.array((codes[at] - most).astype(np.int32)), pa.array(place.astype(np.int32))], ["word", "ending", "place"])
+
+        def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            sides = 2 * classes + 1
+            for batch in batches:
+                place = batch.column("places").flatten().to_numpy() // 2
+                word = np.repeat(np.arange(len(batch)), batch.column("places").value_lengths().to_numpy(zero_copy_only=False))
+                cells, n = np.unique(np.concatenate([word * sides + place % classes, word * sides + classes + place // classes]), return_counts=True)
+                own = of[most + batch.column("ending").to_numpy()]
+                yield pa.record_batch([batch.column("word"), batch.column("ending"), pa.array(np.bincount(word, minlength=len(batch)).astype(np.int64)),
+                                       pa.array(_moved(table, own, cells, n).astype(np.int32)), batch.column("places")], ["word", "ending", "n", "class", "places"])
+
+        met = self.table.mapInArrow(places, "word long, ending int, place int").groupBy("word").agg(F.first("ending").alias("ending"), F.collect_list("place").alias("places"))
+        return stored(met.mapInArrow(choose, "word long, ending int, n long, class int, places array<int>"), "other-words")
+
+
+def _neighbours(batches: Iterator[pa.RecordBatch], end: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Codes of neighbouring words; the end of a text comes before the first of each row."""
+    for batch in batches:
+        for codes in batch.column("codes"):
+            after = codes.values.to_numpy().astype(np.int64)
+            yield np.concatenate([[end], after[:-1]])[:len(after)], after
+
+
+def _class_pairs_of_others(others: DataFrame, classes: int) -> np.ndarray:
+    """Class pairs that hold a word of ``place_others``; of two such neighbours, the first counts by its ending."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(classes * classes)
         for batch in batches:
-            own, word, side, n = _entries(batch)
-            follows = np.where(side == 2 * classes, own[word], side)
-            ahead = (side < classes) | (side == 2 * classes)
-            total += np.bincount(own[word][ahead] * classes + follows[ahead], n[ahead], len(total))
-        yield pa.record_batch([pa.array(np.arange(len(total), dtype=np.int32)), pa.array(total.astype(np.int64))], ["cell", "n"])
+            place = batch.column("places").flatten().to_numpy()
+            own = np.repeat(batch.column("class").to_numpy(), batch.column("places").value_lengths().to_numpy(zero_copy_only=False)).astype(np.int64)
+            before, after, frequent = place // 2 // classes, place // 2 % classes, place % 2 == 1
+            total += np.bincount(before * classes + own, minlength=len(total)) + np.bincount(own[frequent] * classes + after[frequent], minlength=len(total))
+        yield _cell_rows(total)
+    return _summed_cells(others.select("class", "places").mapInArrow(count, "cell int, n long"), classes)
+
+
+def exchange_all(texts: CodedTexts, start: np.ndarray, classes: int, rounds: int) -> tuple[np.ndarray, np.ndarray]:
+    """Classes of all codes, and their table of class pairs, after moving the frequent words.
 
+    Words move at once in each round. Rounds end early when the likelihood no
+    longer rises, and the best classes count.
+    """
     best, best_table, highest, now = start, None, -np.inf, start
     for left in range(rounds, -1, -1):
-        others = pairs.where("before <> after")
-        sides = [others.join(now.select(F.col("word").alias(near), "class"), near).groupBy(F.col(far).alias("word"), (F.col("class") + shift).alias("side")).agg(F.sum("n").alias("n"))
-                 for near, far, shift in (("after", "before", 0), ("before", "after", classes))]
-        sides.append(pairs.where("before = after").select(F.col("before").alias("word"), F.lit(2 * classes).alias("side"), "n"))
-        met = sides[0].unionByName(sides[1]).unionByName(sides[2]).groupBy("word").agg(F.collect_list(F.struct("side", "n")).alias("met"))
-        told = stored(met.join(now, "word").select("word", "class", F.col("met.side").alias("sides"), F.col("met.n").alias("counts")), "neighbour-classes")
-        cells = told.mapInArrow(tables, "cell int, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
-        table = np.zeros(classes * classes)
-        table[cells.column("cell").to_numpy()] = cells.column("n").to_numpy()
-        table = table.reshape(classes, classes)
+        table = texts.class_pairs(now, classes)
         likelihood = _f(table).sum() - _f(table.sum(axis=0)).sum() - _f(table.sum(axis=1)).sum()
         if likelihood <= highest:
             break
         best, best_table, highest = now, table, likelihood
         if left:
-            def move(batches: Iterator[pa.RecordBatch], table: np.ndarray = table) -> Iterator[pa.RecordBatch]:
-                for batch in batches:
-                    for at in range(0, len(batch), 2_000):
-                        part = batch.slice(at, 2_000)
-                        yield pa.record_batch([part.column("word"), pa.array(best_classes(table, *_entries(part)).astype(np.int32))], ["word", "class"])
-            now = stored(told.mapInArrow(move, "word long, class int"), "word-classes")
+            now = texts.move_frequent(now, table)
     return best, best_table
 
 
@@ -225,8 +348,11 @@ def _units(hashes: np.ndarray, endings: np.ndarray, unit_words: np.ndarray) -> n
     return np.where(hashes == _END, 0, np.where(known, at + 1, endings + 1 + len(unit_words)))
 
 
-def learn_classes(texts: DataFrame, text: str = "text", classes: int = CLASSES, frequent: int = FREQUENT) -> ClassModel:
-    """Count all words, cluster them and measure the classes. Null texts count as empty."""
+def learn_classes(texts: DataFrame, text: str = "text", classes: int = CLASSES, frequent: int = FREQUENT, rounds: int = ROUNDS) -> ClassModel:
+    """Count all words, cluster them and measure the classes. Null texts count as empty.
+
+    ``rounds`` bounds how often the frequent words move; they stop once settled.
+    """
     rows = texts.select(F.col(text).alias("text"))
 
     def word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -237,7 +363,7 @@ def learn_classes(texts: DataFrame, text: str = "text", classes: int = CLASSES,
             out = np.empty(len(hashes), ending_of)
             out["word"], out["ending"] = hashes, endings
             return out
-        return _grouped(batches, codes, lambda c, n: pa.record_batch(
+        return _grouped((codes(b.column("text")) for b in text_slices(batches, "text")), lambda c, n: pa.record_batch(
             [pa.array(c["word"].view(np.int64)), pa.array(c["ending"]), pa.array(n)], ["word", "ending", "n"]))
 
     counted = rows.mapInArrow(word_counts, "word long, ending int, n long")
@@ -265,7 +391,7 @@ def learn_classes(texts: DataFrame, text: str = "text", classes: int = CLASSES,
             hashes, endings, _ = _tokens(column)
             own = _units(hashes, endings, unit_words)
             return np.concatenate([[0], own[:-1]])[:len(own)] * units + own
-        return _grouped(batches, codes, lambda c, n: pa.record_batch([pa.array(c.astype(np.int32)), pa.array(n)], ["pair", "n"]))
+        return _grouped((codes(b.column("text")) for b in text_slices(batches, "text")), lambda c, n: pa.record_batch([pa.array(c.astype(np.int32)), pa.array(n)], ["pair", "n"]))
 
     # At most one row per pair of units.
     found = rows.mapInArrow(neighbours, "pair int, n long").groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
@@ -274,25 +400,26 @@ def learn_classes(texts: DataFrame, text: str = "text", classes: int = CLASSES,
     pairs = pairs.reshape(units, units)
     class_of = exchange_classes(pairs, classes)
 
-    def first_classes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            unit = _units(batch.column("word").to_numpy().view(np.uint64), batch.column("ending").to_numpy(), unit_words)
-            yield pa.record_batch([batch.column("word"), pa.array(class_of[unit].astype(np.int32))], ["word", "class"])
-
-    def word_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        both = np.dtype([("before", np.int64), ("after", np.int64)])
-
-        def codes(column: pa.Array) -> np.ndarray:
-            after = _tokens(column)[0].view(np.int64)
-            out = np.empty(len(after), both)
-            out["before"], out["after"] = np.concatenate([[0], after[:-1]])[:len(after)], after
-            return out
-        return _grouped(batches, codes, lambda c, n: pa.record_batch([pa.array(c["before"]), pa.array(c["after"]), pa.array(n)], ["before", "after", "n"]))
-
-    neighbouring = stored(rows.mapInArrow(word_pairs, "before long, after long, n long").groupBy("before", "after").agg(F.sum("n").alias("n")), "word-pairs")
-    moved, table = exchange_all(neighbouring, stored(vocabulary.select("word", "ending").mapInArrow(first_classes, "word long, class int"), "word-classes"), classes)
-    table = np.zeros((classes, classes)) if table is None else table
-    vocabulary = stored(vocabulary.join(moved, "word"), "classed-vocabulary")
+    known = vocabulary.where((level >= lowest) | (F.col("word") == 0))
+    held_words = known.select("word", "n", "ending").toPandas()
+    order = np.argsort(held_words["word"].to_numpy(np.int64).view(np.uint64))
+    top_words, top_counts, top_endings = (held_words[c].to_numpy(np.int64)[order] for c in ("word", "n", "ending"))
+    top_words = top_words.view(np.uint64)
+    table, of = np.zeros((classes, classes)), np.zeros(0, np.int64)
+    words = vocabulary.select("word", "ending", "n", F.lit(0).alias("class"))
+    if len(top_words):
+        coded = CodedTexts(rows, top_words)
+        start = class_of[np.concatenate([_units(top_words, top_endings, unit_words), 1 + len(unit_words) + np.arange(ENDINGS)])]
+        of, table = exchange_all(coded, start, classes, rounds)
+        others = coded.place_others(of, table)
+        table = coded.class_pairs(of, classes, frequent_only=True) + _class_pairs_of_others(others, classes)
+
+        def with_class(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                at = np.searchsorted(top_words, batch.column("word").to_numpy().view(np.uint64))
+                yield pa.record_batch([*batch.columns, pa.array(of[at].astype(np.int32))], [*batch.schema.names, "class"])
+        words = known.select("word", "ending", "n").mapInArrow(with_class, "word long, ending int, n long, class int").unionByName(others.drop("places"))
+    vocabulary = stored(words, "classed-vocabulary")
 
     class_tokens = table.sum(axis=0)
     overall = (class_tokens + 0.5) / (class_tokens + 0.5).sum()
@@ -304,12 +431,8 @@ def learn_classes(texts: DataFrame, text: str = "text", classes: int = CLASSES,
     class_types = types_of.sum(axis=0)
     class_of_ending = np.where(types_of.any(axis=1), types_of.argmax(axis=1), class_types.argmax())
     discount = once / (once + 2 * twice) if once and twice else 0.5
-    held_words = vocabulary.where((level >= lowest) | (F.col("word") == 0)).select("word", "n", "class").toPandas()
-    top_words = held_words["word"].to_numpy(np.int64).view(np.uint64)
-    order = np.argsort(top_words)
-    top_classes = held_words["class"].to_numpy(np.int64)[order]
-    return ClassModel(vocabulary.select("word", "n", "class"), tokens, types, discount, top_words[order], held_words["n"].to_numpy(np.int64)[order], top_classes,
-                      class_of_ending, int(top_classes[0]) if len(order) else 0, log_after, class_tokens, class_types)
+    return ClassModel(vocabulary.select("word", "n", "class"), tokens, types, discount, top_words, top_counts, of[:len(top_words)],
+                      class_of_ending, int(of[0]) if len(of) else 0, log_after, class_tokens, class_types)
 
 
 def score_texts(docs: DataFrame, model: ClassModel, id_column: str = "doc_id", text: str = "text") -> DataFrame:
