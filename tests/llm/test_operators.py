@@ -215,3 +215,23 @@ def test_vectors_of_every_length_are_compared(spark):
 ])
 def test_empty_tables(docs, job):
     assert job(docs.limit(0)).count() == 0
+
+
+def test_class_pairs_are_those_of_the_texts(spark, docs, monkeypatch):
+    monkeypatch.setattr(class_model, "UNIT_WORDS", 8)
+    for frequent in (40, 100_000):
+        model = class_model.learn_classes(docs, classes=5, frequent=frequent, rounds=2)
+        of = {r["word"]: r["class"] for r in model.vocabulary.collect()}
+        counts = {r["word"]: r["n"] for r in model.vocabulary.collect()}
+        hashes = [class_model._tokens(pa.array([r.text], pa.string()))[0].view(np.int64).tolist() for r in docs.select("text").collect()]
+        seen = np.zeros(5)
+        for h in sum(hashes, []):
+            seen[of[h]] += 1
+        assert np.array_equal(model.class_tokens, seen) and sum(counts.values()) == seen.sum() == model.tokens
+    # With every word at hand in the tasks, the transitions are exact too.
+    pairs = np.zeros((5, 5))
+    for text in hashes:
+        for before, after in zip([0, *text], text):
+            pairs[of[before], of[after]] += 1
+    overall = (seen + 0.5) / (seen + 0.5).sum()
+    assert np.allclose(10 ** model.log_after, (pairs + 5 * overall) / (pairs.sum(axis=1, keepdims=True) + 5))
