@@ -333,6 +333,10 @@ def player_profiles(spark: SparkSession, root: str) -> DataFrame:
     return analytics.player_profiles(m.positions, m.canonical_matches, m.canonical_players)
 
 
+def registered_players(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.registered_players(Model(spark, root).raw)
+
+
 def innings_total_forecast(spark: SparkSession, root: str) -> DataFrame:
     checkpoint_root(spark)
     m = Model(spark, root)

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from scorebook.functions.text import variant_long, variant_text
 from scorebook.plans.curated import of_canonical_documents
 from scorebook.schemas import DOC_KEY, LINEAGE
 
@@ -357,3 +358,30 @@ def innings_total_forecast(innings: DataFrame, since: str = FORECAST_FROM) -> Da
     forecast = (F.col("m.total") + F.col("m.by.run") * (F.col(runs) - F.col("m.runs")) + F.col("m.by.wicket") * (F.col(wickets) - F.col("m.wickets")))
     return innings.where(F.col("event_date") >= start).withColumn("m", learnt).select(
         "match_type_number", "team", runs, forecast.alias("forecast_total"), "total")
+
+
+def registered_players(raw: DataFrame) -> DataFrame:
+    """Every registry id with the names, sides and matches it was seen with.
+
+    A registry lists umpires too, so an entry counts only if a squad of the same
+    document holds its name. Names are matched within the document's own row, and
+    only the entries found leave the scan.
+    """
+    squads = F.map_entries(F.try_variant_get("info", "$.players", "map<string,variant>"))
+    members = F.flatten(F.transform(squads, lambda squad: F.transform(
+        F.coalesce(F.try_variant_get(squad["value"], "$", "array<variant>"), F.array().cast("array<variant>")),
+        lambda p: F.struct(squad["key"].alias("team"), variant_text(p, "$").alias("name")))))
+    people = F.map_entries(F.try_variant_get("info", "$.registry.people", "map<string,variant>"))
+    listed = raw.select(variant_long("info", "$.match_type_number").alias("match_type_number"), *LINEAGE,
+                        variant_text("info", "$.dates[0]").cast("date").alias("event_date"), members.alias("members"), people.alias("people"))
+    entries = F.transform("people", lambda person: F.struct(
+        variant_text(person["value"], "$").alias("registry_id"), person["key"].alias("name"),
+        F.transform(F.filter("members", lambda m: m["name"] == person["key"]), lambda m: m["team"]).alias("teams")))
+    # A document without entries keeps its row: it may be the canonical one.
+    found = listed.select("match_type_number", *LINEAGE, "event_date",
+                          F.filter(entries, lambda e: e["registry_id"].isNotNull() & (F.size(e["teams"]) > 0)).alias("entries"))
+    seen = of_canonical_documents(found).select("match_type_number", "event_date", F.inline("entries"))
+    names = seen.select("registry_id", "match_type_number", "event_date", "name", F.explode("teams").alias("team"))
+    return names.groupBy("registry_id").agg(
+        F.sort_array(F.collect_set("name")).alias("names"), F.sort_array(F.collect_set("team")).alias("teams"),
+        F.count_distinct("match_type_number").alias("matches"), F.min("event_date").alias("first_date"), F.max("event_date").alias("last_date"))

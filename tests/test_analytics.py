@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from scorebook import jobs
 from scorebook.plans import analytics
 from scorebook.sources import warehouse
+from scorebook.sources.stage import loaded_records
 from tests import python_model as pm
+from tests.documents import golden, stage_frame
 
 
 @pytest.fixture(scope="module", params=["sf0.001", "odd"])
@@ -211,6 +213,40 @@ def test_player_profiles(spark, case):
         assert r.batting_average == (runs / out if out else None) and r.bowling_average == (conceded / taken if taken else None)
 
 
+def registry(docs):
+    seen = defaultdict(lambda: (set(), set(), set(), set()))
+    for doc in docs:
+        info = doc["info"]
+        for name, key in (pm.get(info, "registry", "people") or {}).items():
+            sides = {side for side, squad in (info.get("players") or {}).items() if name in [pm.text(p) for p in squad or []]}
+            if pm.text(key) and sides:
+                for held, more in zip(seen[pm.text(key)], ({name}, sides, {info["match_type_number"]}, {pm.text(pm.get(info, "dates", 0))} - {None})):
+                    held |= more
+    return {key: (sorted(names), sorted(sides), len(matches), min(dates, default=None), max(dates, default=None)) for key, (names, sides, matches, dates) in seen.items()}
+
+
+def found_players(table):
+    text = lambda day: day and day.isoformat()
+    return {r.registry_id: (r.names, r.teams, r.matches, text(r.first_date), text(r.last_date)) for r in table.collect()}
+
+
+def test_registered_players(spark, case):
+    root, docs = case
+    assert found_players(jobs.registered_players(spark, root)) == registry([doc for doc, _ in docs])
+
+
+def test_registered_players_with_shared_names_and_several_spellings(spark):
+    first = golden(registry={"people": {"A1": "x1", "B1": "x2", "Umpire": "x3", "A2": "null", "A3": None}})
+    second = golden(match_type_number=2, dates=["2023-11-21"], players={"Avalon": ["A. One", "B1", "B1"], "Borea": ["B1"], "Caldria": []},
+                    registry={"people": {"A. One": "x1", "B1": "x4"}})
+    unlisted, later_copy = golden(match_type_number=3), golden(match_type_number=3, registry={"people": {"A1": "x9"}})
+    undated = golden(match_type_number=4, dates=None, registry={"people": {"B2": 7}})
+    files = {f"odi/json/{i}.json": doc for i, doc in enumerate((first, second, unlisted, later_copy, undated))}
+    found = found_players(analytics.registered_players(loaded_records(stage_frame(spark, files))))
+    assert found == {"x1": (["A. One", "A1"], ["Avalon"], 2, "2023-11-19", "2023-11-21"), "x2": (["B1"], ["Borea"], 1, "2023-11-19", "2023-11-19"),
+                     "x4": (["B1"], ["Avalon", "Borea"], 1, "2023-11-21", "2023-11-21"), "7": (["B2"], ["Borea"], 1, None, None)}
+
+
 def test_innings_total_forecast(spark):
     """Made-up innings whose totals are twice their runs after 20 overs, and ten more, less five for each wicket."""
     learnt = [(i, f"201{i}-05-01", "A", 2 * r + 10 - 5 * w, r, w) for i, (r, w) in enumerate([(50, 1), (80, 0), (110, 4), (70, 2)])]
