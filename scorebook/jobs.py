@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorebook.functions.text import null_if_tokens, variant_text
-from scorebook.plans import analytics, bulk_load, corrections, curated, facts, full_build, profiling, quality_reports
+from scorebook.plans import analytics, bulk_load, corrections, curated, facts, fields, full_build, profiling, quality_reports
 from scorebook.plans.model import Model
 from scorebook.schemas import DOC_KEY, LINEAGE
 from scorebook.session import checkpoint_root, new_run_folder
@@ -337,6 +337,10 @@ def registered_players(spark: SparkSession, root: str) -> DataFrame:
     return analytics.registered_players(Model(spark, root).raw)
 
 
+def document_field_inventory(spark: SparkSession, root: str) -> DataFrame:
+    return fields.field_inventory(Model(spark, root).raw)
+
+
 def innings_total_forecast(spark: SparkSession, root: str) -> DataFrame:
     checkpoint_root(spark)
     m = Model(spark, root)
