@@ -359,6 +359,11 @@ def late_corrections(spark: SparkSession, root: str) -> DataFrame:
     return profiling.late_corrections(m.matches, m.canonical)
 
 
+def correction_changes(spark: SparkSession, root: str) -> DataFrame:
+    m = _shared(spark, root)
+    return fields.correction_changes(profiling.late_corrections(m.matches, m.canonical), m.canonical, m.files)
+
+
 def backdated_matches(spark: SparkSession, root: str) -> DataFrame:
     return profiling.backdated_matches(Model(spark, root).canonical_matches)
 

@@ -1,4 +1,4 @@
-"""Which fields the loaded documents hold, at any depth.
+"""Which fields the loaded documents hold, at any depth, and which of them corrections change.
 
 Documents nest to no fixed depth, so each one is walked in Python, next to the scan.
 Every task counts the fields of many documents before it sends anything.
@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterator
+from decimal import Decimal
 from typing import Any
 
 import pyarrow as pa
@@ -20,20 +21,23 @@ NAMED_BY_DATA = ("/info/players", "/info/registry/people")
 
 _TYPES = {dict: "object", list: "array", str: "string", int: "number", float: "number", bool: "boolean", type(None): "null"}
 _COUNTS = "path string, json_type string, occurrences bigint, documents bigint, first_modified_ts timestamp_ntz, last_modified_ts timestamp_ntz"
+_CHANGES = "match_type_number bigint, stg_file_name string, stg_file_row_number bigint, path string, change string, old_value string, new_value string"
 
 
-def fields_of(document: dict[str, Any]) -> Iterator[tuple[str, str]]:
-    """The path and JSON type of every value, with ``*`` for array positions and names of sides and people."""
-    waiting: list[tuple[str, Any]] = [("", document)]
+def values_of(document: dict[str, Any], as_fields: bool = False) -> Iterator[tuple[str, Any]]:
+    """Every value of the record with its JSON Pointer.
+
+    With ``as_fields`` array positions and names of sides and people become ``*``.
+    """
+    waiting: list[tuple[str, Any]] = [(f"/{name}", document[name]) for name in MEMBERS]
     while waiting:
         path, value = waiting.pop()
-        if path:
-            yield path, _TYPES[type(value)]
+        yield path, value
         if isinstance(value, list):
-            waiting += [(f"{path}/*", item) for item in value]
+            waiting += [(f"{path}/{'*' if as_fields else i}", item) for i, item in enumerate(value)]
         elif isinstance(value, dict):
             for name, item in value.items():
-                step = "*" if path in NAMED_BY_DATA else name.replace("~", "~0").replace("/", "~1")
+                step = "*" if as_fields and path in NAMED_BY_DATA else name.replace("~", "~0").replace("/", "~1")
                 waiting.append((f"{path}/{step}", item))
 
 
@@ -42,7 +46,8 @@ def _count_fields(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     for batch in batches:
         for row in batch.to_pylist():
             found: dict[tuple[str, str], int] = {}
-            for field in fields_of({name: json.loads(row[name]) for name in MEMBERS}):
+            for path, value in values_of({name: json.loads(row[name]) for name in MEMBERS}, as_fields=True):
+                field = path, _TYPES[type(value)]
                 found[field] = found.get(field, 0) + 1
             at = row["stg_modified_ts"]
             for field, n in found.items():
@@ -62,3 +67,50 @@ def field_inventory(raw: DataFrame) -> DataFrame:
     return texts.mapInArrow(_count_fields, _COUNTS).groupBy("path", "json_type").agg(
         F.sum("occurrences").alias("occurrences"), F.sum("documents").alias("documents"),
         F.min("first_modified_ts").alias("first_modified_ts"), F.max("last_modified_ts").alias("last_modified_ts"))
+
+
+class _Digits(str):
+    """A number as the document writes it."""
+
+
+def _leaves(content: bytes, record: int) -> dict[str, Any]:
+    """Path and value of all strings, numbers, booleans, nulls and empty objects and arrays of a file's record."""
+    value = json.loads(content, parse_int=_Digits, parse_float=_Digits)
+    document = value[record - 1] if isinstance(value, list) else value
+    return {path: leaf for path, leaf in values_of(document) if not (isinstance(leaf, (dict, list)) and leaf)}
+
+
+def _comparable(leaf: Any) -> tuple[type, Any]:
+    return type(leaf), Decimal(leaf) if isinstance(leaf, _Digits) else leaf
+
+
+def _text(leaf: Any) -> str | None:
+    return leaf if leaf is None or isinstance(leaf, str) else json.dumps(leaf)
+
+
+def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        out = []
+        for row in batch.to_pylist():
+            old, new = _leaves(row["old"], row["old_record"]), _leaves(row["new"], row["stg_file_row_number"])
+            for path in old.keys() | new.keys():
+                if path in old and path in new and _comparable(old[path]) == _comparable(new[path]):
+                    continue
+                change = "added" if path not in old else "removed" if path not in new else "changed"
+                out.append((row["match_type_number"], row["stg_file_name"], row["stg_file_row_number"], path, change, _text(old.get(path)), _text(new.get(path))))
+        columns = zip(*out) if out else [[]] * 7
+        types = (pa.int64(), pa.string(), pa.int64(), *[pa.string()] * 4)
+        yield pa.record_batch([pa.array([str(v) if isinstance(v, _Digits) else v for v in c], t) for c, t in zip(columns, types)], [c.split()[0] for c in _CHANGES.split(", ")])
+
+
+def correction_changes(late: DataFrame, canonical: DataFrame, files: DataFrame) -> DataFrame:
+    """One row per value that a late record adds to, removes from or changes in its match's canonical document.
+
+    Paths are JSON Pointers, so arrays compare by position. Numbers are equal if
+    their values are, and are shown as written. Only files of corrected matches are read again.
+    """
+    first = canonical.select("match_type_number", F.col("stg_file_name").alias("old_file"), F.col("stg_file_row_number").alias("old_record"))
+    pairs = late.select("match_type_number", "stg_file_name", "stg_file_row_number").join(first, "match_type_number")
+    both = (pairs.join(files.select(F.col("path").alias("stg_file_name"), F.col("content").alias("new")), "stg_file_name")
+            .join(files.select(F.col("path").alias("old_file"), F.col("content").alias("old")), "old_file"))
+    return both.select("match_type_number", "stg_file_name", "stg_file_row_number", "new", "old", "old_record").mapInArrow(_compare, _CHANGES)

@@ -1,11 +1,13 @@
-"""The field inventory compared with a plain recursive walk, and on made-up odd documents."""
+"""Field inventory and changes by corrections compared with a plain recursive walk, and on made-up odd documents."""
 
+import json
 from collections import Counter
 
 import pytest
 
 from scorebook import jobs
-from scorebook.plans.fields import field_inventory
+from scorebook.plans import curated, profiling
+from scorebook.plans.fields import correction_changes, field_inventory
 from scorebook.sources import warehouse
 from scorebook.sources.stage import loaded_records
 from tests import python_model as pm
@@ -45,3 +47,34 @@ def test_names_with_slashes_types_that_vary_and_no_documents(spark):
     assert found["/info/A~1b~0c/*", "null"] == found["/info/A~1b~0c/*", "boolean"] == (1, 1)
     assert found["/info/players/*/*", "string"] == (12, 2) and found["/meta", "object"] == (2, 2)
     assert field_inventory(loaded_records(stage_frame(spark, {"odi/json/3.json": b"{"}))).count() == 0
+
+
+def test_changes_of_all_corrections(spark, data_dir):
+    root = f"{data_dir}/sf0.001"
+    loaded, _ = pm.records([tuple(r) for r in warehouse.read_stage(spark, root).collect()])
+    documents = {(path, i): (key, doc) for path, i, key, _ts, doc in loaded}
+    chosen = {number: (v[0], v[1]) for number, v in pm.canonical(loaded).items()}
+
+    def leaves(value, path=""):
+        items = value.items() if isinstance(value, dict) else enumerate(value) if isinstance(value, list) else ()
+        return {k: v for name, item in items for k, v in leaves(item, f"{path}/{name}").items()} if items else {path: value}
+    expected = set()
+    for (path, i), (key, doc) in documents.items():
+        old_key, old = documents[chosen[doc["info"]["match_type_number"]]]
+        if key != old_key:
+            a, b = ({k: v for k, v in leaves(d).items() if k.split("/")[1] in ("meta", "info", "innings")} for d in (old, doc))
+            expected |= {(path, i, k, "added" if k not in a else "removed" if k not in b else "changed") for k in a.keys() | b.keys() if k not in a or k not in b or a[k] != b[k]}
+    found = [(r.stg_file_name, r.stg_file_row_number, r.path, r.change) for r in jobs.correction_changes(spark, root).collect()]
+    assert expected and len(found) == len(set(found)) and set(found) == expected
+
+
+def test_changed_values_are_shown_as_written(spark):
+    old = golden(rate=1, share=12.5, flag=True, rest=[])
+    new = b'{"other": 1, ' + json.dumps(golden(rate="1", flag=1, rest=["x", {}])).replace('"rate": "1"', '"rate": 1.0, "share": 12.50, "note": null, "cost": 3.10').encode()[1:]
+    files = stage_frame(spark, {"odi/json/1.json": old, "odi/json/2.json": b"[" + new + b"]"})
+    raw = loaded_records(files)
+    canonical = curated.canonical_documents(raw)
+    found = correction_changes(profiling.late_corrections(curated.match_detail(raw), canonical), canonical, files)
+    assert {tuple(r)[3:] for r in found.collect()} == {
+        ("/info/flag", "changed", "true", "1"), ("/info/note", "added", None, None), ("/info/cost", "added", None, "3.10"),
+        ("/info/rest", "removed", "[]", None), ("/info/rest/0", "added", None, "x"), ("/info/rest/1", "added", None, "{}")}
