@@ -16,13 +16,23 @@ from scorebook.llm import jobs, languages, mixing, pieces, quality, simhash
 from scorebook.llm.stored import stored
 
 
+#: The columns of documents that stages read or fill.
+_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
+
+
+def _apart(docs: DataFrame) -> DataFrame:
+    """The documents with every further column under a name that no stage uses for its own results."""
+    return docs.toDF(*[c if c in _COLUMNS else f"further_{i}" for i, c in enumerate(docs.columns)])
+
+
 def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents of poor quality, judged by a classifier and the rate of their source and language.
 
     Null and empty texts go. Without usable labels every text with words stays.
     """
     model = quality.learn_quality(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return quality.with_quality(docs, model).where(F.col("quality") >= quality.ACCEPTED).select(*docs.columns)
+    own = _apart(docs)
+    return quality.with_quality(own, model).where(F.col("quality") >= quality.ACCEPTED).select(*own.columns).toDF(*docs.columns)
 
 
 def documents_in_a_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -35,9 +45,10 @@ def documents_in_a_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -
     prototypes = languages.learn_prototypes(docs)
     if not prototypes:
         return docs
-    found = docs.withColumn("found", languages.identify_language(F.col("text"), prototypes))
+    own = _apart(docs)
+    found = own.withColumn("found", languages.identify_language(F.col("text"), prototypes))
     lang = F.coalesce("lang", "found.lang").alias("lang")
-    return found.where(F.col("found.lang") != languages.UNKNOWN).select(*[lang if c == "lang" else F.col(c) for c in docs.columns])
+    return found.where(F.col("found.lang") != languages.UNKNOWN).select(*[lang if c == "lang" else F.col(c) for c in own.columns]).toDF(*docs.columns)
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

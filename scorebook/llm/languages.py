@@ -139,4 +139,5 @@ def identify_language(text: Column, prototypes: dict[str, list[float]]) -> Colum
                 scores.append(min(1.0, max(0.0, float(near[best]))))
         return pa.StructArray.from_arrays([pa.array(langs, pa.string()), pa.array(scores, pa.float64())], fields=list(kind))
 
-    return identify(text)
+    # Spark repeats a deterministic function for a filter on its result; this one costs more than the rest of a query.
+    return identify.asNondeterministic()(text)
