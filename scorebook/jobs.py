@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorebook.functions.text import null_if_tokens, variant_text
-from scorebook.plans import analytics, bulk_load, corrections, curated, facts, fields, full_build, profiling, quality_reports
+from scorebook.plans import analytics, bulk_load, chases, corrections, curated, facts, fields, full_build, profiling, quality_reports, ratings
 from scorebook.plans.model import Model
 from scorebook.schemas import DOC_KEY, LINEAGE
 from scorebook.session import checkpoint_root, new_run_folder
@@ -348,6 +348,22 @@ def innings_total_forecast(spark: SparkSession, root: str) -> DataFrame:
     return analytics.innings_total_forecast(analytics.first_innings(m.positions, m.canonical_matches).checkpoint())
 
 
+def win_probability_by_over(spark: SparkSession, root: str) -> DataFrame:
+    checkpoint_root(spark)
+    # A few numbers per over, kept because they are read several times.
+    return chases.win_probability_by_over(chases.chase_overs(Model(spark, root).raw).checkpoint())
+
+
+def side_ratings(spark: SparkSession, root: str) -> DataFrame:
+    return ratings.side_ratings(Model(spark, root).canonical_matches)
+
+
+def adjusted_player_ratings(spark: SparkSession, root: str) -> DataFrame:
+    sides = {"first_team": variant_text("info", "$.teams[0]"), "second_team": variant_text("info", "$.teams[1]")}
+    records = Model(spark, root).raw.withColumns(sides)
+    return ratings.adjusted_player_ratings(curated.deliveries(records, with_positions=True, carry=tuple(sides), every_document=True))
+
+
 # Copies, corrections and arrival order.
 
 def apply_late_corrections(spark: SparkSession, root: str) -> DataFrame:

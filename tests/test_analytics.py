@@ -2,11 +2,13 @@
 
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from scorebook import jobs
-from scorebook.plans import analytics
+from scorebook.plans import analytics, chases, ratings
+from scorebook.plans.model import Model
 from scorebook.sources import warehouse
 from scorebook.sources.stage import loaded_records
 from tests import python_model as pm
@@ -285,3 +287,94 @@ def test_no_plan_moves_whole_documents(spark, case):
                 assert not any(f"{name}#" in carried for name in ("info", "innings", "content")), carried
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", joins)
+
+
+def test_side_ratings(spark, case):
+    root, docs = case
+    played = []
+    for doc, _ in docs:
+        info = doc["info"]
+        date, winner = pm.text(pm.get(info, "dates", 0)), pm.text(pm.get(info, "outcome", "winner"))
+        a, b = (pm.text(pm.get(info, "teams", i)) for i in (0, 1))
+        tied = not winner and pm.get(info, "outcome", "result") == "tie"
+        if date and a and b and a != b and (tied or winner in (a, b)):
+            played.append((date, info["match_type_number"], a, b, 0.5 if tied else float(winner == a)))
+    ratings_, expected = defaultdict(lambda: 1500.0), {}
+    for _, match, a, b, score in sorted(played):
+        before = ratings_[a], ratings_[b]
+        change = 20 * (score - 1 / (1 + 10 ** ((before[1] - before[0]) / 400)))
+        ratings_[a] += change
+        ratings_[b] -= change
+        expected[match, a], expected[match, b] = (before[0], ratings_[a]), (before[1], ratings_[b])
+    matches = Model(spark, root).canonical_matches
+    for table in (jobs.side_ratings(spark, root), ratings.side_ratings(matches, block=max(1, len(played) // 3))):
+        found = {(r.match_type_number, r.team): (r.rating_before, r.rating_after) for r in table.collect()}
+        assert found.keys() == expected.keys() and all(found[k] == pytest.approx(expected[k]) for k in expected)
+    assert ratings.side_ratings(matches.limit(0)).count() == 0
+
+
+def test_adjusted_player_ratings(spark, case):
+    """Compared with a direct solution of the same least squares."""
+    root, docs = case
+    rows_ = []
+    for _, _, side, info, _, ball in balls(docs):
+        first, second = (pm.text(pm.get(info, "teams", i)) for i in (0, 1))
+        batter, bowler = (side, pm.text(ball["batter"])), (second if side == first else first, pm.text(ball["bowler"]))
+        runs = pm.text(pm.get(ball, "runs", "batter"))
+        if all((*batter, *bowler, runs)):
+            rows_.append((("batting", *batter), ("bowling", *bowler), int(runs)))
+    place = {player: i for i, player in enumerate(sorted({p for row in rows_ for p in row[:2]}))}
+    mean = np.mean([runs for *_, runs in rows_])
+    left, right, faced = np.eye(len(place)) * 100, np.zeros(len(place)), defaultdict(list)
+    for batter, bowler, runs in rows_:
+        pair = [place[batter], place[bowler]]
+        left[np.ix_(pair, pair)] += 1
+        right[pair] += runs - mean
+        faced[batter].append(runs)
+        faced[bowler].append(runs)
+    numbers = np.linalg.solve(left, right)
+    found = {(r.role, r.team, r.player_name): (r.deliveries, r.runs_per_100, r.adjusted_per_100) for r in jobs.adjusted_player_ratings(spark, root).collect()}
+    assert found.keys() == place.keys()
+    for player, values in found.items():
+        assert values == pytest.approx((len(faced[player]), 100 * np.mean(faced[player]), 100 * (mean + numbers[place[player]])))
+
+
+def test_chase_overs(spark, case):
+    root, docs = case
+    scores, sides, infos = defaultdict(lambda: [0, 0, 0]), {}, {}
+    for doc, _ in docs:
+        match = pm.get(doc, "info", "match_type_number")
+        infos[match] = doc["info"]
+        sides |= {(match, n): pm.text(pm.get(innings, "team")) for n, innings in enumerate(doc["innings"], start=1)}
+    for match, n, _, _, over, ball in balls(docs):
+        score = scores[match, n, over]
+        for i, more in enumerate((number(pm.get(ball, "runs", "total")), len(wickets(ball)), 1)):
+            score[i] += more
+    expected = {}
+    for match, n, over in scores:
+        winner = pm.text(pm.get(infos[match], "outcome", "winner"))
+        if n != 2 or pm.text(pm.get(infos[match], "outcome", "method")) or not winner or winner not in (sides[match, 1], sides[match, 2]):
+            continue
+        first = sum(s[0] for (m, i, _), s in scores.items() if (m, i) == (match, 1))
+        upto = [s for (m, i, o), s in scores.items() if (m, i) == (match, 2) and o <= over]
+        expected[match, over] = (sides[match, 2], first + 1 - sum(s[0] for s in upto), sum(s[1] for s in upto), winner == sides[match, 2])
+    found = chases.chase_overs(Model(spark, root).raw).collect()
+    assert {(r.match_type_number, r.over): (r.team, r.runs_needed, r.wickets, r.won) for r in found} == expected
+
+
+def test_win_probability_by_over(spark):
+    """Made-up chases that are won where fewer than six runs an over are needed."""
+    kind = "match_type_number long, over long, team string, event_date string, runs_needed long, wickets long, overs_left double, won boolean"
+    made = [(year * 1000 + needed, over, "A", f"{year}-05-01", needed, 3, 50.0 - over, needed < 6 * (50 - over))
+            for year in (2015, 2021) for needed in range(5, 300, 7) for over in (10, 30, 45)]
+    undated = (1, 1, "A", None, 10, 0, 49.0, True)
+
+    def chances(rows_):
+        table = spark.createDataFrame(rows_, kind).withColumn("event_date", F.to_date("event_date"))
+        return chases.win_probability_by_over(table).collect()
+    found = chances([*made, undated])
+    assert len(found) == len(made) // 2
+    assert np.mean([(r.win_probability - r.won) ** 2 for r in found]) < 0.05
+    assert {r.win_probability for r in chances([m for m in made if m[3] > "2020"])} == {None}
+    # Learnt from wins alone, every chase looks won.
+    assert all(r.win_probability > 0.99 for r in chances([m for m in made if m[3] > "2020" or m[-1]]))
