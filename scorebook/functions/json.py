@@ -1,5 +1,8 @@
 """Strict parsing of whole files as single JSON values."""
 
+import json
+
+import pyarrow as pa
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,3 +45,33 @@ def top_level_type(text: Column, is_json: Column) -> Column:
         .otherwise("number")
     )
     return F.when(is_json, kind)
+
+
+class _Digits(str):
+    """A number as the text spells it."""
+
+
+def written_numbers(text: Column, *keys: str) -> Column:
+    """The numbers under ``keys`` in each record of a JSON text, spelt as in the text; NULL for records without one.
+
+    A variant keeps a number's value but not its spelling: 12.50 comes back as
+    12.5 and 1e3 as 1000.0. This parses a text again, so give it only the texts
+    in which a number follows the last key; a NULL text gives NULL.
+    """
+    def number(record: object) -> str | None:
+        for key in keys:
+            record = record.get(key) if isinstance(record, dict) else None
+        return str(record) if isinstance(record, _Digits) else None
+
+    @F.arrow_udf("array<string>")
+    def spelt(texts: pa.Array) -> pa.Array:
+        found = []
+        for one in texts.to_pylist():
+            try:
+                value = None if one is None else json.loads(one, parse_float=_Digits, parse_int=_Digits)
+            except ValueError:  # such files are rejected anyway
+                value = None
+            found.append(None if one is None else [number(record) for record in (value if isinstance(value, list) else [value])])
+        return pa.array(found, pa.list_(pa.string()))
+
+    return spelt(F.when(text.rlike(f'"{keys[-1]}"[ \\t\\n\\r]*:[ \\t\\n\\r]*[-0-9]'), text))

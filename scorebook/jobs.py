@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scorebook.functions.text import null_if_tokens, variant_text
+from scorebook.functions.text import variant_text
 from scorebook.plans import analytics, bulk_load, chases, corrections, curated, facts, fields, full_build, profiling, quality_reports, ratings
 from scorebook.plans.model import Model
 from scorebook.schemas import DOC_KEY, LINEAGE
@@ -42,10 +42,7 @@ def strip_outer_array(spark: SparkSession, root: str) -> DataFrame:
 
 
 def null_if_tokens_city(spark: SparkSession, root: str) -> DataFrame:
-    raw = Model(spark, root).raw
-    source = F.variant_get("info", "$.city", "string")
-    return raw.select("stg_file_name", "stg_file_row_number", source.alias("city_source"),
-                      null_if_tokens(source).alias("city"))
+    return stage_source.record_cities(Model(spark, root).files)
 
 
 def file_lineage(spark: SparkSession, root: str) -> DataFrame:

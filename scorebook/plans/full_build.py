@@ -53,7 +53,7 @@ def full_refresh(spark: SparkSession, warehouse_root: str, out_folder: str,
         return f"{out}/{name}"
 
     def read(name: str) -> DataFrame:
-        return spark.read.parquet(path(name))
+        return tables.read_table(spark, path(name))
 
     counts: dict[str, int] = {}
     files = stage_source.match_files(warehouse.read_stage(spark, warehouse_root), prefix)
@@ -61,7 +61,7 @@ def full_refresh(spark: SparkSession, warehouse_root: str, out_folder: str,
     # Raw layer and rejects (history ignored: everything staged is loaded), from one parse.
     parts = {"match_raw_table": (RAW_SCHEMA, not_null_check("match_raw_table")), "load_rejects": (REJECT_SCHEMA, None)}
     counts |= tables.write_split_checked(stage_source.load_rows(files), out, parts)
-    raw = spark.read.schema(RAW_SCHEMA).parquet(path("match_raw_table"))
+    raw = tables.read_table(spark, path("match_raw_table"), RAW_SCHEMA)
 
     # Curated layer.
     counts["match_detail_clean"] = tables.write_checked(curated.match_detail(raw), path("match_detail_clean"))

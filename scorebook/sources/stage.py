@@ -14,7 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scorebook.functions.json import accept_duplicate_keys, parse_single_json, top_level_type
+from scorebook.functions.json import accept_duplicate_keys, parse_single_json, top_level_type, written_numbers
+from scorebook.functions.text import null_if_tokens
 from scorebook.schemas import RAW_SCHEMA, REJECT_SCHEMA, STAGE_SCHEMA
 
 # Path prefix of the match files within the stage.
@@ -50,8 +51,8 @@ def match_files(stage: DataFrame, prefix: str = MATCH_PREFIX) -> DataFrame:
     return stage.where(F.col("path").startswith(prefix))
 
 
-def scan_files(files: DataFrame) -> DataFrame:
-    """Parse each file once: path, modified_ts, content_key, is_json, json_type, value."""
+def scan_files(files: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Parse each file once: path, modified_ts, content_key, is_json, json_type, value, and the columns to ``carry``."""
     accept_duplicate_keys(files.sparkSession)
     text = F.col("content").cast("string")
     is_json, value = parse_single_json(text)
@@ -62,10 +63,11 @@ def scan_files(files: DataFrame) -> DataFrame:
         text.alias("_text"),
         is_json.alias("is_json"),
         value.alias("value"),
+        *carry,
     )
     return parsed.select(
         "path", "modified_ts", "content_key", "is_json",
-        top_level_type(F.col("_text"), F.col("is_json")).alias("json_type"), "value",
+        top_level_type(F.col("_text"), F.col("is_json")).alias("json_type"), "value", *carry,
     )
 
 
@@ -103,22 +105,22 @@ def split_records(scanned: DataFrame) -> DataFrame:
     )
 
 
-def classify_records(files: DataFrame) -> DataFrame:
+def classify_records(files: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Every record of every file with its three parts and a reject reason.
 
     A non-JSON file yields one row with a NULL record number. ``reason`` is NULL
     for loadable records: objects with an object ``meta``, an object ``info``
-    and an array ``innings``.
+    and an array ``innings``. Each record keeps the columns of its file that ``carry`` names.
     """
-    scanned = scan_files(files)
+    scanned = scan_files(files, carry)
     rows = scanned.select(
-        "path", "modified_ts", "content_key", "is_json",
+        "path", "modified_ts", "content_key", "is_json", *carry,
         F.posexplode(_record_array(scanned)).alias("pos", "doc"),
     )
     # Casting to a one-field struct tests for an object without copying it.
     is_object = F.try_variant_get("doc", "$", _OBJECT_PROBE).isNotNull()
     rows = rows.select(
-        "path", "modified_ts", "content_key", "is_json",
+        "path", "modified_ts", "content_key", "is_json", *carry,
         F.when(F.col("is_json"), F.col("pos") + 1).cast("bigint").alias("record_number"),
         is_object.alias("is_object"),
         F.try_variant_get("doc", "$.meta", "variant").alias("meta"),
@@ -133,7 +135,7 @@ def classify_records(files: DataFrame) -> DataFrame:
         .when(F.col("innings").isNull(), F.lit(REASON_NO_INNINGS))
     )
     return rows.select(
-        "path", "modified_ts", "content_key", "record_number", "meta", "info", "innings", reason.alias("reason"),
+        "path", "modified_ts", "content_key", "record_number", "meta", "info", "innings", reason.alias("reason"), *carry,
     )
 
 
@@ -147,9 +149,18 @@ def lineage_columns() -> list[Column]:
     ]
 
 
-def loaded_records(files: DataFrame) -> DataFrame:
-    """The raw table's rows: meta, info, innings and lineage of every loadable record."""
-    return classify_records(files).where(F.col("reason").isNull()).select("meta", "info", "innings", *lineage_columns())
+def loaded_records(files: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """The raw table's rows: meta, info, innings and lineage of every loadable record, and the file columns to ``carry``."""
+    return classify_records(files, carry).where(F.col("reason").isNull()).select("meta", "info", "innings", *lineage_columns(), *carry)
+
+
+def record_cities(files: DataFrame) -> DataFrame:
+    """The city of every loadable record as its file spells it, and with the null tokens applied."""
+    spelt = files.withColumn("spelt", written_numbers(F.col("content").cast("string"), "info", "city"))
+    number = F.get("spelt", (F.col("stg_file_row_number") - 1).cast("int"))
+    source = F.coalesce(number, F.variant_get("info", "$.city", "string"))
+    return loaded_records(spelt, ("spelt",)).select(
+        "stg_file_name", "stg_file_row_number", source.alias("city_source"), null_if_tokens(source).alias("city"))
 
 
 def load_rejects(files: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """Parquet tables in folders: replace, atomic append and read.
 
+A table that is replaced as a whole has a folder per version, and readers take the newest.
 Tables that grow together share a folder of commits, one per append, each with its
 version. A commit is written to a hidden staging folder (names starting with ``_``
 are ignored by readers) and published with a single folder rename, so a
@@ -10,7 +11,6 @@ atomic rename (HDFS, local disks; not plain object stores).
 
 from __future__ import annotations
 
-import time
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -102,30 +102,41 @@ def read_commits(spark: SparkSession, folder: str, name: str, schema: T.StructTy
     return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
 
 
-def _replace(spark: SparkSession, staged: str, path: str) -> None:
-    """Put a written table in its place; one that is there already is moved aside."""
-    if exists(spark, path):
-        _rename(spark, path, f"{path.rstrip('/')}-replaced-{time.time_ns():020d}")
-    _rename(spark, staged, path)
+def _versions(spark: SparkSession, path: str) -> list[str]:
+    """The published versions of a replaceable table, oldest first."""
+    fs, pattern = _fs(spark, f"{path.rstrip('/')}/version-*")
+    return sorted(status.getPath().toString() for status in fs.globStatus(pattern) or [])
+
+
+def _publish(spark: SparkSession, staged: str, path: str) -> None:
+    """Make a written table the newest version at ``path``, in one rename; earlier versions stay as they are."""
+    before = _versions(spark, path)
+    newest = int(before[-1].rsplit("-", 1)[1]) if before else 0
+    _rename(spark, staged, f"{path.rstrip('/')}/version-{newest + 1:012d}")
 
 
 def write_checked(df: DataFrame, path: str, check=None) -> int:
     """Write ``df`` as the table at ``path`` only if ``check`` accepts the written rows.
 
     The rows are written once to a staging folder; ``check`` (which raises to
-    refuse) reads them there, so the data is computed once, and the table
-    appears under ``path`` only after it passed. A table that is already there is
-    moved aside to ``<path>-replaced-<time>``, whole and readable, for its owner
-    to delete. Returns the row count.
+    refuse) reads them there, so the data is computed once, and they become the
+    table that ``read_table`` returns only after it passed. There is a whole table to
+    read at any time, and queries that run on an earlier version go on with it. Earlier
+    versions are left for their owner to delete. Returns the row count.
     """
     spark = df.sparkSession
-    staging = staging_folder(path.rstrip("/") + "-pending")
-    df.write.parquet(staging)
-    staged = spark.read.parquet(staging)
-    if check is not None:
-        check(staged)
-    _replace(spark, staging, path)
-    return spark.read.parquet(path).count()
+    staging = staging_folder(path)
+    try:
+        df.write.parquet(staging)
+        staged = spark.read.parquet(staging)
+        if check is not None:
+            check(staged)
+        rows = staged.count()
+        _publish(spark, staging, path)
+    except BaseException:
+        _delete_own(spark, staging)
+        raise
+    return rows
 
 
 def write_split_checked(rows: DataFrame, folder: str, parts: dict[str, tuple]) -> dict[str, int]:
@@ -146,14 +157,15 @@ def write_split_checked(rows: DataFrame, folder: str, parts: dict[str, tuple]) -
             check(staged)
         counts[name] = staged.count()
     for name in parts:
-        _replace(spark, f"{staging}/table={name}", f"{folder}/{name}")
+        _publish(spark, f"{staging}/table={name}", f"{folder}/{name}")
     _delete_own(spark, staging)
     return counts
 
 
 def read_table(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
-    """A table written by ``write_checked`` or by a streaming file sink."""
-    if schema is not None and not exists(spark, path):
-        return spark.createDataFrame([], schema)
+    """The newest version of a table written by ``write_checked`` or ``write_split_checked``."""
+    written = _versions(spark, path)
+    if not written:
+        raise FileNotFoundError(path)
     reader = spark.read if schema is None else spark.read.schema(schema)
-    return reader.parquet(path)
+    return reader.parquet(written[-1])

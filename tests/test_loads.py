@@ -45,7 +45,7 @@ def test_a_second_refresh_replaces_the_tables(spark, data_dir, scratch):
     out = f"{scratch}/out"
     full_refresh(spark, f"{data_dir}/sf0.001", out)
     second = {r.table_name: r.row_count for r in full_refresh(spark, f"{data_dir}/odd", out).collect()}
-    assert spark.read.parquet(f"{out}/match_raw_table").count() == second["match_raw_table"]
+    assert tables.read_table(spark, f"{out}/match_raw_table").count() == second["match_raw_table"]
     assert second["match_raw_table"] == jobs.file_lineage(spark, f"{data_dir}/odd").count()
 
 
@@ -57,7 +57,24 @@ def test_a_refused_write_leaves_the_old_table(spark, scratch):
         raise ValueError("refused")
     with pytest.raises(ValueError, match="refused"):
         tables.write_checked(spark.range(5), path, refuse)
-    assert spark.read.parquet(path).count() == 3
+    assert tables.read_table(spark, path).count() == 3
+
+
+def test_a_replaced_table_can_be_read_at_any_time(spark, scratch, monkeypatch):
+    path = f"{scratch}/table"
+    tables.write_checked(spark.range(3), path)
+    reader = tables.read_table(spark, path)
+
+    def stop(*_):
+        raise OSError("stopped")
+    with monkeypatch.context() as broken, pytest.raises(OSError, match="stopped"):
+        broken.setattr(tables, "_rename", stop)
+        tables.write_checked(spark.range(5), path)
+    assert tables.read_table(spark, path).count() == 3
+    for rows in range(4, 16):
+        tables.write_checked(spark.range(rows), path)
+        assert tables.read_table(spark, path).count() == rows
+    assert reader.count() == 3
 
 
 def test_a_stopped_bulk_load_is_repeated_once(spark, data_dir, scratch, monkeypatch):

@@ -1,6 +1,7 @@
 """Stage parsing, records, lineage, rejects and null tokens on small invented files."""
 
 import hashlib
+import json
 
 from scorebook.plans import curated
 from scorebook.sources import stage as stage_source
@@ -92,3 +93,17 @@ def test_empty_innings_gives_match_and_players_only(spark):
     raw = stage_source.loaded_records(stage_frame(spark, {"odi/json/1.json": doc}))
     assert curated.match_detail(raw).count() == 1 and curated.players(raw).count() == 6
     assert curated.deliveries(raw).count() == 0
+
+
+def test_cities_written_as_numbers_keep_their_spelling(spark):
+    """Made-up documents whose city is a number, spelt in ways that a parser would normalise."""
+    def document(city):
+        return json.dumps(golden(city="CITY")).replace('"CITY"', city)
+    spellings = ["12.50", "1e3", "-0", "1.0E+2", "12345678901234567890123456789012345678901", '"7.0"', "true", "null", '"\\\\n"']
+    files = {f"odi/json/{i}.json": document(city).encode() for i, city in enumerate(spellings)}
+    files["odi/json/both.json"] = f"[{document('5.10')}, 3, {document('1, \"city\": 2.00')}]".encode()
+    files["odi/json/cut.json"] = document("1.50").encode()[:-1]
+    found = {(r.stg_file_name[9:-5], r.stg_file_row_number): (r.city_source, r.city) for r in stage_source.record_cities(stage_frame(spark, files)).collect()}
+    expected = {(str(i), 1): (city, city) for i, city in enumerate(spellings[:5])}
+    assert found == expected | {("5", 1): ("7.0", "7.0"), ("6", 1): ("true", "true"), ("7", 1): (None, None), ("8", 1): ("\\n", None),
+                                ("both", 1): ("5.10", "5.10"), ("both", 3): ("2.00", "2.00")}
