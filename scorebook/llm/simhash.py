@@ -120,7 +120,8 @@ def close_fingerprints(distinct: DataFrame, max_bits: int = MAX_BITS) -> DataFra
     offered = distinct.select(F.col("fingerprint").alias("a"), F.explode(_keys(close=False)).alias("offered_key"))
     asked = distinct.select(F.col("fingerprint").alias("b"), F.explode(_keys(close=True)).alias("asked_key"))
     near = F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits
-    pairs = offered.join(asked, (F.col("offered_key") == F.col("asked_key")) & (F.col("a") != F.col("b")) & near)
+    # The keys take far more room than the fingerprints, from which Spark would guess that they can be broadcast.
+    pairs = offered.hint("merge").join(asked, (F.col("offered_key") == F.col("asked_key")) & (F.col("a") != F.col("b")) & near)
     return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 

@@ -42,6 +42,15 @@ def test_fingerprints_estimate_resemblance_and_merge(spark, docs):
     assert whole == "".join(sorted({r.f[i:i + 16] for r in rows for i in range(0, len(r.f), 16)})[:fingerprints.SIZE])
 
 
+def test_keys_of_close_fingerprints_are_not_broadcast(spark):
+    """A short table of fingerprints has very many keys, too many to send to every task whole."""
+    few = spark.createDataFrame([(0,), (7,), (255,)], "fingerprint long")
+    pairs = simhash.close_fingerprints(few)
+    plan = pairs._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+    assert [tuple(r) for r in pairs.collect()] == [(0, 7)]
+
+
 def test_simhash_bits_and_groups(docs):
     rows = simhash.near_duplicates(docs).collect()
     texts = dict(docs.select("doc_id", "text").collect())
