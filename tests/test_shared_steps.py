@@ -23,3 +23,12 @@ def steps(rows) -> str:
 @pytest.mark.parametrize("fact", ["match_fact", "match_fact_corrected"])
 def test_match_facts_flatten_deliveries_once(spark, stage, fact):
     assert steps(getattr(Model(spark, stage), fact)).count("posexplode(innings") == 1
+
+
+@pytest.mark.parametrize("job", [
+    jobs.delivery_fact_corrected,
+])
+def test_written_deliveries_are_not_flattened_again(spark, stage, job):
+    rows = job(spark, stage)
+    assert "posexplode(innings" not in steps(rows)
+    assert rows.count() > 0
