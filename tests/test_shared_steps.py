@@ -33,3 +33,7 @@ def test_written_deliveries_are_not_flattened_again(spark, stage, job):
     rows = job(spark, stage)
     assert "posexplode(innings" not in steps(rows)
     assert rows.count() > 0
+
+
+def test_over_progression_sums_up_overs_within_documents(spark, stage):
+    assert steps(jobs.over_run_progression(spark, stage)).count("explode(") == 1  # of the records
