@@ -9,8 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from scorebook.functions.text import variant_text
-from scorebook.plans.curated import deliveries, of_canonical_documents
-from scorebook.schemas import LINEAGE
+from scorebook.plans.curated import canonical_overs
 
 # Chases before this date are learnt from; those since then are judged.
 JUDGED_FROM = "2020-01-01"
@@ -30,18 +29,11 @@ def chase_overs(raw: DataFrame) -> DataFrame:
         "method": variant_text("info", "$.outcome.method"),
         "most_overs": F.coalesce(variant_text("info", "$.overs").try_cast("double"), F.lit(float(FULL_OVERS))),
     }
-    positions = deliveries(raw.withColumns(about), with_positions=True, carry=tuple(about), every_document=True)
-    entry = F.col("extra_pos") == 0
-    ball = entry & (F.col("wicket_pos") == 0) & F.col("ball_no").isNotNull()
-    overs = of_canonical_documents(positions.where("innings_no is null or innings_no <= 2").groupBy(
-        "match_type_number", *LINEAGE, *about, "innings_no", "over").agg(
-            F.max("country").alias("side"), F.count_if(ball).alias("deliveries"),
-            F.coalesce(F.sum(F.when(ball, F.col("total").cast("bigint"))), F.lit(0)).alias("runs"),
-            F.count_if(entry & F.col("player_out").isNotNull()).alias("fallen")))
+    overs = canonical_overs(raw.withColumns(about), carry=tuple(about)).where("innings_no <= 2")
     match = Window.partitionBy("match_type_number")
     so_far = Window.partitionBy("match_type_number", "innings_no").orderBy("over").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     first = F.col("innings_no") == 1
-    chased = overs.select(
+    chased = overs.withColumnRenamed("wickets", "fallen").select(
         "*", F.max(F.when(first, F.col("side"))).over(match).alias("first_side"), F.coalesce(F.sum(F.when(first, F.col("runs"))).over(match), F.lit(0)).alias("first_total"),
         F.sum("runs").over(so_far).alias("scored"), F.sum("fallen").over(so_far).alias("wickets"))
     won = F.col("winner").eqNullSafe(F.col("side"))

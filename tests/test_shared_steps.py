@@ -3,6 +3,7 @@
 import pytest
 
 from scorebook import jobs
+from scorebook.plans import chases
 from scorebook.plans.model import Model
 from scorebook.sources import warehouse
 from tests.documents import golden, stage_frame
@@ -37,3 +38,7 @@ def test_written_deliveries_are_not_flattened_again(spark, stage, job):
 
 def test_over_progression_sums_up_overs_within_documents(spark, stage):
     assert steps(jobs.over_run_progression(spark, stage)).count("explode(") == 1  # of the records
+
+
+def test_chases_sum_up_overs_within_documents(spark, stage):
+    assert steps(chases.chase_overs(Model(spark, stage).raw)).count("explode(") == 1  # of the records
