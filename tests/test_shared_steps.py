@@ -42,3 +42,7 @@ def test_over_progression_sums_up_overs_within_documents(spark, stage):
 
 def test_chases_sum_up_overs_within_documents(spark, stage):
     assert steps(chases.chase_overs(Model(spark, stage).raw)).count("explode(") == 1  # of the records
+
+
+def test_dismissal_counts_parse_the_stage_once(spark, stage):
+    assert steps(jobs.dismissal_kind_counts(spark, stage)).count("Relation [") == 1
