@@ -36,6 +36,10 @@ def test_written_deliveries_are_not_flattened_again(spark, stage, job):
     assert rows.count() > 0
 
 
+def test_player_profiles_parse_the_stage_once(spark, stage):
+    assert "content#" not in steps(jobs.player_profiles(spark, stage))
+
+
 def test_over_progression_sums_up_overs_within_documents(spark, stage):
     assert steps(jobs.over_run_progression(spark, stage)).count("explode(") == 1  # of the records
 
