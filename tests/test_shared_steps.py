@@ -29,6 +29,7 @@ def test_match_facts_flatten_deliveries_once(spark, stage, fact):
 @pytest.mark.parametrize("job", [
     jobs.delivery_fact_corrected,
     jobs.quality_type_bounds,
+    jobs.quality_foreign_keys,
 ])
 def test_written_deliveries_are_not_flattened_again(spark, stage, job):
     rows = job(spark, stage)
