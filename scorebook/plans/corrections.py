@@ -18,7 +18,7 @@ class CurrentModel(Model):
 
     @cached_property
     def canonical_matches(self) -> DataFrame:
-        return curated.current_rows(self.matches)
+        return self._kept(curated.current_rows(self.matches), "current-matches")
 
     @cached_property
     def canonical(self) -> DataFrame:
@@ -30,27 +30,27 @@ class CurrentModel(Model):
     @cached_property
     def team_dim(self) -> DataFrame:
         known = self._keys(warehouse.TEAM_KEYS)
-        return dimensions.extended(known, dimensions.extend_team_dim(known, self.players))
+        return self._kept(dimensions.extended(known, dimensions.extend_team_dim(known, self.players)), "team-dim")
 
     @cached_property
     def player_dim(self) -> DataFrame:
         known = self._keys(warehouse.PLAYER_KEYS)
-        return dimensions.extended(known, dimensions.extend_player_dim(known, self.players, self.team_dim))
+        return self._kept(dimensions.extended(known, dimensions.extend_player_dim(known, self.players, self.team_dim)), "player-dim")
 
     @cached_property
     def venue_dim(self) -> DataFrame:
         known = self._keys(warehouse.VENUE_KEYS)
-        return dimensions.extended(known, dimensions.extend_venue_dim(known, self.matches))
+        return self._kept(dimensions.extended(known, dimensions.extend_venue_dim(known, self.matches)), "venue-dim")
 
     @cached_property
     def match_type_dim(self) -> DataFrame:
         known = self._keys(warehouse.MATCH_TYPE_KEYS)
-        return dimensions.extended(known, dimensions.extend_match_type_dim(known, self.matches))
+        return self._kept(dimensions.extended(known, dimensions.extend_match_type_dim(known, self.matches)), "match-type-dim")
 
     @cached_property
     def date_dim(self) -> DataFrame:
         known = self._keys(warehouse.DATE_KEYS).select("date_id", "full_dt")
-        return dimensions.extended(dimensions.with_calendar(known), dimensions.extend_date_dim(known, self.matches))
+        return self._kept(dimensions.extended(dimensions.with_calendar(known), dimensions.extend_date_dim(known, self.matches)), "date-dim")
 
 
 def apply_late_corrections(spark: SparkSession, warehouse_root: str, out: str) -> DataFrame:
@@ -60,7 +60,7 @@ def apply_late_corrections(spark: SparkSession, warehouse_root: str, out: str) -
     Rows of matches without a correction come out as before, and so does
     everything if no file has arrived.
     """
-    m = CurrentModel(spark, warehouse_root, reuse_raw=True)
+    m = CurrentModel(spark, warehouse_root, reuse_raw=True, reuse_deliveries=True)
     tables.write_checked(m.canonical_matches, f"{out}/match_detail_clean")
     tables.write_checked(m.canonical_players, f"{out}/player_clean_tbl")
     tables.write_checked(m.canonical_deliveries, f"{out}/delivery_clean_tbl")
