@@ -27,6 +27,7 @@ def test_match_facts_flatten_deliveries_once(spark, stage, fact):
 
 
 @pytest.mark.parametrize("job", [
+    jobs.match_fact_named,
     jobs.delivery_fact,
     jobs.delivery_fact_corrected,
     jobs.quality_type_bounds,
