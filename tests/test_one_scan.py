@@ -33,3 +33,8 @@ def test_later_documents_add_nothing(spark, stage):
 def test_one_scan(spark, stage, job):
     plan = job(spark, stage)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("Relation [") == 1
+
+
+def test_partnerships_are_summed_up_within_documents(spark, stage):
+    plan = jobs.partnership_runs(spark, stage)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("explode(") == 1  # of the records
