@@ -53,3 +53,9 @@ def test_chases_sum_up_overs_within_documents(spark, stage):
 
 def test_dismissal_counts_parse_the_stage_once(spark, stage):
     assert steps(jobs.dismissal_kind_counts(spark, stage)).count("Relation [") == 1
+
+
+@pytest.mark.parametrize("fact", ["match_fact", "match_fact_corrected"])
+def test_match_facts_cast_each_innings_once(spark, stage, fact):
+    plan = steps(getattr(Model(spark, stage), fact))
+    assert plan.count("StructField(total") == 1 and "StructField(bowler" not in plan
