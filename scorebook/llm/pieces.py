@@ -212,4 +212,5 @@ def decode_pieces(ids: Column, model: bytes) -> Column:
             ends = np.cumsum(pc.fill_null(pc.list_value_length(part), 0).to_numpy(zero_copy_only=False)).tolist()
             out += [library.decode(numbers[a:b]) if known else None for a, b, known in zip([0, *ends], ends, part.is_valid().to_pylist(), strict=False)]
         return pa.array(out, pa.string())
-    return decode(ids)
+    # Given the bare column of encode_pieces, Spark would encode every text once more just to decode it.
+    return decode(F.when(ids.isNotNull(), ids))
