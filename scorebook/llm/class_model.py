@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scorebook.llm.stored import stored
-from scorebook.llm.words import Splitter, mixed, text_slices, words_of
+from scorebook.llm.words import Splitter, mixed, number_slices, text_slices, words_of
 
 CLASSES = 64
 FREQUENT = 1 << 18
@@ -35,6 +35,7 @@ _UNIT_ROUNDS = 12
 _BLOCKS = 64  # groups of frequent words that move in one task each
 _AT_ONCE = 500
 _HELD = 4_000_000
+_ROW_CODES = 1 << 13
 _PRIOR = 5.0
 _END = np.uint64(0)  # the hash that stands for the end of a text
 _SPLITTER = Splitter.by_white_space(fold_case=True)
@@ -180,8 +181,9 @@ def _cell_rows(total: np.ndarray) -> pa.RecordBatch:
 class CodedTexts:
     """Texts as numbers: frequent words by their place in ``words``, all others by their ending after these.
 
-    Each row of ``table`` holds many texts: ``codes``, and in ``others`` the hashes of
-    the words that have none of their own.
+    Each row of ``table`` holds one or more whole texts: ``codes``, and in ``others`` the
+    hashes of the words that have none of their own. Rows stay short, as Parquet's writer
+    keeps at least a hundred of them in memory.
     """
 
     def __init__(self, rows: DataFrame, words: np.ndarray):
@@ -189,12 +191,14 @@ class CodedTexts:
 
         def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in text_slices(batches, "text"):
-                hashes, endings, _ = _tokens(batch.column("text"))
+                hashes, endings, begins = _tokens(batch.column("text"))
                 at = np.minimum(np.searchsorted(words, hashes), len(words) - 1)
                 known = words[at] == hashes
                 codes = np.where(known, at, len(words) + endings).astype(np.int32)
                 others = hashes[~known].view(np.int64)
-                yield pa.record_batch([_lists(codes, [len(codes)]), _lists(others, [len(others)])], ["codes", "others"])
+                rows = begins[np.unique(np.searchsorted(begins, [*range(0, len(codes), _ROW_CODES), len(codes)]))]
+                others_before = np.concatenate([[0], np.cumsum(~known)])[rows]
+                yield pa.record_batch([_lists(codes, np.diff(rows)), _lists(others, np.diff(others_before))], ["codes", "others"])
         self.table = stored(rows.mapInArrow(code, "codes array<int>, others array<long>"), "coded-texts")
 
     def class_pairs(self, of: np.ndarray, classes: int, frequent_only: bool = False) -> np.ndarray:
@@ -281,10 +285,10 @@ class CodedTexts:
 
 
 def _neighbours(batches: Iterator[pa.RecordBatch], end: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Codes of neighbouring words; the end of a text comes before the first of each row."""
+    """Codes of neighbouring words in many texts at a time; the end of a text comes before the first."""
     for batch in batches:
-        for codes in batch.column("codes"):
-            after = codes.values.to_numpy().astype(np.int64)
+        for codes in number_slices(batch.column("codes")):
+            after = codes.flatten().to_numpy().astype(np.int64)
             yield np.concatenate([[end], after[:-1]])[:len(after)], after
 
 

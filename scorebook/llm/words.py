@@ -145,6 +145,11 @@ def array_slices(texts: pa.Array) -> Iterator[pa.Array]:
     return (texts.slice(a, b - a) for a, b in _cuts(sizes))
 
 
+def number_slices(lists: pa.ListArray) -> Iterator[pa.ListArray]:
+    """Cut a column of lists of 32-bit numbers so that each slice holds about a megabyte, or one list."""
+    return (lists.slice(a, b - a) for a, b in _cuts(lists.value_lengths().to_numpy(zero_copy_only=False) * 4))
+
+
 def _cuts(sizes: np.ndarray) -> Iterator[tuple[int, int]]:
     total, start = np.cumsum(sizes), 0
     while start < len(sizes):

@@ -149,6 +149,23 @@ def test_class_probabilities(docs):
     assert np.allclose([r[2:] for r in sorted(rows, key=key)], [r[2:] for r in sorted(joined, key=key)])
 
 
+def test_texts_are_encoded_once_to_be_decoded(spark):
+    model = pieces.read_model(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    encoded = spark.createDataFrame([("one two",), (None,)], "text string").select("text", pieces.encode_pieces(F.col("text"), model).alias("ids"))
+    decoded = encoded.select("text", F.size("ids").alias("n"), pieces.decode_pieces(F.col("ids"), model).alias("again"))
+    assert decoded._jdf.queryExecution().executedPlan().toString().count("encode(text") == 1
+    assert [r.again for r in decoded.collect()] == ["one two", ""]
+
+
+def test_coded_texts_have_short_rows(spark):
+    texts = spark.createDataFrame([(f"a b x{i} " * 20,) for i in range(1_000)], "text string").coalesce(1)
+    words = np.sort(class_model._tokens(pa.array(["a b"]))[0])
+    rows = class_model.CodedTexts(texts, words).table.collect()
+    sizes = [len(r["codes"]) for r in rows]
+    assert sum(sizes) == 61_000 and max(sizes) < class_model._ROW_CODES + 61
+    assert all(sum(c >= len(words) for c in r["codes"]) == len(r["others"]) and r["codes"][-1] == 0 for r in rows)
+
+
 def test_every_training_word_is_clustered_by_its_neighbours(spark, monkeypatch):
     monkeypatch.setattr(class_model, "UNIT_WORDS", 4)
     rng = random.Random(7)
