@@ -9,12 +9,14 @@ if merging the text of both would never join characters across their border.
 
 Merging never crosses from a word into the next one's leading space, so words
 are encoded one at a time, and a task remembers the ids of words it has seen, as
-packed 32-bit numbers, which take little memory and join quickly.
+packed 32-bit numbers, which take little memory and join quickly. Results leave a
+task a megabyte or so at a time, as several share an executor's memory.
 """
 
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from functools import lru_cache
 
 import ahocorasick
@@ -183,34 +185,46 @@ def _encoder(model: bytes) -> PrefixEncoder:
     return PrefixEncoder(model)
 
 
+@lru_cache(maxsize=1)
+def _library(model: bytes) -> sentencepiece.SentencePieceProcessor:
+    return sentencepiece.SentencePieceProcessor(model_proto=model)
+
+
 def read_model(path: str) -> bytes:
     with open(path, "rb") as file:
         return file.read()
 
 
+def id_lists(texts: pa.Array, encoder: PrefixEncoder) -> Iterator[pa.ListArray]:
+    """The ids of a whole column of texts, in order, for about a megabyte of text at a time."""
+    for part in array_slices(texts):
+        ids = [encoder.encode(text) for text in part.to_pylist()]
+        ends = np.cumsum([0, *map(len, ids)]) // 4
+        yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(ids), "<i4")))
+
+
 def encode_pieces(text: Column, model: bytes) -> Column:
     """The ids of each whole text, then the end id; null texts count as empty."""
     @F.arrow_udf("array<int>")
-    def encode(texts: pa.Array) -> pa.Array:
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = _encoder(model)
-        ids = [encoder.encode(text) for part in array_slices(texts) for text in part.to_pylist()]
-        ends = np.cumsum([0, *map(len, ids)]) // 4
-        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(ids), "<i4")))
+        for texts in batches:
+            yield from id_lists(texts, encoder)
     return encode(text)
 
 
 def decode_pieces(ids: Column, model: bytes) -> Column:
     """The text of each id list; control ids add nothing, and a null list gives null."""
     @F.arrow_udf("string")
-    def decode(lists: pa.Array) -> pa.Array:
-        library = _encoder(model).library
-        out: list[str | None] = []
-        for start in range(0, len(lists), _LISTS):
-            part = lists.slice(start, _LISTS)
-            # Whole columns become Python numbers much faster than list by list.
-            numbers = part.flatten().to_numpy(zero_copy_only=False).tolist()
-            ends = np.cumsum(pc.fill_null(pc.list_value_length(part), 0).to_numpy(zero_copy_only=False)).tolist()
-            out += [library.decode(numbers[a:b]) if known else None for a, b, known in zip([0, *ends], ends, part.is_valid().to_pylist(), strict=False)]
-        return pa.array(out, pa.string())
+    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        library = _library(model)
+        for lists in batches:
+            for start in range(0, len(lists), _LISTS):
+                part = lists.slice(start, _LISTS)
+                # Whole columns become Python numbers much faster than list by list.
+                numbers = part.flatten().to_numpy(zero_copy_only=False).tolist()
+                ends = np.cumsum(pc.fill_null(pc.list_value_length(part), 0).to_numpy(zero_copy_only=False)).tolist()
+                spans = zip([0, *ends], ends, part.is_valid().to_pylist(), strict=False)
+                yield pa.array([library.decode(numbers[a:b]) if known else None for a, b, known in spans], pa.string())
     # Given the bare column of encode_pieces, Spark would encode every text once more just to decode it.
     return decode(F.when(ids.isNotNull(), ids))

@@ -137,6 +137,14 @@ def test_pieces_equal_the_library():
         assert np.frombuffer(encoder.encode(text), "<i4").tolist() == library.encode(text, add_eos=True)
 
 
+def test_ids_leave_a_task_in_small_parts():
+    encoder = pieces.PrefixEncoder(pieces.read_model(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")))
+    texts = ["some words " * 1_000] * 300 + [None]
+    parts = list(pieces.id_lists(pa.array(texts), encoder))
+    assert len(parts) > 3 and max(map(len, parts)) * len(texts[0]) <= 1 << 20
+    assert [x for p in parts for x in p.to_pylist()] == [np.frombuffer(encoder.encode(t), "<i4").tolist() for t in texts]
+
+
 def test_class_probabilities(docs):
     model = class_model.learn_classes(docs, classes=4)
     rows = class_model.score_texts(docs, model).collect()
