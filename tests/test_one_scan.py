@@ -3,6 +3,7 @@
 import pytest
 
 from scorebook import jobs
+from scorebook.sources import stage as stage_source
 from scorebook.sources import warehouse
 from tests.documents import golden, stage_frame
 
@@ -38,3 +39,10 @@ def test_one_scan(spark, stage, job):
 def test_partnerships_are_summed_up_within_documents(spark, stage):
     plan = jobs.partnership_runs(spark, stage)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("explode(") == 1  # of the records
+
+
+def test_parts_of_records_are_read_once(spark, stage):
+    records = stage_source.loaded_records(warehouse.read_stage(spark, stage))
+    steps = [step for step in records._jdf.queryExecution().optimizedPlan().toString().splitlines() if "innings, ArrayType" in step]
+    assert len(steps) == 1 and "explode(" in steps[0]
+    assert records.count() == 4
