@@ -53,13 +53,25 @@ def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return np.insert(words.hashes, words.first[1:], _END), np.insert(endings, words.first[1:], 0), words.first + np.arange(len(words.first))
 
 
-def _grouped(found: Iterator[np.ndarray], rows_of) -> Iterator[pa.RecordBatch]:
-    """Count the codes of many texts at a time, so that tasks send few rows."""
-    kept: list[tuple[np.ndarray, np.ndarray]] = []
+def _summed(codes: np.ndarray, n: np.ndarray, *further: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Each code once, in order, with the sum of ``n``; ``further`` values are the same wherever a code occurs."""
+    order = np.argsort(codes)
+    codes = codes[order]
+    first = np.flatnonzero(np.concatenate([[True], codes[1:] != codes[:-1]])[:len(codes)])
+    return codes[first], np.add.reduceat(n[order], first), *(values[order[first]] for values in further)
+
+
+def _counted(codes: np.ndarray, *further: np.ndarray) -> tuple[np.ndarray, ...]:
+    return _summed(codes, np.ones(len(codes), np.int64), *further)
+
+
+def _grouped(found: Iterator[tuple[np.ndarray, ...]], rows_of) -> Iterator[pa.RecordBatch]:
+    """Sum up the counted codes of many texts at a time, so that tasks send few rows."""
+    kept: list[tuple[np.ndarray, ...]] = []
     held = 0
-    for codes in found:
-        kept.append(np.unique(codes, return_counts=True))
-        held += len(kept[-1][0])
+    for counted in found:
+        kept.append(counted)
+        held += len(counted[0])
         if held >= _HELD:
             yield rows_of(*_added(kept))
             kept, held = [], 0
@@ -67,9 +79,15 @@ def _grouped(found: Iterator[np.ndarray], rows_of) -> Iterator[pa.RecordBatch]:
         yield rows_of(*_added(kept))
 
 
-def _added(kept: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
-    codes, at = np.unique(np.concatenate([k[0] for k in kept]), return_inverse=True)
-    return codes, np.bincount(at, np.concatenate([k[1] for k in kept])).astype(np.int64)
+def _added(kept: list[tuple[np.ndarray, ...]]) -> tuple[np.ndarray, ...]:
+    return _summed(*(np.concatenate(values) for values in zip(*kept, strict=True)))
+
+
+def word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How often each word occurs in the column ``text``, with its ending: (word, ending, n)."""
+    found = (_tokens(batch.column("text")) for batch in text_slices(batches, "text"))
+    return _grouped((_counted(hashes, endings) for hashes, endings, _ in found), lambda word, n, ending: pa.record_batch(
+        [pa.array(word.view(np.int64)), pa.array(ending), pa.array(n)], ["word", "ending", "n"]))
 
 
 def exchange_classes(pairs: np.ndarray, classes: int, rounds: int = _UNIT_ROUNDS) -> np.ndarray:
@@ -232,7 +250,7 @@ class CodedTexts:
             return pa.record_batch([pa.array(np.arange(_BLOCKS, dtype=np.int32)), _lists(cell[order].astype(np.int32), sizes), _lists(n[order].astype(np.int32), sizes)], ["block", "cells", "counts"])
 
         def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return _grouped((cells(*pair) for pair in _neighbours(batches, end)), by_block)
+            return _grouped((_counted(cells(*pair)) for pair in _neighbours(batches, end)), by_block)
 
         def move(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             seen: dict[int, np.ndarray] = {}
@@ -359,17 +377,6 @@ def learn_classes(texts: DataFrame, text: str = "text", classes: int = CLASSES,
     """
     rows = texts.select(F.col(text).alias("text"))
 
-    def word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ending_of = np.dtype([("word", np.uint64), ("ending", np.int32)])
-
-        def codes(column: pa.Array) -> np.ndarray:
-            hashes, endings, _ = _tokens(column)
-            out = np.empty(len(hashes), ending_of)
-            out["word"], out["ending"] = hashes, endings
-            return out
-        return _grouped((codes(b.column("text")) for b in text_slices(batches, "text")), lambda c, n: pa.record_batch(
-            [pa.array(c["word"].view(np.int64)), pa.array(c["ending"]), pa.array(n)], ["word", "ending", "n"]))
-
     counted = rows.mapInArrow(word_counts, "word long, ending int, n long")
     vocabulary = stored(counted.groupBy("word").agg(F.first("ending").alias("ending"), F.sum("n").alias("n")), "vocabulary")
     by_ending = vocabulary.groupBy("ending").agg(F.sum("n").alias("n"), F.count("*").alias("types"), F.count(F.when(F.col("n") == 1, 1)).alias("once"),
@@ -395,7 +402,7 @@ def learn_classes(texts: DataFrame, text: str = "text", classes: int = CLASSES,
             hashes, endings, _ = _tokens(column)
             own = _units(hashes, endings, unit_words)
             return np.concatenate([[0], own[:-1]])[:len(own)] * units + own
-        return _grouped((codes(b.column("text")) for b in text_slices(batches, "text")), lambda c, n: pa.record_batch([pa.array(c.astype(np.int32)), pa.array(n)], ["pair", "n"]))
+        return _grouped((_counted(codes(b.column("text"))) for b in text_slices(batches, "text")), lambda c, n: pa.record_batch([pa.array(c.astype(np.int32)), pa.array(n)], ["pair", "n"]))
 
     # At most one row per pair of units.
     found = rows.mapInArrow(neighbours, "pair int, n long").groupBy("pair").agg(F.sum("n").alias("n")).toArrow()

@@ -2,6 +2,8 @@
 
 import os
 import random
+import time
+from collections import Counter
 from dataclasses import replace
 
 import numpy as np
@@ -165,6 +167,19 @@ def test_texts_are_encoded_once_to_be_decoded(spark):
     assert [r.again for r in decoded.collect()] == ["one two", ""]
 
 
+def test_counting_words_is_faster_than_finding_them():
+    rng = random.Random(3)
+    # Made-up words.
+    texts = pa.array([" ".join(f"w{rng.randrange(50_000)}" for _ in range(500)) for _ in range(1_000)])
+    begun = time.process_time()
+    hashes, endings, _ = class_model._tokens(texts)
+    found = time.process_time()
+    counted = pa.Table.from_batches(class_model.word_counts(iter([pa.record_batch([texts], ["text"])])))
+    assert time.process_time() - found < 4 * (found - begun)
+    ending_of, n = dict(zip(hashes.view(np.int64).tolist(), endings.tolist(), strict=True)), Counter(hashes.view(np.int64).tolist())
+    assert sorted(zip(*(c.to_pylist() for c in counted.columns), strict=True)) == sorted((word, ending_of[word], n[word]) for word in n)
+
+
 def test_coded_texts_have_short_rows(spark):
     texts = spark.createDataFrame([(f"a b x{i} " * 20,) for i in range(1_000)], "text string").coalesce(1)
     words = np.sort(class_model._tokens(pa.array(["a b"]))[0])
