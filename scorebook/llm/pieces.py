@@ -31,7 +31,7 @@ from scorebook.llm.words import array_slices
 
 _SPACE = "▁"
 _REMEMBERED = 300_000  # pairs of pieces
-_REMEMBERED_BYTES = 64 << 20
+_REMEMBERED_BYTES = 16 << 20  # an executor may run several encoders, and each keeps twice that
 _LONG_WORD = 64
 _LISTS = 200
 _NEVER = 1 << 60
@@ -62,7 +62,7 @@ class PrefixEncoder:
     """Encodes with a byte-pair model of the sentencepiece library."""
 
     def __init__(self, model: bytes) -> None:
-        self.library = sentencepiece.SentencePieceProcessor(model_proto=model)
+        self.library = _library(model)
         size = len(self.library)
         special = [i for i in range(size) if self.library.is_control(i) or self.library.is_unknown(i) or self.library.is_byte(i) or self.library.is_unused(i)]
         skipped = set(special)
@@ -94,6 +94,9 @@ class PrefixEncoder:
         self._pieces_ending = automaton.iter
         self._packed = {piece: i.to_bytes(4, "little") for piece, i in self.ids.items()}
         self._end = self.end.to_bytes(4, "little")
+        self.forget_words()
+
+    def forget_words(self) -> None:
         self._words = _Words(self._encode_word)
 
     def _last_merge(self, piece: str) -> tuple[str, str] | None:
@@ -210,6 +213,8 @@ def encode_pieces(text: Column, model: bytes) -> Column:
         encoder = _encoder(model)
         for texts in batches:
             yield from id_lists(texts, encoder)
+        # The process may wait long for its next task, or only decode in it.
+        encoder.forget_words()
     return encode(text)
 
 

@@ -2,6 +2,7 @@
 
 import os
 import random
+import sys
 import time
 from collections import Counter
 from dataclasses import replace
@@ -167,6 +168,14 @@ def test_texts_are_encoded_once_to_be_decoded(spark):
     assert [r.again for r in decoded.collect()] == ["one two", ""]
 
 
+def test_encoders_remember_words_in_little_memory():
+    encoder = pieces.PrefixEncoder(pieces.read_model(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")))
+    for start in range(0, 400_000, 10_000):
+        encoder.encode(" ".join(f"w{i}" for i in range(start, start + 10_000)))  # made-up words
+    held = [part for words in (encoder._words, encoder._words._older) for entry in words.items() for part in entry]
+    assert sum(map(sys.getsizeof, held)) < 20 << 20
+
+
 def test_counting_words_is_faster_than_finding_them():
     rng = random.Random(3)
     # Made-up words.
