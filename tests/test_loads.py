@@ -1,7 +1,9 @@
 """Loads of unusual stages: part files, long texts, repeated keys, trailing text, and tables written again."""
 
 import json
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -41,6 +43,16 @@ def test_one_complete_json_value(spark, text, valid):
     assert rows.select(ok.alias("ok")).first().ok is valid
 
 
+def test_variants_are_written_whole(spark, data_dir, scratch):
+    files = stage.match_files(warehouse.read_stage(spark, f"{data_dir}/sf0.001"))
+    raw = tables.write_part(stage.loaded_records(files), scratch, "raw")
+    loaded = spark.conf.get("spark.sql.variant.inferShreddingSchema")
+    tables.write_split(stage.load_rows(files), f"{scratch}/split")
+    assert spark.conf.get("spark.sql.variant.inferShreddingSchema") == loaded
+    written = [f for folder in (f"{scratch}/table=raw", f"{scratch}/split/table=match_raw_table") for f in Path(folder).glob("*.parquet")]
+    assert written and all("typed_value" not in str(pq.read_metadata(f).schema) for f in written) and raw.count()
+
+
 def test_a_second_refresh_replaces_the_tables(spark, data_dir, scratch):
     out = f"{scratch}/out"
     full_refresh(spark, f"{data_dir}/sf0.001", out)
